@@ -105,7 +105,8 @@ def preferred_categories(tx: DataFrame, products: DataFrame, k: int = 5) -> Data
     return ranked.select(
         "household_key", F.col("rank").cast("int").alias("rank"), "department", "commodity",
         F.when(F.col("hh_spend") == 0, F.lit(None).cast("double"))
-        .otherwise(round_half_up(F.col("spend") / F.col("hh_spend"), 4)).alias("spend_share"))
+        .otherwise(round_half_up(F.col("spend").cast("double") / F.col("hh_spend").cast("double"), 4))
+        .alias("spend_share"))
 
 
 RECENT_ORDER = ("day", "basket_id", "sales_value", "quantity", "retail_disc", "coupon_disc", "store_id")

@@ -1,48 +1,103 @@
-"""Distributed global ranking and equal-count buckets.
+"""Distributed global ranking, running sums and equal-count buckets.
 
-A window with no partition key sorts every row in one task.  Here the rows are
-range-partitioned on the sort key instead (Spark samples the boundaries), each
-partition is sorted locally, and ``monotonically_increasing_id`` yields the row
-index inside its partition.  Per-partition counts (one row per partition, at
-most ``spark.sql.shuffle.partitions`` rows) give prefix offsets, which are
-broadcast back.  The global position is offset + local index + 1.
+A window with no partition key sorts every row in one task.  Instead, rows
+are split into ordered buckets by boundaries taken from a bounded sample of
+the sort key: the bucket is a binary-search expression over literal
+boundaries, so it is a pure function of the key and any recomputation (after
+a lost executor, or in another branch of the plan) assigns the same bucket.
+Each bucket is ranked by a window partitioned on the bucket; per-bucket counts
+(one row per bucket) give prefix offsets, broadcast back.  A key value that
+holds a large share of rows is still split across buckets as long as the key
+ends with a unique column.
 
-The order must be total (end it with a unique key) so positions are
-reproducible.
+Keys are ascending with NULLs first, like Spark's default sort; negate a
+numeric key to rank it descending.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_LOCAL_BITS = 33
+ROWS_PER_BUCKET = 1_000_000
+MAX_BUCKETS = 256
+SAMPLE_PER_BUCKET = 40
 
 
-def with_position(df: DataFrame, order: Sequence[Column | str], pos_col: str = "pos",
-                  total_col: str = "n", partitions: int | None = None) -> DataFrame:
-    """Add the 1-based global position under ``order`` and the row total."""
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    spark = df.sparkSession
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(partitions, *order_cols)
-              .sortWithinPartitions(*order_cols)
-              .withColumn("_rid", F.monotonically_increasing_id()))
-    ranged = (ranged.withColumn("_part", F.shiftright("_rid", _LOCAL_BITS).cast("int"))
-              .withColumn("_local", F.col("_rid").bitwiseAND((1 << _LOCAL_BITS) - 1)))
-    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+def _cols(order: Sequence[Column | str]) -> list[Column]:
+    return [F.col(c) if isinstance(c, str) else c for c in order]
+
+
+def _bucket_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
+    """Index b in [lo, hi] with bounds[b-1] <= key < bounds[b]."""
+    if lo == hi:
+        return F.lit(lo)
+    mid = (lo + hi + 1) // 2
+    return F.when(key < bounds[mid - 1], _bucket_expr(key, bounds, lo, mid - 1)).otherwise(
+        _bucket_expr(key, bounds, mid, hi))
+
+
+def with_bucket(df: DataFrame, order: Sequence[Column | str], bucket_col: str = "_part",
+                max_buckets: int = MAX_BUCKETS) -> DataFrame:
+    """Add an ordered bucket index: bucket i holds keys below those of bucket i + 1."""
+    keyed = df.withColumn("_key", F.struct(*[c.alias(f"k{i}") for i, c in enumerate(_cols(order))]))
+    n = keyed.count()
+    buckets = max(1, min(max_buckets, math.ceil(n / ROWS_PER_BUCKET),
+                         int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    if n <= buckets or buckets == 1:
+        return keyed.withColumn(bucket_col, F.lit(0)).drop("_key")
+    fraction = min(1.0, buckets * SAMPLE_PER_BUCKET / n)
+    sample = keyed.select("_key").sample(fraction=fraction, seed=17).orderBy("_key").collect()
+    step = len(sample) / buckets
+    picked = []
+    for i in range(1, buckets):
+        row = sample[min(len(sample) - 1, int(i * step))]["_key"]
+        if not picked or row != picked[-1]:
+            picked.append(row)
+    key_type = keyed.schema["_key"].dataType
+    bounds = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, key_type.fields)])
+              for b in picked]
+    return keyed.withColumn(bucket_col, _bucket_expr(F.col("_key"), bounds, 0, len(bounds))).drop("_key")
+
+
+def _offsets(sizes: DataFrame, size_col: str, total_col: str) -> DataFrame:
+    """Exclusive prefix sums over one row per bucket."""
     all_rows = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     upto = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (sizes.select(
-        "_part",
-        F.coalesce(F.sum("_size").over(upto), F.lit(0)).alias("_offset"),
-        F.sum("_size").over(all_rows).alias(total_col)))
-    return (ranged.join(F.broadcast(offsets), "_part")
-            .withColumn(pos_col, (F.col("_offset") + F.col("_local") + 1).cast("long"))
-            .drop("_rid", "_part", "_local", "_offset"))
+    return sizes.select("_part", F.coalesce(F.sum(size_col).over(upto), F.lit(0)).alias("_offset"),
+                        F.sum(size_col).over(all_rows).alias(total_col))
+
+
+def with_position(df: DataFrame, order: Sequence[Column | str], pos_col: str = "pos",
+                  total_col: str = "n") -> DataFrame:
+    """Add the 1-based global position under ``order`` and the row total.
+
+    End the order with a unique key so positions are reproducible.
+    """
+    order_cols = _cols(order)
+    b = with_bucket(df, order_cols)
+    sizes = b.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+    local = Window.partitionBy("_part").orderBy(*order_cols)
+    return (b.withColumn("_local", F.row_number().over(local))
+            .join(F.broadcast(_offsets(sizes, "_size", total_col)), "_part")
+            .withColumn(pos_col, (F.col("_offset") + F.col("_local")).cast("long"))
+            .drop("_part", "_local", "_offset"))
+
+
+def with_cumulative(df: DataFrame, order: Sequence[Column | str], weight: str, cum_col: str = "cum",
+                    total_col: str = "total") -> DataFrame:
+    """Add the inclusive running sum of ``weight`` under a global ``order`` (unique keys)."""
+    order_cols = _cols(order)
+    b = with_bucket(df, order_cols)
+    sizes = b.groupBy("_part").agg(F.sum(weight).alias("_size"))
+    local = Window.partitionBy("_part").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    return (b.withColumn("_lcum", F.sum(weight).over(local))
+            .join(F.broadcast(_offsets(sizes, "_size", total_col)), "_part")
+            .withColumn(cum_col, F.col("_offset") + F.col("_lcum"))
+            .drop("_part", "_lcum", "_offset"))
 
 
 def qcut_bucket(pos: str | Column, n: str | Column, q: int) -> Column:

@@ -1,10 +1,10 @@
 """Exact percentiles and winsorising without gathering a group in one task.
 
 Spark's exact ``percentile`` keeps a map of every distinct value of a group in
-one aggregation buffer.  Here values are globally ranked with the distributed
-ranking of :mod:`cartwise.functions.ranking`; each group's start position and
-size come from a grouped count, and only the one or two order statistics a
-percentile needs are picked out and interpolated.  Interpolation is linear
+one aggregation buffer.  Here equal values are counted with a distributed
+aggregation, a running count over (group, value) is computed range partition
+by range partition (:mod:`cartwise.functions.ranking`), and only the one or
+two order statistics a percentile needs are picked out and interpolated.  Interpolation is linear
 between order statistics: h = (n - 1) p, x[floor h] + (h - floor h)(x[floor h + 1] - x[floor h]).
 """
 
@@ -15,37 +15,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.functions.ranking import with_position
+from cartwise.functions.ranking import with_cumulative
 
 
 def percentiles(df: DataFrame, value: str, ps: Sequence[float], by: Sequence[str] = (),
                 names: Sequence[str] | None = None) -> DataFrame:
     """Exact linear-interpolated percentiles of ``value`` per group (NULLs ignored).
 
-    Returns one row per group with a column per percentile (``names`` or
-    ``p<percent>``) and ``n`` the number of non-NULL values.
+    Equal values are counted first, then a running count over (group, value)
+    locates each order statistic.  Returns one row per group with a column per
+    percentile (``names`` or ``p<percent>``) and ``n``, the number of non-NULL
+    values.
     """
     names = list(names) if names is not None else [f"p{int(round(p * 100))}" for p in ps]
     by = list(by)
-    vals = df.where(F.col(value).isNotNull()).select(*by, F.col(value).cast("double").alias("_v"))
-    ranked = with_position(vals, [*[F.col(c) for c in by], F.col("_v")], pos_col="_pos", total_col="_tot")
-    groups = ranked.groupBy(*by).agg(F.min("_pos").alias("_start"), F.count(F.lit(1)).alias("n"))
-    joined = ranked.join(groups, by) if by else ranked.crossJoin(groups)
-    local = F.col("_pos") - F.col("_start")
-    aggs = []
+    counts = (df.where(F.col(value).isNotNull())
+              .groupBy(*by, F.col(value).cast("double").alias("_v"))
+              .agg(F.count(F.lit(1)).alias("_w")))
+    cum = with_cumulative(counts, [*[F.col(c) for c in by], F.col("_v")], "_w", "_cum", "_tot")
+    groups = cum.groupBy(*by).agg(F.min(F.col("_cum") - F.col("_w")).alias("_start"),
+                                  F.sum("_w").alias("n"))
+    joined = cum.join(groups, by) if by else cum.crossJoin(groups)
+    first = F.col("_cum") - F.col("_w") - F.col("_start")
+    last = F.col("_cum") - F.col("_start")
+
+    def covers(k: Column) -> Column:
+        return (first <= k) & (k < last)
+
+    aggs, needed = [], None
     for p, name in zip(ps, names):
         h = (F.col("n") - 1) * F.lit(float(p))
         lo = F.floor(h)
         hi = F.least(lo + 1, F.col("n") - 1)
-        joined = (joined.withColumn(f"_lo_{name}", lo).withColumn(f"_hi_{name}", hi)
-                  .withColumn(f"_fr_{name}", h - lo))
-        aggs += [F.max(F.when(local == F.col(f"_lo_{name}"), F.col("_v"))).alias(f"_xl_{name}"),
-                 F.max(F.when(local == F.col(f"_hi_{name}"), F.col("_v"))).alias(f"_xh_{name}"),
-                 F.max(F.col(f"_fr_{name}")).alias(f"_f_{name}")]
-    needed = None
-    for name in names:
-        cond = (local == F.col(f"_lo_{name}")) | (local == F.col(f"_hi_{name}"))
+        cond = covers(lo) | covers(hi)
         needed = cond if needed is None else needed | cond
+        aggs += [F.max(F.when(covers(lo), F.col("_v"))).alias(f"_xl_{name}"),
+                 F.max(F.when(covers(hi), F.col("_v"))).alias(f"_xh_{name}"),
+                 F.max(h - lo).alias(f"_f_{name}")]
     picked = joined.where(needed).groupBy(*by, "n").agg(*aggs)
     out = picked.select(*by, "n", *[
         (F.col(f"_xl_{name}") + F.col(f"_f_{name}") * (F.col(f"_xh_{name}") - F.col(f"_xl_{name}"))).alias(name)

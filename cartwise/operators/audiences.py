@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.columns import round_half_up
 from cartwise.functions.geo import FIVE_MILES_M, METRES_PER_MILE, haversine_m
+from cartwise.functions.ranking import ntile_bucket, with_position
 
 # Left-closed recency bucket bounds (days) and their labels.
 RECENCY_BOUNDS = (0, 7, 14, 30, 60, 90, 9999)
@@ -81,8 +82,7 @@ def segment_profile(metrics: DataFrame, segments: DataFrame) -> DataFrame:
 
 def value_tiers(metrics: DataFrame) -> DataFrame:
     """NTILE(3) over lifetime spend descending: High, Mid and Low Value."""
-    from cartwise.functions.ranking import ntile_bucket, with_position
-    ranked = with_position(metrics, [F.col("lifetime_spend").desc(), F.col("household_key")])
+    ranked = with_position(metrics, [-F.col("lifetime_spend"), F.col("household_key")])
     tier = ntile_bucket("pos", "n", 3)
     label = F.when(tier == 1, VALUE_TIERS[0]).when(tier == 2, VALUE_TIERS[1]).otherwise(VALUE_TIERS[2])
     return ranked.withColumn("clv_tier", label).drop("pos", "n")

@@ -9,6 +9,7 @@ residual condition.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -86,7 +87,7 @@ def robust_lift(events: DataFrame, segments: DataFrame, segment: str | None = No
          .join(segments.select("household_key", "rfm_segment"), "household_key"))
     if segment is not None:
         e = e.where(F.col("rfm_segment") == segment)
-    e = winsorize(e, "d_spend_pct", "d_spend_pct_w")
+    e = winsorize(e.persist(StorageLevel.MEMORY_AND_DISK), "d_spend_pct", "d_spend_pct_w")
     by = ["rfm_segment", "campaign_type"]
     counts = e.groupBy(*by).agg(F.count(F.lit(1)).alias("n_events"),
                                 F.countDistinct("household_key").alias("n_households"))

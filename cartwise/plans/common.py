@@ -3,12 +3,15 @@
 ``Workspace`` derives the cleaned campaign tables, household metrics, RFM
 segments and home stores once per query plan, so a query that needs several of
 them refers to the same lazy DataFrames and Spark can reuse their exchanges.
+Household metrics and segments feed many branches of one plan, so they are
+persisted (household grain, far smaller than the basket lines).
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,7 +60,7 @@ class Workspace:
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return hh.household_metrics(self.t.tx, self.redemptions)
+        return hh.household_metrics(self.t.tx, self.redemptions).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def universe_metrics(self) -> DataFrame:
@@ -65,7 +68,7 @@ class Workspace:
 
     @cached_property
     def segments(self) -> DataFrame:
-        return hh.rfm_segments(self.metrics)
+        return hh.rfm_segments(self.metrics).persist(StorageLevel.MEMORY_AND_DISK)
 
     @cached_property
     def preferred(self) -> DataFrame:

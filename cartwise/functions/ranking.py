@@ -87,6 +87,20 @@ def with_position(df: DataFrame, order: Sequence[Column | str], pos_col: str = "
             .drop("_part", "_local", "_offset"))
 
 
+def with_group_position(df: DataFrame, group: str, order: Sequence[Column | str], pos_col: str = "pos",
+                        total_col: str = "n") -> DataFrame:
+    """1-based position under ``order`` within each value of ``group``, and the group size.
+
+    One global ranking over (group, order) serves every group, so several
+    rankings of one table (stacked under a group column) cost a single pass.
+    """
+    ranked = with_position(df, [F.col(group), *_cols(order)], "_gpos", "_gtot")
+    starts = ranked.groupBy(group).agg(F.min("_gpos").alias("_gstart"), F.count(F.lit(1)).alias(total_col))
+    return (ranked.join(F.broadcast(starts), group)
+            .withColumn(pos_col, F.col("_gpos") - F.col("_gstart") + 1)
+            .drop("_gpos", "_gtot", "_gstart"))
+
+
 def with_cumulative(df: DataFrame, order: Sequence[Column | str], weight: str, cum_col: str = "cum",
                     total_col: str = "total") -> DataFrame:
     """Add the inclusive running sum of ``weight`` under a global ``order`` (unique keys)."""

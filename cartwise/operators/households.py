@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import clean_text, round_half_up
-from cartwise.functions.ranking import ntile_bucket, qcut_bucket, with_position
+from cartwise.functions.ranking import ntile_bucket, qcut_bucket, with_group_position, with_position
 
 DEFAULT_STORE_ID = 367
 
@@ -158,20 +158,25 @@ def spend_buckets(metrics: DataFrame, q: int = 5) -> DataFrame:
                          ntile_bucket("pos", "n", q).alias("ntile_bucket"))
 
 
-def _qcut_of(metrics: DataFrame, value: str, name: str, q: int) -> DataFrame:
-    ranked = with_position(metrics.select("household_key", value),
-                           [F.col(value), F.col("household_key")])
-    return ranked.select("household_key", qcut_bucket("pos", "n", q).alias(name))
-
-
 def rfm_scores(metrics: DataFrame, q: int = 5) -> DataFrame:
-    """R, F, M quintile scores and the three-digit code for cohort households."""
-    r = _qcut_of(metrics, "days_since_last_purchase", "_r", q)
-    f = _qcut_of(metrics, "total_trips", "F", q)
-    m = _qcut_of(metrics, "lifetime_spend", "M", q)
-    scores = (r.join(f, "household_key").join(m, "household_key")
-              .select("household_key", (F.lit(q + 1) - F.col("_r")).cast("int").alias("R"),
-                      F.col("F").cast("int").alias("F"), F.col("M").cast("int").alias("M")))
+    """R, F, M quintile scores and the three-digit code for cohort households.
+
+    The three rankings (absence, trips, spend; ties by household key) are
+    stacked under a metric name and ranked in one pass.
+    """
+    stacked = metrics.select(
+        "household_key",
+        F.explode(F.array(
+            F.struct(F.lit("R").alias("metric"), F.col("days_since_last_purchase").cast("double").alias("value")),
+            F.struct(F.lit("F").alias("metric"), F.col("total_trips").cast("double").alias("value")),
+            F.struct(F.lit("M").alias("metric"), F.col("lifetime_spend").cast("double").alias("value")))).alias("s"))
+    stacked = stacked.select("household_key", "s.metric", "s.value")
+    ranked = with_group_position(stacked, "metric", [F.col("value"), F.col("household_key")])
+    buckets = ranked.select("household_key", "metric", qcut_bucket("pos", "n", q).alias("b"))
+    scores = buckets.groupBy("household_key").agg(
+        *[F.max(F.when(F.col("metric") == m, F.col("b"))).alias(f"_{m}") for m in ("R", "F", "M")])
+    scores = scores.select("household_key", (F.lit(q + 1) - F.col("_R")).cast("int").alias("R"),
+                           F.col("_F").cast("int").alias("F"), F.col("_M").cast("int").alias("M"))
     return scores.withColumn("rfm_code", F.concat(F.col("R").cast("string"), F.col("F").cast("string"),
                                                   F.col("M").cast("string")))
 

@@ -14,8 +14,8 @@ TABLES = ("txn_lines", "product_catalog", "hh_demographics", "campaign_desc", "c
           "score_requests")
 
 
-def data_dir(sf: str = "sf0.001") -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], sf)
+def data_dir(name: str = "sf0.001") -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:

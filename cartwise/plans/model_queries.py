@@ -335,3 +335,24 @@ def stream_scoring(spark: SparkSession, folder: str) -> DataFrame:
                           output=f"{base}/output", checkpoint=f"{base}/checkpoint")
     query.awaitTermination()
     return read_scored(spark, f"{base}/output").select(*OUTPUT_COLUMNS)
+
+
+def churn_explanations(spark: SparkSession, folder: str, top: int = 4) -> DataFrame:
+    """Exact tree attributions of every cohort household's churn score; returns the per-feature ranking.
+
+    Per-household attributions and the (value, attribution) pairs of the top
+    features are written next to the bundle.
+    """
+    from cartwise.operators import explain as ex
+    run = ModelRun(spark, folder)
+    meta, model, _ = load_bundle(run)
+    feats = meta["features"]
+    frame = md.model_frame(run.encoded)
+    explained = ex.explain(frame, ex.extract_trees(model), feats).persist(StorageLevel.MEMORY_AND_DISK)
+    summary = ex.attribution_summary(explained, feats)
+    run.store.write("churn_attributions", explained)
+    leaders = [r["feature"] for r in summary.where(F.col("rank") <= top).orderBy("rank").collect()]
+    run.store.write("churn_attribution_pairs", ex.top_feature_pairs(explained, frame, feats, leaders))
+    out = run.store.write("churn_attribution_summary", summary)
+    explained.unpersist()
+    return out

@@ -258,3 +258,33 @@ SELECT household_key, doc_id, financial_metrics, preferred_categories[1:3] AS pr
        recent_transactions[1:3] AS recent_transactions
 FROM prof WHERE household_key IN (SELECT household_key FROM uni ORDER BY household_key LIMIT 3)
 """
+
+
+def _mart(spark: SparkSession, folder: str) -> DataFrame:
+    from cartwise.operators import campaigns as cp
+    from cartwise.operators import metrics_mart as mm
+    from cartwise.operators import trends
+    w = Workspace(spark, folder)
+    t = w.t
+    weekly = trends.weekly_spend(w.tx)
+    departments = trends.department_revenue(w.tx, t.product_catalog)
+    return mm.build_mart(
+        trends.steady_state_summary(weekly), trends.weekly_yoy(w.tx),
+        trends.demographic_signal(w.tx, t.hh_demographics),
+        trends.demographic_breakdown(w.tx, t.hh_demographics, "classification_3"), departments,
+        trends.revenue_concentration(departments), trends.department_wow(w.tx, t.product_catalog, departments),
+        trends.department_yoy(w.tx, t.product_catalog), trends.department_penetration(w.tx, t.product_catalog),
+        cp.exposure_by_quintile(w.metrics, w.assignments))
+
+
+def eda_metrics_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Flatten the headline analyses into the long metrics mart, upserted on section and metric name."""
+    return store_for(spark, folder).upsert("mart_eda_metrics", _mart(spark, folder), ["section", "metric_name"])
+
+
+def metrics_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics and last run per section of the metrics mart (built first when absent)."""
+    from cartwise.operators import metrics_mart as mm
+    store = store_for(spark, folder)
+    mart = store.read("mart_eda_metrics") if store.exists("mart_eda_metrics") else eda_metrics_mart(spark, folder)
+    return mm.section_report(mart)

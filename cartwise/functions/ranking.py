@@ -10,18 +10,24 @@ Each bucket is ranked by a window partitioned on the bucket; per-bucket counts
 holds a large share of rows is still split across buckets as long as the key
 ends with a unique column.
 
-Keys are ascending with NULLs first, like Spark's default sort; negate a
-numeric key to rank it descending.
+The keyed input is written once to a folder under ``spark.checkpoint.dir``
+(shared storage on a cluster) and read back: the row count, the sample and
+both branches (bucket sizes and in-bucket ranks) read those files instead of
+recomputing the upstream plan, and a lost executor re-reads them.  Keys are ascending with NULLs first, like Spark's default sort;
+negate a numeric key to rank it descending.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cartwise.session import checkpoint_dir
+
 ROWS_PER_BUCKET = 1_000_000
 MAX_BUCKETS = 256
 SAMPLE_PER_BUCKET = 40
@@ -40,10 +46,22 @@ def _bucket_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
         _bucket_expr(key, bounds, mid, hi))
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to a new folder under the session's checkpoint folder and read it back.
+
+    Cuts the lineage: later branches and recomputations read the written files
+    instead of re-running (or re-sampling) the upstream plan.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/cartwise-stage/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def with_bucket(df: DataFrame, order: Sequence[Column | str], bucket_col: str = "_part",
                 max_buckets: int = MAX_BUCKETS) -> DataFrame:
     """Add an ordered bucket index: bucket i holds keys below those of bucket i + 1."""
-    keyed = df.withColumn("_key", F.struct(*[c.alias(f"k{i}") for i, c in enumerate(_cols(order))]))
+    keyed = materialize(df.withColumn("_key", F.struct(*[c.alias(f"k{i}") for i, c in enumerate(_cols(order))])))
     n = keyed.count()
     buckets = max(1, min(max_buckets, math.ceil(n / ROWS_PER_BUCKET),
                          int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))

@@ -225,3 +225,14 @@ def within_segment_comparison(metrics: DataFrame, segments: DataFrame, assignmen
     j = exposure_flags(metrics.join(segments.select("household_key", "rfm_segment"), "household_key"),
                        assignments)
     return compare_within_segment(j, "exposed", min_group)
+
+
+def redemption_window(redemptions: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Per campaign type: redemptions inside the campaign window against before or after it."""
+    j = redemptions.join(F.broadcast(campaigns), "campaign_id")
+    inside = F.col("day").between(F.col("start_day"), F.col("end_day"))
+    return j.groupBy("campaign_type").agg(
+        F.count(F.lit(1)).alias("redemptions"), F.count_if(inside).alias("inside_window"),
+        F.count_if(F.col("day") > F.col("end_day")).alias("after_end"),
+        F.count_if(F.col("day") < F.col("start_day")).alias("before_start")).withColumn(
+        "outside_pct", round_half_up((F.col("redemptions") - F.col("inside_window")) / F.col("redemptions") * 100, 2))

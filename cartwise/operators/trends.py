@@ -235,3 +235,32 @@ def department_penetration(tx: DataFrame, products: DataFrame) -> DataFrame:
 
 
 STEADY_WEEKS = (STEADY_FIRST_WEEK, STEADY_LAST_WEEK)
+
+
+def store_region_spend(tx: DataFrame, stores: DataFrame) -> DataFrame:
+    """Weekly spend, baskets and active households per store region; unknown stores form a NULL region.
+
+    Stores are a fixed, small table and are broadcast to the lines.
+    """
+    regions = stores.select("store_id", F.col("region"))
+    lines = tx.select("household_key", "basket_id", "day", "store_id", "sales_value").join(
+        F.broadcast(regions), "store_id", "left")
+    per = (lines.groupBy(week_num("day").alias("week_num"), "region", "household_key", "basket_id")
+           .agg(F.sum("sales_value").alias("spend")))
+    return per.groupBy("week_num", "region").agg(
+        F.sum("spend").cast("double").alias("total_spend"), F.countDistinct("basket_id").alias("baskets"),
+        F.countDistinct("household_key").alias("active_households"))
+
+
+def late_line_arrivals(txn_lines: DataFrame, late_days: int = 1) -> DataFrame:
+    """Per week: lines, lines landing more than ``late_days`` after the purchase day, and their spend share."""
+    lateness = F.datediff(F.to_date("received_at"), day_to_date("day"))
+    late = lateness > late_days
+    per = txn_lines.groupBy(week_num("day").alias("week_num")).agg(
+        F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"),
+        F.sum("sales_value").alias("_s"), F.sum(F.when(late, F.col("sales_value"))).alias("_l"))
+    return per.select("week_num", "lines", "late_lines",
+                      F.coalesce(F.col("_l"), F.lit(0)).cast("double").alias("late_spend"),
+                      F.when(F.col("_s") != 0, round_half_up(F.coalesce(F.col("_l"), F.lit(0)).cast("double")
+                                                             / F.col("_s").cast("double") * 100, 2))
+                      .alias("late_spend_pct"))

@@ -90,6 +90,12 @@ def within_segment_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return cp.within_segment_comparison(w.metrics, w.segments, w.assignments)
 
 
+def campaign_redemption_window(spark: SparkSession, folder: str) -> DataFrame:
+    """Redemptions inside against outside their campaign's window, per campaign type."""
+    w = Workspace(spark, folder)
+    return cp.redemption_window(w.redemptions, w.campaigns)
+
+
 # --- Reference SQL -------------------------------------------------------------------------
 
 PARTICIPATION_CTE = ASSIGNMENTS_CTE + """,
@@ -267,3 +273,13 @@ SELECT *, CASE WHEN control_spend <> 0 THEN (treated_spend - control_spend) / co
          AS basket_delta_pct
 FROM k
 """
+
+CAMPAIGN_REDEMPTION_WINDOW_SQL = "WITH " + REDEMPTIONS_CTE + """,
+camp AS (SELECT DISTINCT campaign AS campaign_id, description AS campaign_type, start_day, end_day FROM campaign_desc)
+SELECT c.campaign_type, count(*) AS redemptions,
+       count(*) FILTER (WHERE r.day BETWEEN c.start_day AND c.end_day) AS inside_window,
+       count(*) FILTER (WHERE r.day > c.end_day) AS after_end, count(*) FILTER (WHERE r.day < c.start_day) AS before_start,
+       CAST(round(CAST((count(*) - count(*) FILTER (WHERE r.day BETWEEN c.start_day AND c.end_day)) / count(*) * 100
+            AS DECIMAL(38,10)), 2) AS DOUBLE) AS outside_pct
+FROM red_rows r JOIN camp c ON r.campaign = c.campaign_id GROUP BY c.campaign_type
+"""

@@ -356,3 +356,18 @@ def churn_explanations(spark: SparkSession, folder: str, top: int = 4) -> DataFr
     out = run.store.write("churn_attribution_summary", summary)
     explained.unpersist()
     return out
+
+
+def clv_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Households and mean spend, trips and basket value per value segment."""
+    members, _ = ModelRun(spark, folder).value
+    return members.groupBy("clv_segment").agg(
+        F.count(F.lit(1)).alias("households"), *[F.avg(c).alias(f"avg_{c}") for c in md.CLV_FEATURES])
+
+
+def rfm_value_crosstab(spark: SparkSession, folder: str) -> DataFrame:
+    """Households per (RFM segment, value segment) pair."""
+    run = ModelRun(spark, folder)
+    members, _ = run.value
+    return (members.join(run.w.segments.select("household_key", "rfm_segment"), "household_key")
+            .groupBy("rfm_segment", "clv_segment").agg(F.count(F.lit(1)).alias("households")))

@@ -81,6 +81,17 @@ def department_penetration(spark: SparkSession, folder: str) -> DataFrame:
     return trends.department_penetration(t.tx, t.product_catalog)
 
 
+def store_region_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly spend, baskets and active households per store region."""
+    t = Tables(spark, folder)
+    return trends.store_region_spend(t.tx, t.store_locations)
+
+
+def late_line_arrivals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per week, lines that reached the landing feed more than a day after purchase."""
+    return trends.late_line_arrivals(Tables(spark, folder).txn_lines)
+
+
 WEEKLY_SPEND_SQL = """
 WITH l AS (SELECT (day + 6) // 7 AS week_num, day, basket_id, household_key, sales_value FROM txn_lines)
 SELECT CAST(week_num AS INTEGER) AS week_num,
@@ -251,3 +262,20 @@ SELECT department, n AS n_households_purchased, total AS total_households,
        CAST(round(CAST(n / total * 100 AS DECIMAL(38,10)), 1) AS DOUBLE) AS penetration_pct
 FROM b, tot
 """
+
+STORE_REGION_SPEND_SQL = """
+SELECT CAST((t.day + 6) // 7 AS INTEGER) AS week_num, s.region, CAST(sum(t.sales_value) AS DOUBLE) AS total_spend,
+       count(DISTINCT t.basket_id) AS baskets, count(DISTINCT t.household_key) AS active_households
+FROM txn_lines t LEFT JOIN store_locations s ON t.store_id = s.store_id
+GROUP BY 1, 2
+"""
+
+LATE_LINE_ARRIVALS_SQL = """
+WITH l AS (SELECT (day + 6) // 7 AS wk, sales_value,
+                  CAST(received_at AS DATE) - (DATE '2023-01-01' + (day - 1)) > 1 AS late FROM txn_lines)
+SELECT CAST(wk AS INTEGER) AS week_num, count(*) AS lines, count(*) FILTER (WHERE late) AS late_lines,
+       CAST(coalesce(sum(sales_value) FILTER (WHERE late), 0) AS DOUBLE) AS late_spend,
+       CASE WHEN sum(sales_value) <> 0 THEN CAST(round(CAST(CAST(coalesce(sum(sales_value) FILTER (WHERE late), 0) AS DOUBLE)
+            / CAST(sum(sales_value) AS DOUBLE) * 100 AS DECIMAL(38,10)), 2) AS DOUBLE) END AS late_spend_pct
+FROM l GROUP BY wk
+"""

@@ -141,7 +141,7 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return qa.describe_columns(Workspace(spark, folder).t.txn_lines, PROFILE_COLUMNS)
 
 
-# --- Reference SQL -------------------------------------------------------------------------
+# --- The same results as DuckDB SQL over the raw tables ---
 
 BASKET_WEATHER_CTE = WEATHER_DAILY_CTE + """,
 wday AS (SELECT CAST(calendar_date - DATE '2023-01-01' + 1 AS INTEGER) AS day, * FROM wd),

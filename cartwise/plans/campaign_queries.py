@@ -96,7 +96,7 @@ def campaign_redemption_window(spark: SparkSession, folder: str) -> DataFrame:
     return cp.redemption_window(w.redemptions, w.campaigns)
 
 
-# --- Reference SQL -------------------------------------------------------------------------
+# --- The same results as DuckDB SQL over the raw tables ---
 
 PARTICIPATION_CTE = ASSIGNMENTS_CTE + """,
 part AS (SELECT a.household_key, a.campaign_id, c.campaign_type, c.start_day, c.end_day,

@@ -180,7 +180,7 @@ def audience_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return au.audience_sizes(w.metrics, w.segments, _local(w))
 
 
-# --- Reference SQL -------------------------------------------------------------------------
+# --- The same results as DuckDB SQL over the raw tables ---
 
 REDEMPTIONS_CTE = """
 red_rows AS (

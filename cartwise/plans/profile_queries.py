@@ -110,7 +110,7 @@ def profile_lookup(spark: SparkSession, folder: str, keys: list[int] | None = No
     return pf.lookup(profiles(w), wanted)
 
 
-# --- Reference SQL -------------------------------------------------------------------------
+# --- The same results as DuckDB SQL over the raw tables ---
 
 CAMPAIGN_LOAD_SUMMARY_SQL = "WITH " + PARTICIPATION_CTE + """,
 cpn AS (SELECT DISTINCT CAST(trim(c.coupon_upc) AS BIGINT) AS coupon_upc, c.product_id, c.campaign AS campaign_id

@@ -8,6 +8,7 @@ themselves, and only when it is unset.
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -50,9 +51,14 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; fails when unset."""
+    """The shared folder named by ``spark.checkpoint.dir``.
+
+    A local-mode session without one gets a fresh folder of its own under the
+    system temporary folder; on a cluster the setting must name shared storage.
+    """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
-    spark.sparkContext.setCheckpointDir(current)
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="cartwise-"))
     return current

@@ -21,6 +21,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.session import checkpoint_dir
+
 TABLES_DIR_CONF = "spark.cartwise.tables.dir"
 
 
@@ -28,10 +30,7 @@ def tables_root(spark: SparkSession) -> str:
     root = spark.conf.get(TABLES_DIR_CONF, None)
     if root:
         return root.rstrip("/")
-    ckpt = spark.conf.get("spark.checkpoint.dir", None)
-    if not ckpt:
-        raise RuntimeError(f"set {TABLES_DIR_CONF} or spark.checkpoint.dir to a shared folder")
-    return ckpt.rstrip("/") + "/cartwise-tables"
+    return checkpoint_dir(spark).rstrip("/") + "/cartwise-tables"
 
 
 class TableStore:

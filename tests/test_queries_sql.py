@@ -1,4 +1,4 @@
-"""Every query with reference SQL must equal DuckDB's answer over the same tables.
+"""Every query with an SQL statement of its result must equal DuckDB's answer over the same tables.
 
 Runs on the smallest scale folder and on the folder of odd rows (NULLs,
 repeated rows and repeated keys).

@@ -80,6 +80,18 @@ def segment_profile(metrics: DataFrame, segments: DataFrame) -> DataFrame:
                       "avg_spend", "avg_trips", "avg_days_absent", "avg_basket", "avg_R", "avg_F", "avg_M")
 
 
+def universe_segment_profile(metrics: DataFrame, segments: DataFrame) -> DataFrame:
+    """Segment profile over every known household: no segment is a NULL group; means at 1 place."""
+    j = metrics.join(segments.select("household_key", "rfm_segment", "R", "F", "M"), "household_key", "left")
+    every = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    per = j.groupBy("rfm_segment").agg(
+        F.count(F.lit(1)).alias("households"), round_half_up(F.avg("lifetime_spend"), 1).alias("avg_spend"),
+        round_half_up(F.avg("total_trips"), 1).alias("avg_trips"),
+        round_half_up(F.avg("days_since_last_purchase"), 1).alias("avg_days_absent"),
+        round_half_up(F.avg("avg_basket_value"), 1).alias("avg_basket"))
+    return per.withColumn("pct", round_half_up(F.col("households") / F.sum("households").over(every) * 100, 1))
+
+
 def value_tiers(metrics: DataFrame) -> DataFrame:
     """NTILE(3) over lifetime spend descending: High, Mid and Low Value."""
     ranked = with_position(metrics, [-F.col("lifetime_spend"), F.col("household_key")])

@@ -206,6 +206,12 @@ def segment_counts(profiles: DataFrame) -> DataFrame:
     return labels.groupBy("segment_label").agg(F.count(F.lit(1)).alias("households"))
 
 
+def count_with_labels(profiles: DataFrame, labels: list[str]) -> DataFrame:
+    """Profiles holding at least one of the given segment labels."""
+    wanted = F.array(*[F.lit(x) for x in labels])
+    return profiles.agg(F.count_if(F.arrays_overlap("segments", wanted)).alias("households"))
+
+
 def lookup(profiles: DataFrame, keys: DataFrame, n: int = 3) -> DataFrame:
     """Profiles for the given keys with categories and recent lines cut to n."""
     return (profiles.join(keys.select("household_key").distinct(), "household_key", "left_semi")

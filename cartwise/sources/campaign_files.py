@@ -121,3 +121,14 @@ def redemptions_enriched(redemptions: DataFrame, campaigns: DataFrame, coupons:
             .join(prod, "product_id", "left")
             .select("household_key", "day", "coupon_upc", "campaign_id", "campaign_type",
                     "start_day", "end_day", "product_id", "department", "commodity"))
+
+
+KNOWN_CAMPAIGN_TYPES = ("TypeA", "TypeB", "TypeC")
+
+
+def campaign_type_report(campaigns: DataFrame) -> DataFrame:
+    """Campaigns and day range per type; types outside the known three are flagged but kept."""
+    return campaigns.groupBy("campaign_type").agg(
+        F.countDistinct("campaign_id").alias("campaigns"), F.min("start_day").alias("first_start_day"),
+        F.max("end_day").alias("last_end_day")).withColumn(
+        "known_type", F.col("campaign_type").isin(*KNOWN_CAMPAIGN_TYPES))

@@ -45,16 +45,25 @@ def calendar(spark: SparkSession, anchor: str = ANCHOR_DATE, last_day: int = LAS
             .withColumn("is_truncation", F.col("week_num") >= truncation_first_week))
 
 
-def index_observations(cpi_responses: DataFrame) -> DataFrame:
-    """One row per (series, month) with the value as double; non-numbers are NULL."""
+def index_observations(cpi_responses: DataFrame, fallback: DataFrame | None = None) -> DataFrame:
+    """One row per (series, month) with the value as double; non-numbers are NULL.
+
+    ``fallback`` (series_id, month_start date, value double) supplies the
+    observations of any series that has no saved response.
+    """
     obs = cpi_responses.select("series_id", F.inline("observations"))
-    return obs.select("series_id", F.to_date("date").alias("month_start"),
-                      F.col("value").try_cast("double").alias("value"))
+    obs = obs.select("series_id", F.to_date("date").alias("month_start"),
+                     F.col("value").try_cast("double").alias("value"))
+    if fallback is not None:
+        missing = fallback.join(obs.select("series_id").distinct(), "series_id", "left_anti")
+        obs = obs.unionByName(missing.select("series_id", "month_start", F.col("value").cast("double")))
+    return obs
 
 
-def price_index_monthly(cpi_responses: DataFrame, base_month: str = INDEX_BASE_MONTH) -> DataFrame:
+def price_index_monthly(cpi_responses: DataFrame, base_month: str = INDEX_BASE_MONTH,
+                        fallback: DataFrame | None = None) -> DataFrame:
     """Per month, each series as percent change from the base month."""
-    obs = index_observations(cpi_responses)
+    obs = index_observations(cpi_responses, fallback)
     base = (obs.where(F.col("month_start") == F.lit(base_month).cast("date"))
             .groupBy("series_id").agg(F.max("value").alias("base_value")))
     pct = (obs.join(F.broadcast(base), "series_id", "left")

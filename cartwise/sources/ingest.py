@@ -87,6 +87,7 @@ def campaign_ingest(spark: SparkSession, tables: Tables, store: TableStore) -> D
     store.write("campaign_load_summary", campaign_load_summary(campaigns, assignments, coupons, redemptions,
                                                                households))
     store.write("campaign_reject_counts", rejects.groupBy("reason").agg(F.count(F.lit(1)).alias("rows")))
+    store.write("campaign_type_report", cf.campaign_type_report(campaigns))
     rows = [
         ("campaigns", _count(raw["campaign_desc"]), _count(campaigns)),
         ("assignments", _count(raw["campaign_members"]), _count(assignments)),

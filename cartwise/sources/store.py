@@ -111,3 +111,12 @@ def merge_rows(current: DataFrame, rows: DataFrame, keys: Sequence[str],
             out_cols.append(F.col(c))
     extra = [F.col(f"_new_{c}").alias(c) for c in update_cols if c not in current.columns]
     return j.select(*out_cols, *extra)
+
+
+def add_columns(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Add nullable columns (name -> Spark SQL type) that the table does not have yet."""
+    out = df
+    for name, dtype in columns.items():
+        if name not in out.columns:
+            out = out.withColumn(name, F.lit(None).cast(dtype))
+    return out

@@ -40,3 +40,8 @@ def test_refresh_pending_only_touches_zero_spend(spark):
     assert {r["household_key"]: r["lifetime_spend"] for r in pf.metrics_fields(again).collect()} == got
     rep = report.collect()[0]
     assert rep["inserted"] == 0 and rep["matched"] == 1
+
+
+def test_count_with_labels(spark):
+    got = pf.count_with_labels(_profiles(spark), ["Loyal", "Champions"]).collect()[0]["households"]
+    assert got == 2

@@ -253,8 +253,12 @@ def store_region_spend(tx: DataFrame, stores: DataFrame) -> DataFrame:
 
 
 def late_line_arrivals(txn_lines: DataFrame, late_days: int = 1) -> DataFrame:
-    """Per week: lines, lines landing more than ``late_days`` after the purchase day, and their spend share."""
-    lateness = F.datediff(F.to_date("received_at"), day_to_date("day"))
+    """Per week: lines, lines landing more than ``late_days`` after the purchase day, and their spend share.
+
+    The arrival day is the UTC calendar day of ``received_at``, whatever the session time zone.
+    """
+    arrival_day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    lateness = F.datediff(arrival_day, day_to_date("day"))
     late = lateness > late_days
     per = txn_lines.groupBy(week_num("day").alias("week_num")).agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(late).alias("late_lines"),

@@ -272,7 +272,8 @@ GROUP BY 1, 2
 
 LATE_LINE_ARRIVALS_SQL = """
 WITH l AS (SELECT (day + 6) // 7 AS wk, sales_value,
-                  CAST(received_at AS DATE) - (DATE '2023-01-01' + (day - 1)) > 1 AS late FROM txn_lines)
+                  (DATE '1970-01-01' + CAST(floor(epoch(received_at) / 86400) AS INTEGER))
+                    - (DATE '2023-01-01' + (day - 1)) > 1 AS late FROM txn_lines)
 SELECT CAST(wk AS INTEGER) AS week_num, count(*) AS lines, count(*) FILTER (WHERE late) AS late_lines,
        CAST(coalesce(sum(sales_value) FILTER (WHERE late), 0) AS DOUBLE) AS late_spend,
        CASE WHEN sum(sales_value) <> 0 THEN CAST(round(CAST(CAST(coalesce(sum(sales_value) FILTER (WHERE late), 0) AS DOUBLE)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from cartwise.functions.columns import round_half_up
 from cartwise.functions.geo import FIVE_MILES_M, METRES_PER_MILE, haversine_m
 from cartwise.functions.ranking import ntile_bucket, with_position
+from cartwise.functions.stats import percentiles
 
 # Left-closed recency bucket bounds (days) and their labels.
 RECENCY_BOUNDS = (0, 7, 14, 30, 60, 90, 9999)
@@ -155,7 +156,7 @@ def audience_sizes(metrics: DataFrame, segments: DataFrame, local: DataFrame) ->
     j = (metrics.join(segments.select("household_key", "rfm_segment"), "household_key")
          .join(local.select("household_key", F.lit(True).alias("_local")), "household_key", "left")
          .withColumn("_local", F.coalesce("_local", F.lit(False))))
-    median = metrics.agg(F.median("lifetime_spend").alias("_median"))
+    median = percentiles(metrics, "lifetime_spend", [0.5], names=["_median"]).select("_median")
     j = j.crossJoin(F.broadcast(median))
     seg, absent = F.col("rfm_segment"), F.col("days_since_last_purchase")
     rules = (
@@ -184,10 +185,13 @@ def audience_sizes(metrics: DataFrame, segments: DataFrame, local: DataFrame) ->
 def targeting_gap(segments: DataFrame, counts: DataFrame, segment: str = "Other") -> DataFrame:
     j = segments.select("household_key", "rfm_segment").join(counts, "household_key")
     grp = F.when(F.col("rfm_segment") == segment, F.lit(segment)).otherwise(F.lit(f"Non-{segment}"))
+    j = j.withColumn("segment_group", grp)
     n = F.col("n_campaigns")
-    return j.groupBy(grp.alias("segment_group")).agg(
+    per = j.groupBy("segment_group").agg(
         F.count(F.lit(1)).alias("households"),
         round_half_up(F.avg((n > 0).cast("double")) * 100, 1).alias("pct_any_campaign"),
         F.avg(n).alias("avg_campaigns"),
-        F.median(n.cast("double")).alias("median_campaigns"),
         round_half_up(F.avg((n >= 5).cast("double")) * 100, 1).alias("pct_5plus"))
+    med = percentiles(j, "n_campaigns", [0.5], ["segment_group"], ["median_campaigns"]).drop("n")
+    return per.join(med, "segment_group", "left").select(
+        "segment_group", "households", "pct_any_campaign", "avg_campaigns", "median_campaigns", "pct_5plus")

@@ -2,7 +2,8 @@
 
 Weekly and department results are small (about a hundred weeks, a few dozen
 departments), so their windows run without a partition key; everything at line
-or household grain is aggregated first with partial (map-side) aggregation.
+or household grain is aggregated first with partial (map-side) aggregation, and
+medians over households use the distributed exact percentiles.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from cartwise.functions.columns import (
     STEADY_FIRST_WEEK, STEADY_LAST_WEEK, clean_text, day_to_date, is_steady_day, round_half_up, week_num,
     window_flag,
 )
+from cartwise.functions.stats import percentiles
 
 CLASSIFICATIONS = tuple(f"classification_{i}" for i in range(1, 8))
 
@@ -108,25 +110,31 @@ def demographic_signal(tx: DataFrame, demographics: DataFrame) -> DataFrame:
 
 def demographic_breakdown(tx: DataFrame, demographics: DataFrame, column: str = "classification_3") -> DataFrame:
     """Households and mean, median, min and max lifetime spend per level."""
-    hh = demographic_spend(tx, demographics, [column]).where(F.col(column).isNotNull())
+    hh = (demographic_spend(tx, demographics, [column]).where(F.col(column).isNotNull())
+          .withColumnRenamed(column, "level_value"))
     spend = F.col("lifetime_spend")
-    return hh.groupBy(F.col(column).alias("level_value")).agg(
+    per = hh.groupBy("level_value").agg(
         F.count(F.lit(1)).alias("n_households"),
         round_half_up(F.sum(spend) / F.count(F.lit(1)), 2).alias("avg_lifetime_spend"),
-        round_half_up(F.median(spend.cast("double")), 2).alias("median_spend"),
         round_half_up(F.min(spend), 2).alias("min_spend"),
         round_half_up(F.max(spend), 2).alias("max_spend"))
+    med = percentiles(hh, "lifetime_spend", [0.5], ["level_value"], ["_median"]).drop("n")
+    return per.join(med, "level_value", "left").select(
+        "level_value", "n_households", "avg_lifetime_spend", round_half_up("_median", 2).alias("median_spend"),
+        "min_spend", "max_spend")
 
 
 def demographic_share(tx: DataFrame, demographics: DataFrame, column: str = "classification_2") -> DataFrame:
     """Per level: mean and median spend, share of total spend, premium over the next level."""
-    hh = demographic_spend(tx, demographics, [column]).where(F.col(column).isNotNull())
+    hh = (demographic_spend(tx, demographics, [column]).where(F.col(column).isNotNull())
+          .withColumnRenamed(column, "level_value"))
     spend = F.col("lifetime_spend")
-    per = hh.groupBy(F.col(column).alias("level_value")).agg(
+    per = hh.groupBy("level_value").agg(
         F.count(F.lit(1)).alias("n_households"),
         F.sum(spend).alias("total"),
-        (F.sum(spend) / F.count(F.lit(1))).alias("mean"),
-        F.median(spend.cast("double")).alias("median"))
+        (F.sum(spend) / F.count(F.lit(1))).alias("mean"))
+    per = per.join(percentiles(hh, "lifetime_spend", [0.5], ["level_value"], ["median"]).drop("n"),
+                   "level_value", "left")
     every = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     by_mean = Window.orderBy(F.col("mean").desc(), F.col("level_value"))
     return per.select(

@@ -47,8 +47,11 @@ def week_num(day: str | Column) -> Column:
 
 
 def is_steady_day(day: str | Column) -> Column:
-    """Days whose week is in the steady-state window (weeks 17..101)."""
-    return week_num(day).between(STEADY_FIRST_WEEK, STEADY_LAST_WEEK)
+    """Days whose week is in the steady-state window (weeks 17..101).
+
+    Stated as the equivalent day range so the filter reaches the Parquet scan.
+    """
+    return col(day).between((STEADY_FIRST_WEEK - 1) * 7 + 1, STEADY_LAST_WEEK * 7)
 
 
 def window_flag(week: str | Column) -> Column:

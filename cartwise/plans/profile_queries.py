@@ -59,11 +59,16 @@ def profiles(w: Workspace) -> DataFrame:
 
 
 def profile_build(spark: SparkSession, folder: str) -> DataFrame:
-    """Build and write one nested profile per known household."""
+    """Build and write one nested profile per known household.
+
+    Profiles are range-partitioned and sorted by household key before writing,
+    so a lookup by key reads one file and skips row groups by their key range.
+    """
     w = Workspace(spark, folder)
     if w.tx.limit(1).count() == 0:
         raise ValueError("the transaction table is empty; refusing to build profiles")
-    written = store_for(spark, folder).write("household_profiles", pf.stamp(profiles(w)))
+    built = pf.stamp(profiles(w)).repartitionByRange("household_key").sortWithinPartitions("household_key")
+    written = store_for(spark, folder).write("household_profiles", built)
     return written.select(*pf.PROFILE_FIELDS)
 
 

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.functions.columns import clean_text
+from cartwise.functions.columns import clean_text, week_num
 from cartwise.operators import quality as qa
 from cartwise.sources import campaign_files as cf
 from cartwise.sources import context
@@ -127,7 +127,11 @@ def _surrogate(*parts) -> F.Column:
 
 
 def star_build(spark: SparkSession, tables: Tables, store: TableStore) -> DataFrame:
-    """Type the raw lines and products into the transaction fact and its dimensions."""
+    """Type the raw lines and products into the transaction fact and its dimensions.
+
+    The fact is written partitioned by dataset week, so week and day filters
+    prune whole folders.
+    """
     tx_raw = read_checked(tables, "txn_lines")
     products_raw = read_checked(tables, "product_catalog")
     demo_raw = read_checked(tables, "hh_demographics")
@@ -139,7 +143,9 @@ def star_build(spark: SparkSession, tables: Tables, store: TableStore) -> DataFr
         F.col("quantity").cast("int"), F.col("sales_value").cast("decimal(10,2)"),
         F.col("retail_disc").cast("decimal(10,2)"), F.col("coupon_disc").cast("decimal(10,2)"),
         F.col("coupon_match_disc").cast("decimal(10,2)"))
-    fact = store.write("fact_transactions", fact)
+    columns = fact.columns
+    fact = store.write("fact_transactions", fact.withColumn("week_num", week_num("day")),
+                       partition_by=["week_num"]).select(*columns)
     store.write("dim_households", cf.universe(fact, demo_raw))
     dept = clean_text("department")
     products = products_raw.select(

@@ -150,8 +150,8 @@ def _publish(run: ModelRun) -> dict:
     version = f"churn_gbt_{md.run_stamp()}"
     members, value_meta = run.value
     root = f"{run.store.root}/model_bundle/{version}"
-    model.write().overwrite().save(f"{root}/churn_model")
-    run.maps.write.mode("overwrite").parquet(f"{root}/category_codes")
+    model.write().save(f"{root}/churn_model")
+    run.maps.write.parquet(f"{root}/category_codes")
     meta = {"version": version, "threshold": CHURN_THRESHOLD, "features": list(ft.FINAL_FEATURES),
             "categorical": list(ft.CLASSIFICATIONS), "cadence_fill": md.CADENCE_FILL,
             "defaults": {"rain_days_last90d": 0, "heat_days_last90d": 0, "cold_days_last90d": 0},

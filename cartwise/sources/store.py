@@ -1,11 +1,11 @@
 """Versioned Parquet tables with snapshot upserts.
 
 Plain Parquet has no MERGE, and a path cannot be overwritten while a plan is
-still reading it.  Each write therefore goes to a new version folder
-``<root>/<table>/v=<version>``, and a one-line pointer ``<root>/<table>/_current``
-names the live version.  Readers resolve the pointer, so a rewrite never
-disturbs a running read.  Old versions are left in place for the operator to
-expire.
+still reading it.  Each write therefore goes to a new, time-ordered version
+folder ``<root>/<table>/version=<nanoseconds>-<id>``; the live version is the
+newest folder whose write committed (it carries Spark's ``_SUCCESS`` marker).
+A rewrite never disturbs a running read, nothing is deleted, and old versions
+are left in place for the operator to expire.
 
 The root comes from the ``spark.cartwise.tables.dir`` setting, else a
 ``cartwise-tables`` folder under the session's ``spark.checkpoint.dir`` (shared
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from cartwise.session import checkpoint_dir
 
 TABLES_DIR_CONF = "spark.cartwise.tables.dir"
+VERSION_PREFIX = "version="
 
 
 def tables_root(spark: SparkSession) -> str:
@@ -38,15 +39,24 @@ class TableStore:
         self.spark = spark
         self.root = (root or tables_root(spark)).rstrip("/")
 
-    def _pointer(self, name: str) -> str:
-        return f"{self.root}/{name}/_current"
+    def _fs_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        return p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), p
 
     def current_path(self, name: str) -> str | None:
-        try:
-            rows = self.spark.read.text(self._pointer(name)).collect()
-        except Exception:
+        """The newest committed version folder of ``name`` (one with a _SUCCESS marker)."""
+        fs, table = self._fs_path(f"{self.root}/{name}")
+        if not fs.exists(table):
             return None
-        return rows[0][0] if rows else None
+        versions = sorted((st.getPath().getName() for st in fs.listStatus(table)
+                           if st.isDirectory() and st.getPath().getName().startswith(VERSION_PREFIX)),
+                          reverse=True)
+        jvm = self.spark.sparkContext._jvm
+        for v in versions:
+            if fs.exists(jvm.org.apache.hadoop.fs.Path(f"{self.root}/{name}/{v}/_SUCCESS")):
+                return f"{self.root}/{name}/{v}"
+        return None
 
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
@@ -59,14 +69,12 @@ class TableStore:
 
     def write(self, name: str, df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write ``df`` as the new version of ``name`` and return the written table."""
-        version = f"{time.strftime('%Y%m%dT%H%M%S')}-{uuid.uuid4().hex[:8]}"
-        path = f"{self.root}/{name}/v={version}"
+        version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{name}/{VERSION_PREFIX}{version}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
-        self.spark.createDataFrame([(path,)], "value string").coalesce(1).write.mode("overwrite").text(
-            self._pointer(name))
         return self.spark.read.parquet(path)
 
     def insert_new(self, name: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:

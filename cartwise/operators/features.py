@@ -172,5 +172,7 @@ def leakage_screen(encoded: DataFrame) -> DataFrame:
     long = encoded.select("churned", *[F.col(c).cast("double").alias(c) for c in feats]).unpivot(
         "churned", feats, "feature", "value")
     per = long.groupBy("feature").agg(F.corr("value", F.col("churned").cast("double")).alias("corr_with_label"))
-    rank = Window.orderBy(F.abs("corr_with_label").desc_nulls_last(), F.col("feature"))
+    # |corr| is rounded to 10 places for ranking, so equal correlations reached by different
+    # floating-point paths tie and are ordered by feature name
+    rank = Window.orderBy(F.round(F.abs("corr_with_label"), 10).desc_nulls_last(), F.col("feature"))
     return per.withColumn("abs_rank", F.row_number().over(rank).cast("int"))

@@ -371,3 +371,91 @@ def rfm_value_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     members, _ = run.value
     return (members.join(run.w.segments.select("household_key", "rfm_segment"), "household_key")
             .groupBy("rfm_segment", "clv_segment").agg(F.count(F.lit(1)).alias("households")))
+
+
+# --- The same results as DuckDB SQL over the raw tables ---
+
+def _features_sql() -> str:
+    from cartwise.plans.campaign_queries import PARTICIPATION_CTE
+    from cartwise.plans.context_queries import MACRO_WEEKLY_CTE, WEATHER_DAILY_CTE
+    from cartwise.plans.household_queries import RFM_CTE
+    return "WITH " + RFM_CTE + "," + PARTICIPATION_CTE + "," + MACRO_WEEKLY_CTE + "," + WEATHER_DAILY_CTE + """,
+cp AS (SELECT household_key, count(DISTINCT campaign_id) AS n_campaigns, count(DISTINCT campaign_type) AS n_types,
+              max(CASE WHEN campaign_type = 'TypeA' THEN 1 ELSE 0 END) AS a,
+              max(CASE WHEN campaign_type = 'TypeB' THEN 1 ELSE 0 END) AS b,
+              max(CASE WHEN campaign_type = 'TypeC' THEN 1 ELSE 0 END) AS c
+       FROM part GROUP BY household_key),
+hd AS (SELECT DISTINCT t.household_key, t.day FROM txn_lines t),
+rd AS (SELECT hd.household_key, hd.day FROM hd JOIN act ON hd.household_key = act.household_key
+       WHERE hd.day >= act.ld - 90),
+cx AS (SELECT rd.household_key, avg(CAST(m.ppd_index AS DOUBLE)) AS ppd, avg(CAST(w.temp_max_f AS DOUBLE)) AS temp,
+              sum(w.rain_flag) AS rain, sum(w.extreme_heat_flag) AS heat, sum(w.extreme_cold_flag) AS cold
+       FROM rd LEFT JOIN macro m ON (rd.day + 6) // 7 = m.week_num
+       LEFT JOIN wd w ON DATE '2023-01-01' + (rd.day - 1) = w.calendar_date
+       GROUP BY rd.household_key),
+hf AS (
+  SELECT hm.household_key, hm.lifetime_spend, hm.total_trips, hm.avg_basket_value,
+         CASE WHEN act.ddays <= 1 THEN NULL ELSE hm.avg_inter_purchase_days END AS avg_inter_purchase_days,
+         hm.distinct_days, hm.days_since_last_purchase, hm.coupon_redemption_rate, r.R, r.F, r.M,
+         coalesce(cp.n_campaigns, 0) AS n_campaigns, coalesce(cp.n_types, 0) AS n_campaign_types,
+         CAST(coalesce(cp.a, 0) AS INTEGER) AS has_typea, CAST(coalesce(cp.b, 0) AS INTEGER) AS has_typeb,
+         CAST(coalesce(cp.c, 0) AS INTEGER) AS has_typec,
+         CAST(hm.n_redemptions AS BIGINT) AS n_redemptions,
+         CAST(CASE WHEN hm.n_redemptions > 0 THEN 1 ELSE 0 END AS INTEGER) AS has_redeemed,
+         coalesce(CAST(ml.ppd_index AS DOUBLE), 0.0) AS ppd_at_last_purchase,
+         coalesce(CAST(ml.food_inflation AS DOUBLE), 0.0) AS food_inflation_at_last,
+         coalesce(CAST(ml.apparel_inflation AS DOUBLE), 0.0) AS apparel_inflation_at_last,
+         coalesce(CAST(round(CAST(cx.ppd AS DECIMAL(38,10)), 4) AS DOUBLE), 0.0) AS avg_ppd_last90d,
+         coalesce(CAST(round(CAST(cx.temp AS DECIMAL(38,10)), 1) AS DOUBLE), 70.0) AS avg_temp_last90d,
+         CAST(coalesce(cx.rain, 0) AS BIGINT) AS rain_days_last90d, CAST(coalesce(cx.heat, 0) AS BIGINT) AS heat_days_last90d,
+         CAST(coalesce(cx.cold, 0) AS BIGINT) AS cold_days_last90d,
+         trim(d.classification_1) AS classification_1, trim(d.classification_2) AS classification_2,
+         trim(d.classification_3) AS classification_3, trim(d.classification_4) AS classification_4,
+         trim(d.classification_5) AS classification_5, trim(d.classification_6) AS classification_6,
+         trim(d.classification_7) AS classification_7,
+         CAST(CASE WHEN hm.days_since_last_purchase >= 30 THEN 1 ELSE 0 END AS INTEGER) AS churned
+  FROM hm JOIN act ON hm.household_key = act.household_key
+  LEFT JOIN rfm r ON hm.household_key = r.household_key
+  LEFT JOIN cp ON hm.household_key = cp.household_key
+  LEFT JOIN macro ml ON (act.ld + 6) // 7 = ml.week_num
+  LEFT JOIN cx ON hm.household_key = cx.household_key
+  LEFT JOIN hh_demographics d ON hm.household_key = d.household_key)
+"""
+
+
+def _codes_cte() -> str:
+    parts = []
+    for i in range(1, 8):
+        c = f"classification_{i}"
+        parts.append(f"""
+cnt{i} AS (SELECT {c} AS lv, count(*) AS n FROM hf WHERE {c} IS NOT NULL GROUP BY {c}),
+fill{i} AS (SELECT coalesce((SELECT lv FROM cnt{i} ORDER BY n DESC, lv LIMIT 1), 'Unknown') AS f),
+lv{i} AS (SELECT lv FROM cnt{i} UNION SELECT f FROM fill{i}),
+code{i} AS (SELECT lv, CAST(row_number() OVER (ORDER BY lv) - 1 AS INTEGER) AS code FROM lv{i})""")
+    return ",".join(parts)
+
+
+def _category_encoding_sql() -> str:
+    joins = " ".join(f"CROSS JOIN fill{i} JOIN code{i} ON coalesce(hf.classification_{i}, fill{i}.f) = code{i}.lv"
+                     for i in range(1, 8))
+    cols = ", ".join(f"code{i}.code AS classification_{i}_code" for i in range(1, 8))
+    return _features_sql() + "," + _codes_cte() + f"\nSELECT hf.household_key, {cols} FROM hf {joins}\n"
+
+
+def _leakage_screen_sql() -> str:
+    joins = " ".join(f"CROSS JOIN fill{i} JOIN code{i} ON coalesce(hf.classification_{i}, fill{i}.f) = code{i}.lv"
+                     for i in range(1, 8))
+    feats = [c for c in ft.FEATURE_COLUMNS if c not in ("household_key", "churned")]
+    sel = ", ".join(f"code{c[-1]}.code AS {c}" if c in ft.CLASSIFICATIONS else f"hf.{c}" for c in feats)
+    unions = "\nUNION ALL ".join(
+        f"SELECT '{c}' AS feature, corr(CAST({c} AS DOUBLE), CAST(churned AS DOUBLE)) AS r FROM enc" for c in feats)
+    return (_features_sql() + "," + _codes_cte() + f",\nenc AS (SELECT {sel}, hf.churned FROM hf {joins}),\n"
+            f"cr AS ({unions})\n"
+            "SELECT feature, CASE WHEN isnan(r) THEN NULL ELSE r END AS corr_with_label, "
+            "CAST(row_number() OVER (ORDER BY round(abs(CASE WHEN isnan(r) THEN NULL ELSE r END), 10) DESC NULLS LAST, feature) "
+            "AS INTEGER) AS abs_rank FROM cr\n")
+
+
+HOUSEHOLD_FEATURES_SQL = _features_sql() + " SELECT * FROM hf"
+CATEGORY_ENCODING_SQL = _category_encoding_sql()
+LEAKAGE_SCREEN_SQL = _leakage_screen_sql()

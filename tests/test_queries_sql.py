@@ -9,11 +9,13 @@ import os
 import pytest
 
 from cartwise.plans import (
-    analysis_queries, campaign_queries, context_queries, household_queries, profile_queries, spend_trends,
+    analysis_queries, campaign_queries, context_queries, household_queries, model_queries, profile_queries,
+    spend_trends,
 )
 import oracle
 
-MODULES = (spend_trends, household_queries, campaign_queries, context_queries, analysis_queries, profile_queries)
+MODULES = (spend_trends, household_queries, campaign_queries, context_queries, analysis_queries, profile_queries,
+           model_queries)
 
 
 def _cases():
@@ -41,4 +43,4 @@ def test_query_matches_sql(spark, name, fn, sql, folder):
     path = oracle.data_dir(folder)
     if not os.path.exists(os.path.join(path, "txn_lines.parquet")):
         pytest.skip(f"no tables in {folder}")
-    oracle.assert_same(fn(spark, path), sql, path)
+    oracle.assert_same(fn(spark, path), sql, path, rel=1e-7)

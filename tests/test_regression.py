@@ -38,3 +38,39 @@ def test_ols_clustered_matches_numpy(spark):
     se = math.sqrt(cov[1, 1])
     assert math.isclose(table["x1"]["se"], se, rel_tol=1e-9)
     assert math.isclose(table["x1"]["p_value"], math.erfc(abs(beta[1] / se) / math.sqrt(2)), rel_tol=1e-9)
+
+
+def _clustered(X, y, g):
+    bread = np.linalg.pinv(X.T @ X)
+    beta = bread @ X.T @ y
+    e = y - X @ beta
+    meat = np.zeros((X.shape[1], X.shape[1]))
+    for k in np.unique(g):
+        s = X[g == k].T @ e[g == k]
+        meat += np.outer(s, s)
+    n, k_terms, G = X.shape[0], X.shape[1], len(np.unique(g))
+    cov = G / (G - 1) * (n - 1) / (n - k_terms) * bread @ meat @ bread
+    return beta, np.sqrt(np.diag(cov))
+
+
+def test_trade_down_regression_matches_numpy(spark):
+    from cartwise.plans import analysis_queries
+    import oracle
+    folder = oracle.data_dir("sf0.01")
+    panel = analysis_queries.enriched_tier_panel(spark, folder).toPandas()
+    got = {(r["model"], r["term"]): r for r in analysis_queries.trade_down_regression(spark, folder).collect()}
+    low = (panel["income_group"] == "Low").to_numpy(float)
+    high = (panel["income_group"] == "High").to_numpy(float)
+    ppd = panel["ppd_index"].to_numpy(float)
+    base = [np.ones(len(panel)), ppd, panel["week_trend"].to_numpy(float), low, high]
+    names = ["intercept", "ppd_index", "week_trend", "income_Low", "income_High"]
+    y = panel["budget_share"].to_numpy(float)
+    g = panel["household_key"].to_numpy()
+    for model, cols, terms in (("main", base, names),
+                               ("interact", base + [ppd * low, ppd * high],
+                                names + ["ppd_index:income_Low", "ppd_index:income_High"])):
+        beta, se = _clustered(np.column_stack(cols), y, g)
+        for t, b, s in zip(terms, beta, se):
+            assert math.isclose(got[(model, t)]["coef"], b, rel_tol=1e-6, abs_tol=1e-9)
+            assert math.isclose(got[(model, t)]["se"], s, rel_tol=1e-6, abs_tol=1e-9)
+        assert got[(model, "intercept")]["n_obs"] == len(panel)

@@ -192,10 +192,10 @@ def churn_training(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feature_importance(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
-    """The churn model's most important features, tagged internal or external."""
+    """The published churn model's most important features, tagged internal or external."""
     run = ModelRun(spark, folder)
-    model = run.fit()
-    rows = md.feature_importance(model, ft.FINAL_FEATURES, k)
+    meta, model, _ = load_bundle(run)
+    rows = md.feature_importance(model, meta["features"], k)
     return spark.createDataFrame([(i + 1, f, v, s) for i, (f, v, s) in enumerate(rows)],
                                  "rank int, feature string, importance double, source string")
 

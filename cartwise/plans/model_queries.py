@@ -287,17 +287,25 @@ def score_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     return written.select("household_key", "doc_id", "ml_scores", "exog_context")
 
 
-def uplift_regression(spark: SparkSession, folder: str) -> DataFrame:
-    """Winsorised campaign lift on type, RFM segment, value segment, context and length; clustered errors."""
-    run = ModelRun(spark, folder)
+UPLIFT_CONTEXT_TERMS = ("avg_ppd_during_campaign", "avg_temp_campaign", "rain_days_campaign", "heat_days_campaign",
+                        "cold_days_campaign", "campaign_days")
+
+
+def uplift_frame(run: ModelRun) -> DataFrame:
+    """Campaign events with winsorised lift, context, RFM and value segment; complete rows only."""
     w = run.w
     events = campaign_events(w.tx, w.participation)
     ctx = event_context(events, w.campaigns, w.macro, w.weather_by_day, w.segments)
     members, _ = run.value
-    df = (winsorize(ctx, "d_spend_pct", "lift_w")
-          .join(members.select("household_key", "clv_segment"), "household_key", "left")
-          .where(F.col("lift_w").isNotNull() & F.col("rfm_segment").isNotNull() & F.col("clv_segment").isNotNull()))
-    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    return (winsorize(ctx, "d_spend_pct", "lift_w")
+            .join(members.select("household_key", "clv_segment"), "household_key", "left")
+            .where(F.col("lift_w").isNotNull() & F.col("rfm_segment").isNotNull() & F.col("clv_segment").isNotNull()))
+
+
+def uplift_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Winsorised campaign lift on type, RFM segment, value segment, context and length; clustered errors."""
+    run = ModelRun(spark, folder)
+    df = uplift_frame(run).persist(StorageLevel.MEMORY_AND_DISK)
     types = sorted(r[0] for r in df.select("campaign_type").distinct().collect() if r[0] != "TypeA")
     segs = sorted(r[0] for r in df.select("rfm_segment").distinct().collect() if r[0] != "Other")
     tiers = sorted(r[0] for r in df.select("clv_segment").distinct().collect() if r[0] != "Mid Value")
@@ -305,8 +313,7 @@ def uplift_regression(spark: SparkSession, folder: str) -> DataFrame:
     terms += rg.dummies("campaign_type", types, "type_")
     terms += rg.dummies("rfm_segment", segs, "rfm_")
     terms += rg.dummies("clv_segment", tiers, "clv_")
-    terms += [(c, F.col(c)) for c in ("avg_ppd_during_campaign", "avg_temp_campaign", "rain_days_campaign",
-                                      "heat_days_campaign", "cold_days_campaign", "campaign_days")]
+    terms += [(c, F.col(c)) for c in UPLIFT_CONTEXT_TERMS]
     fit = rg.ols_clustered(df, "lift_w", terms, "household_key")
     out = rg.fit_table(spark, fit)
     df.unpersist()

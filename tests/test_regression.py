@@ -74,3 +74,26 @@ def test_trade_down_regression_matches_numpy(spark):
             assert math.isclose(got[(model, t)]["coef"], b, rel_tol=1e-6, abs_tol=1e-9)
             assert math.isclose(got[(model, t)]["se"], s, rel_tol=1e-6, abs_tol=1e-9)
         assert got[(model, "intercept")]["n_obs"] == len(panel)
+
+
+def test_uplift_regression_matches_numpy(spark):
+    from cartwise.plans import model_queries
+    import oracle
+    folder = oracle.data_dir("sf0.01")
+    run = model_queries.ModelRun(spark, folder)
+    frame = model_queries.uplift_frame(run).toPandas()
+    got = {r["term"]: r for r in model_queries.uplift_regression(spark, folder).collect()}
+    cols, names = [np.ones(len(frame))], ["intercept"]
+    for col, base, prefix in (("campaign_type", "TypeA", "type_"), ("rfm_segment", "Other", "rfm_"),
+                              ("clv_segment", "Mid Value", "clv_")):
+        for level in sorted(set(frame[col]) - {base}):
+            cols.append((frame[col] == level).to_numpy(float))
+            names.append(prefix + level)
+    for c in model_queries.UPLIFT_CONTEXT_TERMS:
+        cols.append(frame[c].to_numpy(float))
+        names.append(c)
+    beta, se = _clustered(np.column_stack(cols), frame["lift_w"].to_numpy(float), frame["household_key"].to_numpy())
+    assert set(got) == set(names)
+    for t, b, s in zip(names, beta, se):
+        assert math.isclose(got[t]["coef"], b, rel_tol=1e-6, abs_tol=1e-7)
+        assert math.isclose(got[t]["se"], s, rel_tol=1e-6, abs_tol=1e-7)

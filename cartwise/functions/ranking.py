@@ -1,11 +1,9 @@
 """Distributed global ranking, running sums and equal-count buckets.
 
 A window with no partition key sorts every row in one task.  Instead, rows
-are split into ordered buckets by boundaries taken from a bounded sample of
-the sort key: the bucket is a binary-search expression over literal
-boundaries, so it is a pure function of the key and any recomputation (after
-a lost executor, or in another branch of the plan) assigns the same bucket.
-Each bucket is ranked by a window partitioned on the bucket; per-bucket counts
+are range-partitioned on the whole sort key into as many ordered buckets as
+their number asks for, and written with their bucket; any later branch or
+recomputation (after a lost executor) reads the same buckets.  Each bucket is ranked by a window partitioned on the bucket; per-bucket counts
 (one row per bucket) give prefix offsets, broadcast back.  A key value that
 holds a large share of rows is still split across buckets as long as the key
 ends with a unique column.
@@ -29,23 +27,12 @@ from pyspark.sql import functions as F
 from cartwise.session import checkpoint_dir
 
 ROWS_PER_BUCKET = 1_000_000
-MAX_BUCKETS = 256
-SAMPLE_PER_BUCKET = 40
 
 
 def _cols(order: Sequence[Column | str]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order]
 
 
-def _bucket_expr(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Index b in [lo, hi] with bounds[b-1] <= key < bounds[b]."""
-    if lo == hi:
-        return F.lit(lo)
-    mid = (lo + hi + 1) // 2
-    return F.when(key < bounds[mid - 1], _bucket_expr(key, bounds, lo, mid - 1)).otherwise(
-        _bucket_expr(key, bounds, mid, hi))
-
-
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` once to a new folder under the session's checkpoint folder and read it back.
 
@@ -58,27 +45,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def with_bucket(df: DataFrame, order: Sequence[Column | str], bucket_col: str = "_part",
-                max_buckets: int = MAX_BUCKETS) -> DataFrame:
-    """Add an ordered bucket index: bucket i holds keys below those of bucket i + 1."""
-    keyed = materialize(df.withColumn("_key", F.struct(*[c.alias(f"k{i}") for i, c in enumerate(_cols(order))])))
-    n = keyed.count()
-    buckets = max(1, min(max_buckets, math.ceil(n / ROWS_PER_BUCKET),
-                         int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    if n <= buckets or buckets == 1:
-        return keyed.withColumn(bucket_col, F.lit(0)).drop("_key")
-    fraction = min(1.0, buckets * SAMPLE_PER_BUCKET / n)
-    sample = keyed.select("_key").sample(fraction=fraction, seed=17).orderBy("_key").collect()
-    step = len(sample) / buckets
-    picked = []
-    for i in range(1, buckets):
-        row = sample[min(len(sample) - 1, int(i * step))]["_key"]
-        if not picked or row != picked[-1]:
-            picked.append(row)
-    key_type = keyed.schema["_key"].dataType
-    bounds = [F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(b, key_type.fields)])
-              for b in picked]
-    return keyed.withColumn(bucket_col, _bucket_expr(F.col("_key"), bounds, 0, len(bounds))).drop("_key")
+def with_bucket(df: DataFrame, order: Sequence[Column | str], bucket_col: str = "_part") -> DataFrame:
+    """Add an ordered bucket index: bucket i holds keys below those of bucket i + 1.
+
+    Buckets hold about ROWS_PER_BUCKET rows each, however many rows there are.
+    """
+    keyed = materialize(df)
+    buckets = max(1, math.ceil(keyed.count() / ROWS_PER_BUCKET))
+    if buckets == 1:
+        return keyed.withColumn(bucket_col, F.lit(0))
+    return materialize(keyed.repartitionByRange(buckets, *_cols(order)).withColumn(bucket_col, F.spark_partition_id()))
 
 
 def _offsets(sizes: DataFrame, size_col: str, total_col: str) -> DataFrame:

@@ -15,7 +15,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.functions.ranking import with_cumulative
+from cartwise.functions.ranking import materialize, with_cumulative
+
+
+def correlation(x: str | Column, y: str | Column) -> Column:
+    """Pearson correlation over rows that have both values, as an aggregate; NULL when either is constant."""
+    x, y = (F.col(c) if isinstance(c, str) else c for c in (x, y))
+    both = x.isNotNull() & y.isNotNull()
+    a, b = F.when(both, x), F.when(both, y)
+    return F.try_divide(F.covar_pop(a, b), F.stddev_pop(a) * F.stddev_pop(b))
 
 
 def percentiles(df: DataFrame, value: str, ps: Sequence[float], by: Sequence[str] = (),

@@ -49,7 +49,7 @@ def recency_buckets(metrics: DataFrame) -> DataFrame:
     per = b.groupBy("bucket").agg(
         F.count(F.lit(1)).alias("households"), F.avg("lifetime_spend").alias("avg_spend"),
         F.avg("total_trips").alias("avg_trips"), F.sum("lifetime_spend").alias("total_spend"))
-    return per.withColumn("revenue_pct", F.col("total_spend") / F.sum("total_spend").over(every) * 100)
+    return per.withColumn("revenue_pct", F.try_divide(F.col("total_spend"), F.sum("total_spend").over(every)) * 100)
 
 
 def segment_drift(segments: DataFrame, expected=EXPECTED_SEGMENT_SHARES) -> DataFrame:

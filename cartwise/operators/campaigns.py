@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from cartwise.functions.columns import LAST_DAY, abs0, round_half_up
 from cartwise.functions.ranking import ntile_bucket, with_position
 from cartwise.functions.stats import multi_percentiles, winsorize
+from cartwise.operators.households import RFM_SEGMENTS
 
 PRE_DAYS = 28
 
@@ -103,9 +104,9 @@ def robust_lift(events: DataFrame, segments: DataFrame, segment: str | None = No
 def campaign_day_context(campaigns: DataFrame, macro: DataFrame, weather_by_day: DataFrame,
                          last_day: int = LAST_DAY) -> DataFrame:
     """Per campaign, price-index and weather context over its days (campaign grain)."""
-    days = campaigns.select("campaign_id", F.explode(F.sequence(
+    inside = (F.col("start_day") <= F.col("end_day")) & (F.col("start_day") <= last_day) & (F.col("end_day") >= 1)
+    days = campaigns.where(inside).select("campaign_id", F.explode(F.sequence(
         F.greatest(F.col("start_day"), F.lit(1)), F.least(F.col("end_day"), F.lit(last_day)))).alias("day"))
-    days = days.where(F.col("day").between(1, last_day))
     days = days.withColumn("week_num", F.floor((F.col("day") + 6) / 7).cast("int"))
     m = macro.select("week_num", F.col("ppd_index").cast("double").alias("ppd"))
     w = weather_by_day.select("day", F.col("temp_max_f").cast("double").alias("temp"), "rain_flag",
@@ -173,6 +174,38 @@ def exposure_by_segment(metrics: DataFrame, segments: DataFrame, assignments: Da
         F.avg("lifetime_spend").alias("avg_spend"), F.avg("total_trips").alias("avg_trips"))
 
 
+def redeemer_comparison(metrics: DataFrame, segments: DataFrame, redemptions: DataFrame,
+                        min_group: int = 20) -> DataFrame:
+    """Percent differences of redeemers' mean spend, trips and basket from the others', per RFM segment.
+
+    Every segment has its row; differences are NULL where either group is smaller than ``min_group``.
+    """
+    redeemers = redemptions.select("household_key").distinct().withColumn("_r", F.lit(True))
+    flagged = (metrics.join(segments.select("household_key", "rfm_segment"), "household_key")
+               .join(redeemers, "household_key", "left").withColumn("redeemed", F.coalesce("_r", F.lit(False))))
+    names = metrics.sparkSession.createDataFrame([(s,) for s in RFM_SEGMENTS], "rfm_segment string")
+    delta = [(F.try_divide(F.col(f"treated_{x}") - F.col(f"control_{x}"), F.col(f"control_{x}")) * 100)
+             .alias(f"{x}_delta_pct") for x in ("spend", "trips", "basket")]
+    return names.join(compare_within_segment(flagged, "redeemed", min_group), "rfm_segment", "left").select(
+        "rfm_segment", F.coalesce("n_treated", F.lit(0)).cast("bigint").alias("n_redeemers"),
+        F.coalesce("n_control", F.lit(0)).cast("bigint").alias("n_others"), *delta)
+
+
+def coupon_product_reach(tx: DataFrame, campaigns: DataFrame, coupons: DataFrame, participation: DataFrame) -> DataFrame:
+    """Products that a campaign's coupons cover, and how many of them its households bought while it ran."""
+    covered = coupons.select("campaign_id", "product_id").distinct()
+    days = tx.where(F.col("quantity") > 0).select("household_key", "product_id", "day").distinct()
+    bought = (days.join(participation.select("household_key", "campaign_id", "start_day", "end_day"), "household_key")
+              .where(F.col("day").between(F.col("start_day"), F.col("end_day"))).select("campaign_id", "product_id").distinct()
+              .withColumn("_bought", F.lit(1)))
+    per = covered.join(bought, ["campaign_id", "product_id"], "left").groupBy("campaign_id").agg(
+        F.count(F.lit(1)).alias("covered"), F.count("_bought").alias("bought"))
+    none = F.lit(0).cast("bigint")
+    return campaigns.select("campaign_id", "campaign_type").distinct().join(per, "campaign_id", "left").select(
+        "campaign_id", "campaign_type", F.coalesce("covered", none).alias("products_covered"),
+        F.coalesce("bought", none).alias("products_bought"), (F.try_divide("bought", "covered") * 100).alias("bought_pct"))
+
+
 def discount_usage(tx: DataFrame, segments: DataFrame) -> DataFrame:
     per_hh = tx.groupBy("household_key").agg(
         F.sum(abs0("coupon_disc") + abs0("coupon_match_disc")).alias("coupon"),

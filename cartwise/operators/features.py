@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import round_half_up, week_num
+from cartwise.functions.stats import correlation
 from cartwise.operators.households import household_metrics
 
 CLASSIFICATIONS = tuple(f"classification_{i}" for i in range(1, 8))
@@ -138,13 +139,18 @@ def code_lookup(maps: DataFrame) -> dict[str, tuple[str, dict[str, int]]]:
 
 
 def code_expr(column: str, lookup: dict[str, tuple[str, dict[str, int]]]) -> F.Column:
-    """Code of a category column's value; NULL takes the fill level. A literal map, no join."""
+    """Code of a category column's value. A literal map, no join.
+
+    NULL takes the fill level; a level without a code counts as 'Unknown' where
+    that has one, else as the first level.
+    """
     fill, codes = lookup[column]
     pairs = []
     for level, code in sorted(codes.items()):
         pairs += [F.lit(level), F.lit(code)]
     mapping = F.create_map(*pairs) if pairs else F.create_map().cast("map<string,int>")
-    return F.element_at(mapping, F.coalesce(F.col(column), F.lit(fill))).cast("int")
+    other = codes.get("Unknown", codes[min(codes)]) if codes else None
+    return F.coalesce(F.element_at(mapping, F.coalesce(F.col(column), F.lit(fill))), F.lit(other)).cast("int")
 
 
 def apply_codes(df: DataFrame, maps: DataFrame, columns=CLASSIFICATIONS, suffix: str = "_code") -> DataFrame:
@@ -171,7 +177,7 @@ def leakage_screen(encoded: DataFrame) -> DataFrame:
     feats = [c for c in encoded.columns if c not in ("household_key", "churned")]
     long = encoded.select("churned", *[F.col(c).cast("double").alias(c) for c in feats]).unpivot(
         "churned", feats, "feature", "value")
-    per = long.groupBy("feature").agg(F.corr("value", F.col("churned").cast("double")).alias("corr_with_label"))
+    per = long.groupBy("feature").agg(correlation("value", F.col("churned").cast("double")).alias("corr_with_label"))
     # |corr| is rounded to 10 places for ranking, so equal correlations reached by different
     # floating-point paths tie and are ordered by feature name
     rank = Window.orderBy(F.round(F.abs("corr_with_label"), 10).desc_nulls_last(), F.col("feature"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.functions.columns import clean_text, round_half_up
+from cartwise.functions.columns import clean_text, is_steady_day, round_half_up
 from cartwise.functions.ranking import ntile_bucket, qcut_bucket, with_group_position, with_position
 
 DEFAULT_STORE_ID = 367
@@ -135,6 +135,15 @@ def store_point(stores: DataFrame) -> DataFrame:
     return stores.select("store_id", point.alias("location"))
 
 
+def shopping_cadence(tx: DataFrame) -> DataFrame:
+    """Mean and spread of the days between a household's shopping days in the steady state."""
+    days = tx.where(is_steady_day("day")).select("household_key", "day").distinct()
+    gap = F.col("day") - F.lag("day").over(Window.partitionBy("household_key").orderBy("day"))
+    return days.withColumn("gap", gap).groupBy("household_key").agg(
+        F.count(F.lit(1)).alias("shopping_days"), F.avg("gap").alias("mean_gap_days"),
+        F.stddev_samp("gap").alias("stddev_gap_days"))
+
+
 def home_store(recent: DataFrame, households: DataFrame, stores: DataFrame,
                default_store: int = DEFAULT_STORE_ID) -> DataFrame:
     """The store of each household's latest line, else the default store."""
@@ -191,6 +200,10 @@ def rfm_segment_label(r: Column, f: Column, m: Column) -> Column:
             .otherwise("Other"))
 
 
+#: Segment names that rfm_segment gives.
+RFM_SEGMENTS = ("Champions", "Loyal", "Potential", "At Risk", "New", "Other")
+
+
 def rfm_segments(metrics: DataFrame) -> DataFrame:
     scores = rfm_scores(metrics)
     return scores.withColumn("rfm_segment", rfm_segment_label(F.col("R"), F.col("F"), F.col("M")))

@@ -9,6 +9,7 @@ sum, so they never sort all households in one task.
 from __future__ import annotations
 
 import json
+import math
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -68,15 +69,15 @@ def ranking_metrics(scored: DataFrame, score: str = "score", label: str = "label
     c = c.select("threshold", "_p", "_n", F.col("tp").cast("bigint").alias("tp"),
                  F.col("fp").cast("bigint").alias("fp"), "P", "N")
     auc_part = F.col("_p") * ((n - F.col("fp")) + 0.5 * F.col("_n"))
-    ap_part = F.col("_p") / p * (F.col("tp") / (F.col("tp") + F.col("fp")))
+    ap_part = F.try_divide(F.col("_p"), p) * (F.col("tp") / (F.col("tp") + F.col("fp")))
     summary = c.agg(F.sum(auc_part).alias("_auc"), F.sum(ap_part).alias("_ap"), F.max("P").alias("_P"),
                     F.max("N").alias("_N"))
     ok = (F.col("_P") > 0) & (F.col("_N") > 0)
     summary = summary.select(F.when(ok, F.col("_auc") / (F.col("_P") * F.col("_N"))).alias("roc_auc"),
                              F.when(ok, F.col("_ap")).alias("average_precision"))
     return c.crossJoin(F.broadcast(summary)).select(
-        "threshold", "tp", "fp", (F.col("tp") / p).alias("tpr"), (F.col("fp") / n).alias("fpr"),
-        (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"), (F.col("tp") / p).alias("recall"),
+        "threshold", "tp", "fp", F.try_divide("tp", p).alias("tpr"), F.try_divide("fp", n).alias("fpr"),
+        (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"), F.try_divide("tp", p).alias("recall"),
         "roc_auc", "average_precision")
 
 
@@ -205,9 +206,9 @@ def kmeans_inertia(z: DataFrame, zcols, ks=range(2, 8), seed: int = 42) -> list[
     return out
 
 
-def fit_value_clusters(z: DataFrame, zcols, k: int = 3, restarts: int = 10, seed: int = 42,
-                       max_refine: int = 50) -> tuple[list[list[float]], float]:
-    """Best of ``restarts`` k-means fits, then Lloyd steps until assignments are stable.
+def fit_value_clusters(z: DataFrame, zcols, k: int = 3, restarts: int = 10,
+                       seed: int = 42) -> tuple[list[list[float]], float]:
+    """Best of ``restarts`` k-means fits, then Lloyd steps until the inertia stops falling.
 
     The refinement makes every household at least as close to the mean of its
     own cluster as to any other centre.
@@ -220,18 +221,20 @@ def fit_value_clusters(z: DataFrame, zcols, k: int = 3, restarts: int = 10, seed
 
     with ThreadPoolExecutor(max_workers=min(4, restarts)) as pool:
         fits = list(pool.map(one, range(restarts)))
-    best_cost, _, centres = min(fits, key=lambda f: (f[0], f[1]))
-    best = (centres, best_cost)
-    for _ in range(max_refine):
-        assigned = vec.withColumn("_c", nearest_centre(centres, zcols))
-        rows = assigned.groupBy("_c").agg(*[F.avg(c).alias(c) for c in zcols]).collect()
+    _, _, centres = min(fits, key=lambda f: (f[0], f[1]))
+    last = math.inf
+    while True:
+        away = [sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(zcols, centre)) for centre in centres]
+        assigned = vec.withColumn("_c", nearest_centre(centres, zcols)).withColumn("_away", F.least(*away) if k > 1 else away[0])
+        rows = assigned.groupBy("_c").agg(F.sum("_away").alias("_away"), *[F.avg(c).alias(c) for c in zcols]).collect()
         new = [list(centres[i]) for i in range(k)]
         for row in rows:
             new[row["_c"]] = [float(row[c]) for c in zcols]
         moved = max(abs(a - b) for old, nw in zip(centres, new) for a, b in zip(old, nw))
-        centres = new
-        if moved < 1e-12:
+        cost = sum(row["_away"] for row in rows)
+        if moved < 1e-12 or cost >= last:
             break
+        centres, last = new, cost
     assigned = vec.withColumn("_c", nearest_centre(centres, zcols))
     sq = None
     for i, centre in enumerate(centres):

@@ -93,7 +93,9 @@ def weekly_tier_share(tx: DataFrame, products: DataFrame, tiers: DataFrame, macr
     per = per.select("week_num", "year", day_to_date("_d").alias("week_start_date"), "ppd_index",
                      *_shares(F.col("_t"), F.col("_b"), F.col("_p")))
     every = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return per.withColumn("corr_ppd_budget", F.corr("ppd_index", "budget_share_pct").over(every))
+    return per.withColumn("corr_ppd_budget", F.try_divide(
+        F.covar_pop("ppd_index", "budget_share_pct").over(every),
+        F.stddev_pop("ppd_index").over(every) * F.stddev_pop("budget_share_pct").over(every)))
 
 
 def ppd_bucket(ppd: Column) -> Column:
@@ -123,9 +125,10 @@ def tier_panel(tx: DataFrame, products: DataFrame, tiers: DataFrame) -> DataFram
     date = day_to_date("day")
     lines = lines.withColumn("year", F.year(date)).withColumn("month", F.month(date))
     per = lines.groupBy("household_key", "week_num", "year", "month").agg(
+        F.sum("sales_value").alias("total_spend"),
         *[F.coalesce(_tier_sums(label), F.lit(0.0)).alias(c) for label, c in zip(TIER_LABELS, TIER_COLUMNS)])
-    total = sum((F.col(c) for c in TIER_COLUMNS[1:]), F.col(TIER_COLUMNS[0]))
-    per = per.withColumn("total_spend", total).where(F.col("total_spend") != 0)
+    # purchases and returns that cancel out sum to exactly zero only as decimals
+    per = per.where(F.col("total_spend") != 0).withColumn("total_spend", F.col("total_spend").cast("double"))
     return per.select("household_key", "week_num", "year", "month", *TIER_COLUMNS, "total_spend",
                       (F.col("budget_spend") / F.col("total_spend")).alias("budget_share"),
                       (F.col("premium_spend") / F.col("total_spend")).alias("premium_share"))
@@ -146,6 +149,13 @@ def enrich_panel(panel: DataFrame, macro: DataFrame, demographics: DataFrame, ke
     return j.select(*cols, *(["level_value"] if keep_band else []))
 
 
+def weekly_budget_share(panel: DataFrame) -> DataFrame:
+    """Mean Budget share and price index per week of the enriched panel; every row counts once, whatever its spend."""
+    return panel.groupBy("year", "week_num", F.col("week_trend").alias("time_index")).agg(
+        F.count(F.lit(1)).alias("panel_rows"), F.avg("budget_share").alias("mean_budget_share"),
+        F.avg("ppd_index").alias("mean_ppd_index"))
+
+
 def macro_gaps(panel: DataFrame, macro: DataFrame) -> DataFrame:
     keys = panel.groupBy("week_num", "year").agg(F.count(F.lit(1)).alias("rows_lost"))
     return keys.join(F.broadcast(macro.select("week_num", "year")), ["week_num", "year"], "left_anti")

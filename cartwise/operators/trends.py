@@ -211,6 +211,7 @@ def department_wow(tx: DataFrame, products: DataFrame, revenue: DataFrame | None
         round_half_up(F.stddev_samp("growth"), 3).alias("stddev_wow"))
     if revenue is None:
         revenue = department_revenue(tx, products)
+    per = per.where(F.col("avg_wow_growth_pct").isNotNull())
     return per.join(revenue.select("department", "revenue_rank", "revenue_share_pct"), "department", "left")
 
 

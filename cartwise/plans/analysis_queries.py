@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.functions.ranking import materialize
 from cartwise.operators import quality as qa
 from cartwise.operators import tradedown as td
 from cartwise.operators import weather as wx
@@ -85,7 +86,7 @@ def tier_panel(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _enriched(w: Workspace, keep_band: bool = False) -> DataFrame:
-    return td.enrich_panel(_panel(w), w.macro, w.t.hh_demographics, keep_band)
+    return td.enrich_panel(materialize(_panel(w)), w.macro, w.t.hh_demographics, keep_band)
 
 
 def enriched_tier_panel(spark: SparkSession, folder: str) -> DataFrame:
@@ -98,6 +99,11 @@ def panel_summary(spark: SparkSession, folder: str) -> DataFrame:
     return td.panel_summary(_enriched(Workspace(spark, folder)))
 
 
+def weekly_budget_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Households' mean Budget share and the price index per week."""
+    return td.weekly_budget_share(_enriched(Workspace(spark, folder)))
+
+
 def macro_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Panel weeks without a weekly price-index row."""
     w = Workspace(spark, folder)
@@ -106,12 +112,12 @@ def macro_gaps(spark: SparkSession, folder: str) -> DataFrame:
 
 def trade_down_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Budget share on price index, trend and income group with clustered errors."""
-    return td.trade_down_regression(spark, _enriched(Workspace(spark, folder)))
+    return td.trade_down_regression(spark, materialize(_enriched(Workspace(spark, folder))))
 
 
 def trade_down_by_level(spark: SparkSession, folder: str) -> DataFrame:
     """Price-index effect on Budget share per raw income band."""
-    return td.trade_down_by_level(spark, _enriched(Workspace(spark, folder), keep_band=True))
+    return td.trade_down_by_level(spark, materialize(_enriched(Workspace(spark, folder), keep_band=True)))
 
 
 def key_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
@@ -272,14 +278,13 @@ pl AS (SELECT t.household_key, CAST((t.day + 6) // 7 AS INTEGER) AS week_num,
        FROM txn_lines t JOIN product_catalog p ON t.product_id = p.product_id
        JOIN tiers x ON p.commodity_desc = x.commodity
        WHERE x.qcut_tier IS NOT NULL AND (t.day + 6) // 7 BETWEEN 17 AND 101),
-pg AS (SELECT household_key, week_num, year, month,
+pg AS (SELECT household_key, week_num, year, month, sum(sales_value) AS total,
               coalesce(CAST(sum(CASE WHEN tier = 'Budget' THEN sales_value END) AS DOUBLE), 0.0) AS budget_spend,
               coalesce(CAST(sum(CASE WHEN tier = 'Low-Mid' THEN sales_value END) AS DOUBLE), 0.0) AS low_mid_spend,
               coalesce(CAST(sum(CASE WHEN tier = 'High-Mid' THEN sales_value END) AS DOUBLE), 0.0) AS high_mid_spend,
               coalesce(CAST(sum(CASE WHEN tier = 'Premium' THEN sales_value END) AS DOUBLE), 0.0) AS premium_spend
        FROM pl GROUP BY 1, 2, 3, 4),
-panel AS (SELECT *, budget_spend + low_mid_spend + high_mid_spend + premium_spend AS total_spend FROM pg
-          WHERE budget_spend + low_mid_spend + high_mid_spend + premium_spend <> 0)
+panel AS (SELECT * EXCLUDE (total), CAST(total AS DOUBLE) AS total_spend FROM pg WHERE total <> 0)
 """
 
 TIER_PANEL_SQL = "WITH " + TIER_PANEL_CTE + """
@@ -307,6 +312,12 @@ SELECT ppd_quintile, income_group, count(*) AS n_rows, median(budget_share) AS m
 FROM q GROUP BY 1, 2
 """
 
+WEEKLY_BUDGET_SHARE_SQL = "WITH " + ENRICHED_PANEL_CTE + """
+SELECT year, week_num, week_trend AS time_index, count(*) AS panel_rows, avg(budget_share) AS mean_budget_share,
+       avg(ppd_index) AS mean_ppd_index
+FROM ep GROUP BY 1, 2, 3
+"""
+
 MACRO_GAPS_SQL = "WITH " + TIER_PANEL_CTE + "," + MACRO_WEEKLY_CTE + """
 SELECT p.week_num, p.year, count(*) AS rows_lost FROM panel p
 WHERE NOT EXISTS (SELECT 1 FROM macro m WHERE m.week_num = p.week_num AND m.year = p.year)

@@ -90,6 +90,18 @@ def within_segment_comparison(spark: SparkSession, folder: str) -> DataFrame:
     return cp.within_segment_comparison(w.metrics, w.segments, w.assignments)
 
 
+def redeemer_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Coupon redeemers against households that never redeemed, within each RFM segment."""
+    w = Workspace(spark, folder)
+    return cp.redeemer_comparison(w.metrics, w.segments, w.redemptions)
+
+
+def coupon_product_reach(spark: SparkSession, folder: str) -> DataFrame:
+    """Products covered by each campaign's coupons and the share its households bought."""
+    w = Workspace(spark, folder)
+    return cp.coupon_product_reach(w.tx, w.campaigns, w.coupons, w.participation)
+
+
 def campaign_redemption_window(spark: SparkSession, folder: str) -> DataFrame:
     """Redemptions inside against outside their campaign's window, per campaign type."""
     w = Workspace(spark, folder)
@@ -283,3 +295,34 @@ SELECT c.campaign_type, count(*) AS redemptions,
             AS DECIMAL(38,10)), 2) AS DOUBLE) AS outside_pct
 FROM red_rows r JOIN camp c ON r.campaign = c.campaign_id GROUP BY c.campaign_type
 """
+
+REDEEMER_COMPARISON_SQL = "WITH " + RFM_CTE + """,
+redeemers AS (SELECT DISTINCT household_key FROM coupon_redemptions
+        WHERE household_key IS NOT NULL AND day IS NOT NULL AND campaign IS NOT NULL
+          AND regexp_full_match(trim(coupon_upc), '[0-9]+')),
+m AS (SELECT r.rfm_segment, h.*, h.household_key IN (SELECT household_key FROM redeemers) AS redeemed
+      FROM hm h JOIN rfm r ON h.household_key = r.household_key),
+g AS (SELECT rfm_segment, count(*) FILTER (WHERE redeemed) AS n1, count(*) FILTER (WHERE NOT redeemed) AS n0,
+             avg(lifetime_spend) FILTER (WHERE redeemed) AS s1, avg(lifetime_spend) FILTER (WHERE NOT redeemed) AS s0,
+             avg(total_trips) FILTER (WHERE redeemed) AS t1, avg(total_trips) FILTER (WHERE NOT redeemed) AS t0,
+             avg(avg_basket_value) FILTER (WHERE redeemed) AS b1, avg(avg_basket_value) FILTER (WHERE NOT redeemed) AS b0
+      FROM m GROUP BY 1),
+names AS (SELECT unnest(['Champions', 'Loyal', 'Potential', 'At Risk', 'New', 'Other']) AS rfm_segment)
+SELECT n.rfm_segment, coalesce(n1, 0) AS n_redeemers, coalesce(n0, 0) AS n_others,
+       CASE WHEN n1 >= 20 AND n0 >= 20 THEN (s1 - s0) / nullif(s0, 0) * 100 END AS spend_delta_pct,
+       CASE WHEN n1 >= 20 AND n0 >= 20 THEN (t1 - t0) / nullif(t0, 0) * 100 END AS trips_delta_pct,
+       CASE WHEN n1 >= 20 AND n0 >= 20 THEN (b1 - b0) / nullif(b0, 0) * 100 END AS basket_delta_pct
+FROM names n LEFT JOIN g ON n.rfm_segment = g.rfm_segment
+"""
+
+COUPON_PRODUCT_REACH_SQL = "WITH " + PARTICIPATION_CTE + """,
+covered AS (SELECT DISTINCT c.campaign AS campaign_id, c.product_id FROM coupon_pool c
+            WHERE regexp_full_match(trim(c.coupon_upc), '[0-9]+') AND c.product_id IN (SELECT product_id FROM product_catalog)),
+bought AS (SELECT DISTINCT p.campaign_id, t.product_id FROM part p JOIN txn_lines t ON t.household_key = p.household_key
+           WHERE t.quantity > 0 AND t.day BETWEEN p.start_day AND p.end_day),
+k AS (SELECT c.campaign_id, count(*) AS covered, count(b.product_id) AS bought
+      FROM covered c LEFT JOIN bought b ON c.campaign_id = b.campaign_id AND c.product_id = b.product_id GROUP BY 1)
+SELECT d.campaign_id, d.campaign_type, coalesce(k.covered, 0) AS products_covered, coalesce(k.bought, 0) AS products_bought,
+       k.bought / k.covered * 100 AS bought_pct
+FROM (SELECT DISTINCT campaign_id, campaign_type FROM camp) d LEFT JOIN k ON d.campaign_id = k.campaign_id
+"""

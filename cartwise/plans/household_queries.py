@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.columns import round_half_up
 from cartwise.functions.geo import FIVE_MILES_M
+from cartwise.functions.ranking import with_group_position
 from cartwise.operators import audiences as au
 from cartwise.operators import households as hh
 from cartwise.plans.common import Workspace
@@ -114,6 +115,27 @@ def high_value_lapsed(spark: SparkSession, folder: str, days: int = 30, spend: f
                       "avg_basket_value", "n_campaigns")
 
 
+def lapsed_by_segment(spark: SparkSession, folder: str, segment: str | None = None, days: int = 30,
+                      spend: float = 3000) -> DataFrame:
+    """Every long-absent household of high spend, ranked within its RFM segment (one segment, if asked)."""
+    w = Workspace(spark, folder)
+    m = (w.metrics.where((F.col("days_since_last_purchase") >= days) & (F.col("lifetime_spend") >= spend))
+         .join(w.segments.select("household_key", "rfm_segment"), "household_key"))
+    if segment is not None:
+        m = m.where(F.col("rfm_segment") == segment)
+    m = m.withColumn("_spend", -F.col("lifetime_spend"))
+    ranked = with_group_position(au.campaign_counts(m, w.participation), "rfm_segment", ["_spend", "household_key"])
+    first = w.preferred.where(F.col("rank") == 1).select("household_key", F.col("commodity").alias("top_commodity"))
+    return ranked.join(first, "household_key", "left").select(
+        "household_key", "rfm_segment", F.col("pos").cast("int").alias("rank_in_segment"), "lifetime_spend", "total_trips",
+        "days_since_last_purchase", "top_commodity", "n_campaigns")
+
+
+def household_weekly_cadence(spark: SparkSession, folder: str) -> DataFrame:
+    """Per household, how regularly it shopped over the steady state."""
+    return hh.shopping_cadence(Workspace(spark, folder).tx)
+
+
 def campaigns_per_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Mean campaigns and spend per RFM segment over every known household."""
     w = Workspace(spark, folder)
@@ -491,3 +513,21 @@ SELECT n.audience, count(a.household_key) AS size, avg(a.lifetime_spend) AS avg_
        avg(a.days_since_last_purchase) AS avg_days_absent, avg(a.total_trips) AS avg_trips
 FROM names n LEFT JOIN a ON n.audience = a.audience GROUP BY n.audience
 """
+
+LAPSED_BY_SEGMENT_SQL = "WITH " + RFM_CTE + "," + ASSIGNMENTS_CTE + "," + PREFERRED_CATEGORIES_CTE + """
+SELECT h.household_key, r.rfm_segment,
+       CAST(row_number() OVER (PARTITION BY r.rfm_segment ORDER BY h.lifetime_spend DESC, h.household_key) AS INTEGER)
+         AS rank_in_segment,
+       h.lifetime_spend, h.total_trips, h.days_since_last_purchase, p.commodity AS top_commodity,
+       coalesce(nc.n_campaigns, 0) AS n_campaigns
+FROM hm h JOIN rfm r ON h.household_key = r.household_key LEFT JOIN ncamp nc ON h.household_key = nc.household_key
+LEFT JOIN (SELECT household_key, commodity FROM pc WHERE rank = 1) p ON h.household_key = p.household_key
+WHERE h.days_since_last_purchase >= 30 AND h.lifetime_spend >= 3000
+"""
+
+HOUSEHOLD_WEEKLY_CADENCE_SQL = """
+WITH d AS (SELECT DISTINCT household_key, day FROM txn_lines WHERE (day + 6) // 7 BETWEEN 17 AND 101),
+g AS (SELECT household_key, day - lag(day) OVER (PARTITION BY household_key ORDER BY day) AS gap FROM d)
+SELECT household_key, count(*) AS shopping_days, avg(gap) AS mean_gap_days, stddev_samp(gap) AS stddev_gap_days
+FROM g GROUP BY 1
+"""

@@ -26,7 +26,7 @@ from cartwise.operators.campaigns import campaign_events
 from cartwise.functions.stats import winsorize
 from cartwise.operators.scoring import OUTPUT_COLUMNS, score_requests
 from cartwise.plans.common import Workspace
-from cartwise.plans.profile_queries import profiles, store_for
+from cartwise.plans.profile_queries import store_for, stored_profiles
 from cartwise.sources.store import TableStore
 from cartwise.streaming.scoring_stream import read_scored, request_stream, start_scoring
 
@@ -138,6 +138,13 @@ def clv_segmentation(spark: SparkSession, folder: str) -> DataFrame:
     return run.store.write("mart_household_segments", _clv_mart(run, scored_at))
 
 
+def _value_model(run: ModelRun) -> dict:
+    """The published value model; the current clusters are published first where there is none."""
+    if not run.store.exists("clv_model"):
+        run.store.write("clv_model", run.spark.createDataFrame([(md.metadata_json(run.value[1]),)], "metadata string"))
+    return json.loads(run.store.read("clv_model").first()["metadata"])
+
+
 def _publish(run: ModelRun) -> dict:
     """Train, evaluate, score and publish the churn model bundle; returns the bundle metadata."""
     spark = run.spark
@@ -148,7 +155,7 @@ def _publish(run: ModelRun) -> dict:
     ap = metrics[0]["average_precision"] if metrics else None
     run.store.write("churn_classification_report", md.classification_report(test))
     version = f"churn_gbt_{md.run_stamp()}"
-    members, value_meta = run.value
+    value_meta = _value_model(run)
     root = f"{run.store.root}/model_bundle/{version}"
     model.write().save(f"{root}/churn_model")
     run.maps.write.parquet(f"{root}/category_codes")
@@ -172,9 +179,10 @@ def load_bundle(run: ModelRun) -> tuple[dict, PipelineModel, DataFrame]:
     return meta, model, maps
 
 
-def _score_cohort(run: ModelRun, meta: dict, model: PipelineModel) -> DataFrame:
-    scored = md.churn_probability(model, md.model_frame(run.encoded))
-    members, _ = run.value
+def _score_cohort(run: ModelRun, meta: dict, model: PipelineModel, maps: DataFrame) -> DataFrame:
+    """Scores and value segments of the cohort by a published bundle, with the category codes saved in it."""
+    scored = md.churn_probability(model, md.model_frame(ft.encoded_features(run.features, maps)))
+    members = md.assign_value(run.w.metrics.select("household_key", *md.CLV_FEATURES), meta["value_model"])
     return (scored.join(members.select("household_key", "clv_segment"), "household_key", "left")
             .select("household_key", round_half_up("probability_1", 6).alias("churn_risk_score"),
                     F.when(F.col("probability_1") >= meta["threshold"], "At Risk").otherwise("Active")
@@ -184,11 +192,12 @@ def _score_cohort(run: ModelRun, meta: dict, model: PipelineModel) -> DataFrame:
 def churn_training(spark: SparkSession, folder: str) -> DataFrame:
     """Train and evaluate the churn model, score the cohort, publish the mart and bundle."""
     run = ModelRun(spark, folder)
-    meta = _publish(run)
-    model = PipelineModel.load(f"{meta['path']}/churn_model")
+    _publish(run)
+    meta, model, maps = load_bundle(run)
     scored_at = spark.sql("SELECT current_timestamp() AS t").collect()[0]["t"]
-    mart = _score_cohort(run, meta, model).withColumn("scored_at", F.lit(scored_at).cast("timestamp"))
-    return run.store.upsert("mart_churn_scores", mart, ["household_key"])
+    mart = _score_cohort(run, meta, model, maps).withColumn("scored_at", F.lit(scored_at).cast("timestamp"))
+    written = run.store.upsert("mart_churn_scores", mart, ["household_key"])
+    return written.where(F.col("model_version") == meta["version"])  # not rows of households that have left the data
 
 
 def feature_importance(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
@@ -226,8 +235,7 @@ def feature_set_comparison(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _scored_profiles(run: ModelRun) -> DataFrame:
-    meta, model, _ = load_bundle(run)
-    return _score_cohort(run, meta, model)
+    return _score_cohort(run, *load_bundle(run))
 
 
 def at_risk_high_value(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
@@ -268,8 +276,8 @@ def retention_audiences(spark: SparkSession, folder: str, k: int = 10) -> DataFr
 def score_enrichment(spark: SparkSession, folder: str) -> DataFrame:
     """Write churn scores, value segments and external context into the profiles, inserting missing ones."""
     run = ModelRun(spark, folder)
-    meta, model, _ = load_bundle(run)
-    scored = _score_cohort(run, meta, model)
+    meta, model, maps = load_bundle(run)
+    scored = _score_cohort(run, meta, model, maps)
     scores = scored.select("household_key", F.struct(
         F.col("churn_risk_score"), F.col("churn_label"), F.col("clv_segment"), F.col("model_version"),
         F.lit(float(meta["threshold"])).alias("score_threshold"), F.current_timestamp().alias("scored_at"))
@@ -280,10 +288,9 @@ def score_enrichment(spark: SparkSession, folder: str) -> DataFrame:
         round_half_up("avg_temp_last90d", 1).alias("avg_temp_last90d"),
         "rain_days_last90d", "heat_days_last90d", "cold_days_last90d").cast(pf.CONTEXT_TYPE).alias("exog_context"))
     patch = scores.join(ctx, "household_key", "full")
-    base = pf.stamp(profiles(run.w))
-    patched, report = pf.patch_profiles(base, patch, ["ml_scores", "exog_context"], upsert=True)
-    written = run.store.write("household_profiles_scored", patched)
+    patched, report = pf.patch_profiles(stored_profiles(spark, folder), patch, ["ml_scores", "exog_context"], upsert=True)
     run.store.write("score_enrichment_report", report)
+    written = run.store.write("household_profiles", patched)
     return written.select("household_key", "doc_id", "ml_scores", "exog_context")
 
 
@@ -352,9 +359,9 @@ def churn_explanations(spark: SparkSession, folder: str, top: int = 4) -> DataFr
     """
     from cartwise.operators import explain as ex
     run = ModelRun(spark, folder)
-    meta, model, _ = load_bundle(run)
+    meta, model, maps = load_bundle(run)
     feats = meta["features"]
-    frame = md.model_frame(run.encoded)
+    frame = md.model_frame(ft.encoded_features(run.features, maps))
     explained = ex.explain(frame, ex.extract_trees(model), feats).persist(StorageLevel.MEMORY_AND_DISK)
     summary = ex.attribution_summary(explained, feats)
     run.store.write("churn_attributions", explained)

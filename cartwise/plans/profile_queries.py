@@ -8,6 +8,7 @@ wrote.  The profile queries compute profiles in-plan.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import re
 
@@ -27,9 +28,10 @@ from cartwise.sources.tables import Tables
 
 
 def store_for(spark: SparkSession, folder: str) -> TableStore:
-    """The table store for results derived from one input folder."""
-    name = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(folder.rstrip("/")) or "default")
-    return TableStore(spark, f"{tables_root(spark)}/{name}")
+    """The table store for results derived from one input folder, named by its whole path."""
+    folder = folder.rstrip("/")
+    name = re.sub(r"[^A-Za-z0-9_.-]", "_", os.path.basename(folder) or "default")
+    return TableStore(spark, f"{tables_root(spark)}/{name}-{hashlib.sha256(folder.encode()).hexdigest()[:12]}")
 
 
 def campaign_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -77,10 +79,20 @@ def _profiles_with_rfm(w: Workspace) -> DataFrame:
     return patched
 
 
+def stored_profiles(spark: SparkSession, folder: str) -> DataFrame:
+    """The written profile table, built first if it is absent."""
+    store = store_for(spark, folder)
+    if not store.exists("household_profiles"):
+        profile_build(spark, folder)
+    return store.read("household_profiles")
+
+
 def rfm_enrichment(spark: SparkSession, folder: str) -> DataFrame:
-    """Write RFM segment and scores into the profiles, keeping older labels."""
-    w = Workspace(spark, folder)
-    written = store_for(spark, folder).write("household_profiles_rfm", pf.stamp(_profiles_with_rfm(w)))
+    """Write RFM segment and scores into the stored profiles, keeping older labels and all other parts."""
+    store = store_for(spark, folder)
+    patched, report = pf.attach_rfm(stored_profiles(spark, folder), Workspace(spark, folder).segments)
+    store.write("rfm_enrichment_report", report)
+    written = store.write("household_profiles", patched)
     return written.select("household_key", "rfm_segment", "rfm_scores", "segments")
 
 

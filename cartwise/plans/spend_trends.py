@@ -233,7 +233,7 @@ a AS (SELECT department,
                AS avg_wow_growth_pct,
              CAST(round(CAST(stddev_samp(CASE WHEN prev > 0 THEN (spend - prev) / prev * 100 END) AS DECIMAL(38,10)), 3)
                AS DOUBLE) AS stddev_wow
-      FROM g GROUP BY department),
+      FROM g GROUP BY department HAVING count(*) FILTER (WHERE prev > 0) > 0),
 r AS (""" + DEPARTMENT_REVENUE_SQL + """)
 SELECT a.department, a.avg_wow_growth_pct, a.stddev_wow, r.revenue_rank, r.revenue_share_pct
 FROM a LEFT JOIN r ON a.department = r.department

@@ -58,7 +58,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """
     current = spark.conf.get("spark.checkpoint.dir", None)
     if not current:
-        if not spark.sparkContext.master.startswith("local"):
+        if not spark.sparkContext.master.startswith(("local[", "local")) or "cluster" in spark.sparkContext.master:
             raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
         return ensure_checkpoint_dir(spark, tempfile.mkdtemp(prefix="cartwise-"))
     return current

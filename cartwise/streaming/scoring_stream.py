@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators.scoring import score_requests
 
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 REQUEST_SCHEMA = "request_id bigint, received_at timestamp, body string"
 SCORED_SCHEMA = ("request_id bigint, household_key bigint, churn_risk_score double, churn_label string, "
                  "clv_cluster int, clv_segment string, model_version string, threshold double")
@@ -28,16 +29,29 @@ REJECT_SCHEMA = "request_id bigint, household_key bigint, received_at timestamp,
 
 def request_stream(spark: SparkSession, folder: str, file_name: str = "score_requests.parquet",
                    max_files_per_trigger: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", file_name)
+    """New requests in ``folder``/``file_name``, which is one file or a directory of part files."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{file_name}")
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(REQUEST_SCHEMA)
+    if fs.exists(path) and fs.getFileStatus(path).isDirectory():
+        folder = f"{folder.rstrip('/')}/{file_name}"
+    else:
+        reader = reader.option("pathGlobFilter", file_name)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
 
 
 def start_scoring(requests: DataFrame, meta: dict, model: PipelineModel, lookup, output: str, checkpoint: str,
-                  retry_window: str = "30 days", available_now: bool = True):
-    """Start the scoring query; scored rows go to ``output``/scored, rejects to ``output``/rejects."""
-    deduped = requests.withWatermark("received_at", retry_window).dropDuplicatesWithinWatermark(["request_id"])
+                  available_now: bool = True):
+    """Start the scoring query; scored rows go to ``output``/scored, rejects to ``output``/rejects.
+
+    A request is scored once however late it or its retries arrive.  The ids
+    seen are therefore kept for good, on the executors' disks (RocksDB) and in
+    the checkpoint, not in memory.
+    """
+    requests.sparkSession.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    deduped = requests.dropDuplicates(["request_id"])
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         scored, rejected = score_requests(batch, meta, model, lookup)

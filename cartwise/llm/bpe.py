@@ -23,7 +23,7 @@ from __future__ import annotations
 import json
 import os
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -40,7 +40,7 @@ from cartwise.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Texts handled together, and distinct pieces remembered between batches by one Python worker.
-TEXTS_AT_ONCE = 1000
+TEXTS_AT_ONCE = 500
 PIECES_KEPT = 400_000
 
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -67,9 +67,6 @@ class Vocabulary:
         self.ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         size = 1 + max([*self.ids.values(), *self.special.values()])
-        self.strings = [""] * size
-        for token, i in chain(self.ids.items(), self.special.items()):
-            self.strings[i] = token
         self.size = size
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
         for rank, (a, b) in enumerate(m.split(" ") if isinstance(m, str) else m for m in model["merges"]):
@@ -259,29 +256,28 @@ class Vocabulary:
         offsets = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
         return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
 
-    def decode(self, tokens: pa.ListArray) -> pa.Array:
-        """The tokens' strings joined by one space; an id outside the vocabulary is left out."""
-        flat = pc.fill_null(tokens.flatten(), -1)
-        known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, self.size))
-        strings = pa.array([*self.strings, ""]).take(pc.if_else(known, flat, self.size))
-        counts = pc.fill_null(pc.list_value_length(tokens), 0).to_numpy(zero_copy_only=False)
-        offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
-        return pc.binary_join(pa.ListArray.from_arrays(offsets, strings), " ")
 
+def join_tokens(tokens: pa.ListArray, strings: pa.Array) -> pa.Array:
+    """The tokens' ``strings`` joined by one space; an id without one counts as an empty string."""
+    flat = pc.fill_null(tokens.flatten(), -1)
+    known = pc.and_(pc.greater_equal(flat, 0), pc.less(flat, len(strings) - 1))
+    counts = pc.fill_null(pc.list_value_length(tokens), 0).to_numpy(zero_copy_only=False)
+    offsets = pa.array(np.concatenate([[0], np.cumsum(counts)]), pa.int32())
+    return pc.binary_join(pa.ListArray.from_arrays(offsets, strings.take(pc.if_else(known, flat, len(strings) - 1))), " ")
 
-def _with_column(df: DataFrame, name: str, kind: T.DataType, source: str, vocabulary: str, work: str) -> DataFrame:
-    """``df`` with a new last column that ``Vocabulary.<work>`` makes from ``source``, some texts at a time."""
+
+def _with_column(df: DataFrame, name: str, kind: T.DataType, source: str, vocabulary: str,
+                 make: Callable[[str, pa.Array], pa.Array]) -> DataFrame:
+    """``df`` with a new last column that ``make`` gives for the vocabulary and values of ``source``, some rows at a time."""
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
     kept = [c for c in df.columns if c != name]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        made = getattr(_vocabulary(shared.value), work)
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                values = part.column(len(kept))
-                new = made(values.to_pylist() if pa.types.is_string(values.type) else values)
-                yield pa.RecordBatch.from_arrays([*part.columns[:len(kept)], new], [*kept, name])
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:len(kept)], make(shared.value, part.column(len(kept)))], [*kept, name])
 
     fields = [df.schema[c] for c in kept]
     return df.select(*kept, F.col(source).alias("_value")).mapInArrow(run, T.StructType([*fields, T.StructField(name, kind)]))
@@ -293,6 +289,17 @@ def _vocabulary(text: str) -> Vocabulary:
     return Vocabulary(text)
 
 
+@lru_cache(maxsize=1)
+def _token_strings(text: str) -> pa.Array:
+    """Each token's string by id, and an empty one at the end."""
+    spec = json.loads(text)
+    ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    strings = [""] * (max(ids.values()) + 2)
+    for token, i in ids.items():
+        strings[i] = token
+    return pa.array(strings)
+
+
 def read_vocabulary(path: str | None = None) -> str:
     """The vocabulary file's content; ``path`` is the file or its folder, by default $TOKENIZER_DIR."""
     path = path or os.environ["TOKENIZER_DIR"]
@@ -302,12 +309,13 @@ def read_vocabulary(path: str | None = None) -> str:
 
 def encode(df: DataFrame, vocabulary: str, text: str = "text", tokens: str = "tokens") -> DataFrame:
     """Add the token ids of column ``text`` as array<int> column ``tokens`` (replacing one of that name)."""
-    return _with_column(df, tokens, T.ArrayType(T.IntegerType()), text, vocabulary, "encode")
+    return _with_column(df, tokens, T.ArrayType(T.IntegerType()), text, vocabulary,
+                        lambda v, texts: _vocabulary(v).encode(texts.to_pylist()))
 
 
 def decode(df: DataFrame, vocabulary: str, tokens: str = "tokens", text: str = "decoded") -> DataFrame:
     """Add the text that the ids in column ``tokens`` spell, as string column ``text``."""
-    return _with_column(df, text, T.StringType(), tokens, vocabulary, "decode")
+    return _with_column(df, text, T.StringType(), tokens, vocabulary, lambda v, ids: join_tokens(ids, _token_strings(v)))
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:

@@ -41,7 +41,7 @@ from cartwise.sources.tables import read_table
 VOCABULARY_FILE = "word_bpe_49k.json"
 #: Texts handled together, and distinct pieces remembered between batches by one Python worker.
 TEXTS_AT_ONCE = 500
-PIECES_KEPT = 400_000
+PIECES_KEPT = 200_000
 
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
 #: str.split() also cuts at these four control characters, which are not white space for the vocabulary.

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Bytes hashed together; the working arrays take some forty times as much.
-BYTES_AT_ONCE = 1 << 21
+BYTES_AT_ONCE = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)

@@ -101,7 +101,11 @@ def clip(c: Column, lo: Column, hi: Column) -> Column:
 
 def winsorize(df: DataFrame, value: str, out: str, lo: float = 0.01, hi: float = 0.99,
               by: Sequence[str] = ()) -> DataFrame:
-    """Add ``out`` = ``value`` clipped to its lo and hi percentiles (per group when ``by``)."""
+    """Add ``out`` = ``value`` clipped to its lo and hi percentiles (per group when ``by``).
+
+    ``df`` is written once, as it is read for the percentiles and again for the result.
+    """
+    df = materialize(df)
     bounds = percentiles(df, value, [lo, hi], by, names=["_wlo", "_whi"]).drop("n")
     joined = df.join(bounds, list(by), "left") if by else df.crossJoin(F.broadcast(bounds))
     return joined.withColumn(out, clip(F.col(value).cast("double"), F.col("_wlo"), F.col("_whi"))).drop(

@@ -40,11 +40,12 @@ def household_activity(tx: DataFrame) -> DataFrame:
 
 
 def household_metrics(tx: DataFrame, redemptions: DataFrame, *, null_single_day_cadence: bool = False,
-                      keep_exact: bool = False) -> DataFrame:
+                      keep_exact: bool = False, last: DataFrame | None = None) -> DataFrame:
     """Lifetime spend, trips, basket value, cadence, absence and redemption rate.
 
     ``redemptions`` is the cleaned redemption table; its rows are counted per
-    household.  Absence is measured from the last day over all lines.
+    household.  Absence is measured from the last day over all lines; give it
+    as ``last`` (see max_day) when ``tx`` holds only some households.
     """
     act = household_activity(tx)
     red = redemptions.groupBy("household_key").agg(F.count(F.lit(1)).alias("n_redemptions"))
@@ -52,7 +53,7 @@ def household_metrics(tx: DataFrame, redemptions: DataFrame, *, null_single_day_
     cadence = F.try_divide(span.cast("double"), (F.col("distinct_days") - 1).cast("double"))
     single = F.lit(None).cast("double") if null_single_day_cadence else F.lit(0.0)
     out = (act.join(red, "household_key", "left")
-           .crossJoin(F.broadcast(max_day(tx)))
+           .crossJoin(F.broadcast(max_day(tx) if last is None else last))
            .select(
                "household_key",
                round_half_up("spend", 2).alias("lifetime_spend"),
@@ -92,9 +93,8 @@ def product_hierarchy(products: DataFrame) -> DataFrame:
 
 def preferred_categories(tx: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
     """Top-k (department, commodity) pairs per household by spend, with spend share."""
-    lines = tx.select("household_key", "product_id", "sales_value").join(
-        product_hierarchy(products), "product_id")
-    groups = lines.groupBy("household_key", "department", "commodity").agg(
+    bought = tx.groupBy("household_key", "product_id").agg(F.sum("sales_value").alias("sales_value"))
+    groups = bought.join(product_hierarchy(products), "product_id").groupBy("household_key", "department", "commodity").agg(
         F.sum("sales_value").alias("spend"))
     hh = Window.partitionBy("household_key")
     ordered = hh.orderBy(F.col("spend").desc(), F.col("department").asc_nulls_last(),

@@ -7,16 +7,27 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cartwise.functions.ranking import materialize
 from cartwise.functions.stats import percentiles
 
 
+def value_counts(df: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
+    """(_k, _c) per column: each value and its number of rows, all columns counted in one pass over ``df``."""
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column"), F.col(c).cast("bigint").alias("_k")) for c in columns])).alias("v"))
+    counts = materialize(long.groupBy("v.column", "v._k").agg(F.count(F.lit(1)).alias("_c")))
+    return {c: counts.where(F.col("column") == c).select("_k", "_c") for c in columns}
+
+
 def key_check(name: str, child: DataFrame, column: str, parent: DataFrame | None = None,
               parent_column: str | None = None) -> DataFrame:
-    """Rows, NULL keys, distinct keys, duplicated keys and orphan rows of one key column.
+    """Rows, NULL keys, distinct keys, duplicated keys and orphan rows of one key column."""
+    return count_check(name, child.groupBy(F.col(column).alias("_k")).agg(F.count(F.lit(1)).alias("_c")),
+                       parent, parent_column or column)
+
 
-    Works on value counts, so every later step is at distinct-key grain.
-    """
-    vc = child.groupBy(F.col(column).alias("_k")).agg(F.count(F.lit(1)).alias("_c"))
+def count_check(name: str, vc: DataFrame, parent: DataFrame | None = None, parent_column: str | None = None) -> DataFrame:
+    """The key check from value counts (_k, _c), so every step is at distinct-key grain."""
     stats = vc.agg(
         F.sum("_c").alias("rows"),
         F.coalesce(F.sum(F.when(F.col("_k").isNull(), F.col("_c"))), F.lit(0)).alias("null_keys"),
@@ -25,7 +36,7 @@ def key_check(name: str, child: DataFrame, column: str, parent: DataFrame | None
     if parent is None:
         orphans = stats.sparkSession.range(1).select(F.lit(None).cast("bigint").alias("orphan_rows"))
     else:
-        keys = parent.select(F.col(parent_column or column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+        keys = parent.select(F.col(parent_column).alias("_k")).where(F.col("_k").isNotNull()).distinct()
         orphans = (vc.where(F.col("_k").isNotNull()).join(keys, "_k", "left_anti")
                    .agg(F.coalesce(F.sum("_c"), F.lit(0)).cast("bigint").alias("orphan_rows")))
     return stats.crossJoin(orphans).select(

@@ -44,7 +44,7 @@ def ols_clustered(df: DataFrame, y: str, terms: Sequence[tuple[str, Column]], cl
     n = int(first["n"] or 0)
     if n == 0:
         return {"names": names, "coef": [float("nan")] * k, "cov": np.full((k, k), np.nan), "n": 0,
-                "r2": float("nan"), "clusters": 0}
+                "r2": float("nan"), "clusters": 0, "condition": float("nan")}
     b = np.zeros((k, k))
     for i, j in pairs:
         b[i, j] = b[j, i] = first[f"b{i}_{j}"] or 0.0
@@ -67,7 +67,8 @@ def ols_clustered(df: DataFrame, y: str, terms: Sequence[tuple[str, Column]], cl
     tss = float(first["syy"]) - float(first["sy"]) ** 2 / n
     rss = float(second["rss"] or 0.0)
     r2 = 1 - rss / tss if tss > 0 else float("nan")
-    return {"names": names, "coef": [float(x) for x in beta], "cov": cov, "n": n, "r2": r2, "clusters": g}
+    return {"names": names, "coef": [float(x) for x in beta], "cov": cov, "n": n, "r2": r2, "clusters": g,
+            "condition": math.sqrt(np.linalg.cond(b))}
 
 
 def fit_table(spark: SparkSession, fit: dict) -> DataFrame:
@@ -84,5 +85,44 @@ def fit_table(spark: SparkSession, fit: dict) -> DataFrame:
     return spark.createDataFrame(rows, RESULT_SCHEMA)
 
 
+def chi2_tail(x: float, df: int) -> float:
+    """Probability that a chi-square variable with ``df`` degrees of freedom exceeds ``x``."""
+    half = x / 2
+    if df % 2:
+        total, term, a = math.erfc(math.sqrt(half)), math.exp(-half) * math.sqrt(half) / math.gamma(1.5), 1.5
+    else:
+        total, term, a = 0.0, math.exp(-half), 1.0
+    for i in range(df // 2):
+        total += term
+        term *= half / (a + i)
+    return min(1.0, total)
+
+
+def joint_test(fit: dict) -> tuple[float, int, float]:
+    """(Wald statistic, degrees of freedom, p-value) for all terms but the intercept being zero.
+
+    Uses the clustered covariance; terms that it leaves undetermined take no degree of freedom.
+    """
+    at = [i for i, name in enumerate(fit["names"]) if name != "intercept"]
+    beta, cov = np.array(fit["coef"])[at], fit["cov"][np.ix_(at, at)]
+    if not (np.isfinite(beta).all() and np.isfinite(cov).all()):
+        return float("nan"), 0, float("nan")
+    # scaled to correlations, so that terms of very different size count alike
+    size = np.sqrt(np.clip(np.diag(cov), 0, None))
+    size[size == 0] = 1.0
+    scaled = cov / np.outer(size, size)
+    df = int(np.linalg.matrix_rank(scaled, hermitian=True))
+    wald = float((beta / size) @ np.linalg.pinv(scaled, hermitian=True) @ (beta / size))
+    return wald, df, chi2_tail(max(wald, 0.0), df) if df else float("nan")
+
+
+def fit_summary(spark: SparkSession, fits: dict[str, dict]) -> DataFrame:
+    """One row per model: rows, clusters, R-squared, condition number of its terms, and the joint test."""
+    rows = [(model, int(fit["n"]), int(fit["clusters"]), float(fit["r2"]), float(fit["condition"]), *joint_test(fit))
+            for model, fit in fits.items()]
+    return spark.createDataFrame(rows, "model string, n_obs bigint, n_clusters bigint, r_squared double, "
+                                       "condition_number double, wald double, degrees int, p_value double")
+
+
 def dummies(column: str, levels: Sequence[str], prefix: str) -> list[tuple[str, Column]]:
     return [(f"{prefix}{lv}", (F.col(column) == lv).cast("double")) for lv in levels]

@@ -37,9 +37,10 @@ def commodity_price_tiers(tx: DataFrame, products: DataFrame, min_quantity: int
     prod = (products.select("product_id", F.col("commodity_desc").alias("commodity"))
             .where(F.col("commodity").isNotNull() & ~F.upper("commodity").contains("COUPON")
                    & ~F.upper("commodity").contains("MISC")))
-    lines = tx.where(F.col("quantity") > 0).join(prod, "product_id")
-    per = lines.groupBy("commodity").agg(
-        F.count(F.lit(1)).alias("n_lines"), F.sum("quantity").cast("bigint").alias("total_quantity"),
+    sold = tx.where(F.col("quantity") > 0).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"), F.sum("sales_value").alias("sales_value"))
+    per = sold.join(prod, "product_id").groupBy("commodity").agg(
+        F.sum("lines").alias("n_lines"), F.sum("quantity").cast("bigint").alias("total_quantity"),
         (F.sum("sales_value").cast("double") / F.sum("quantity").cast("double")).alias("avg_unit_price"))
     nt_rows = per.where(F.col("total_quantity") >= min_quantity)
     nt = nt_rows.select("commodity", F.ntile(4).over(
@@ -67,9 +68,7 @@ def household_income_group(demographics: DataFrame) -> DataFrame:
 def _tiered_steady_lines(tx: DataFrame, products: DataFrame, tiers: DataFrame, tier_col: str) -> DataFrame:
     t = tiers.where(F.col(tier_col).isNotNull()).select("commodity", F.col(tier_col).alias("tier"))
     prod = products.select("product_id", F.col("commodity_desc").alias("commodity")).join(t, "commodity")
-    return (tx.where(is_steady_day("day")).select("household_key", "day", "product_id", "sales_value")
-            .join(prod, "product_id")
-            .withColumn("week_num", week_num("day")))
+    return tx.where(is_steady_day("day")).join(prod, "product_id").withColumn("week_num", week_num("day"))
 
 
 def _shares(total: Column, budget: Column, premium: Column) -> list[Column]:
@@ -83,7 +82,8 @@ def _tier_sums(tier: str) -> Column:
 
 
 def weekly_tier_share(tx: DataFrame, products: DataFrame, tiers: DataFrame, macro: DataFrame) -> DataFrame:
-    lines = _tiered_steady_lines(tx, products, tiers, "ntile_tier")
+    daily = tx.groupBy("product_id", "day").agg(F.sum("sales_value").alias("sales_value"))
+    lines = _tiered_steady_lines(daily, products, tiers, "ntile_tier")
     m = macro.select("week_num", F.col("ppd_index").cast("double").alias("ppd_index"))
     lines = lines.join(F.broadcast(m), "week_num").withColumn("year", F.year(day_to_date("day")))
     per = lines.groupBy("week_num", "year", "ppd_index").agg(
@@ -171,19 +171,26 @@ def panel_summary(panel: DataFrame) -> DataFrame:
     return means.join(med, by, "left").select(*by, "n_rows", "median_budget_share", "mean_ppd_index")
 
 
-def trade_down_regression(spark: SparkSession, panel: DataFrame) -> DataFrame:
+def _trade_down_fits(panel: DataFrame) -> dict[str, dict]:
     """Budget share on price index, trend and income group, without and with interactions."""
     ppd = F.col("ppd_index")
     base = [("intercept", F.lit(1.0)), ("ppd_index", ppd), ("week_trend", F.col("week_trend"))]
     groups = rg.dummies("income_group", ["Low", "High"], "income_")
     inter = [(f"ppd_index:{n}", ppd * e) for n, e in groups]
-    out = None
-    for model, terms in (("main", base + groups), ("interact", base + groups + inter)):
-        fit = rg.ols_clustered(panel, "budget_share", terms, "household_key")
-        t = rg.fit_table(spark, fit).withColumn("model", F.lit(model))
-        out = t if out is None else out.unionByName(t)
-    return out.select("model", "term", "coef", "se", "p_value", "ci_low", "ci_high", "significant", "n_obs",
-                      "r_squared")
+    return {model: rg.ols_clustered(panel, "budget_share", terms, "household_key")
+            for model, terms in (("main", base + groups), ("interact", base + groups + inter))}
+
+
+def trade_down_regression(spark: SparkSession, panel: DataFrame) -> DataFrame:
+    """One row per model and term of the trade-down regressions."""
+    tables = [rg.fit_table(spark, fit).withColumn("model", F.lit(model)) for model, fit in _trade_down_fits(panel).items()]
+    return tables[0].unionByName(tables[1]).select(
+        "model", "term", "coef", "se", "p_value", "ci_low", "ci_high", "significant", "n_obs", "r_squared")
+
+
+def trade_down_fit(spark: SparkSession, panel: DataFrame) -> DataFrame:
+    """One row per trade-down model: how well it fits, its joint test and its condition number."""
+    return rg.fit_summary(spark, _trade_down_fits(panel))
 
 
 def trade_down_by_level(spark: SparkSession, panel: DataFrame, min_obs: int = 500) -> DataFrame:

@@ -155,23 +155,19 @@ def demographic_crosstab(tx: DataFrame, demographics: DataFrame, a: str = "class
         round_half_up(F.sum("lifetime_spend") / F.count(F.lit(1)), 2).alias("avg_lifetime_spend"))
 
 
-def steady_lines(tx: DataFrame, products: DataFrame, unknown_label: str | None = "UNKNOWN",
-                 drop_null_department: bool = False) -> DataFrame:
-    """Steady-state lines of catalogued products with a cleaned department."""
-    dept = clean_text("department")
-    if unknown_label is not None:
-        dept = F.coalesce(dept, F.lit(unknown_label))
-    prod = products.select("product_id", dept.alias("department"))
-    lines = tx.where(is_steady_day("day")).join(prod, "product_id")
-    if drop_null_department:
-        lines = lines.where(F.col("department").isNotNull())
-    return lines
+def department_sales(tx: DataFrame, products: DataFrame, *keys: str | Column) -> DataFrame:
+    """Steady-state ``sales_value`` per product and ``keys``, with the product's cleaned department.
+
+    Lines are summed before they meet the catalogue, so a product on very many
+    lines weighs little in the join.
+    """
+    sums = tx.where(is_steady_day("day")).groupBy("product_id", *keys).agg(F.sum("sales_value").alias("sales_value"))
+    return sums.join(products.select("product_id", clean_text("department").alias("department")), "product_id")
 
 
 def department_revenue(tx: DataFrame, products: DataFrame) -> DataFrame:
     """Steady-state revenue per department with share, cumulative share, households, rank."""
-    lines = steady_lines(tx, products)
-    per = lines.groupBy("department").agg(
+    per = department_sales(tx, products, "household_key").fillna("UNKNOWN", "department").groupBy("department").agg(
         F.sum("sales_value").alias("rev"), F.countDistinct("household_key").alias("n_households"))
     every = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     running = Window.orderBy(F.col("rev").desc(), F.col("department")).rowsBetween(
@@ -199,9 +195,8 @@ def revenue_concentration(departments: DataFrame, k: int = 5, pct: float = 85) -
 
 def department_wow(tx: DataFrame, products: DataFrame, revenue: DataFrame | None = None) -> DataFrame:
     """Mean and spread of week-over-week growth per department, with rank and share."""
-    lines = steady_lines(tx, products, unknown_label=None, drop_null_department=True)
-    weekly = lines.groupBy("department", week_num("day").alias("week_num")).agg(
-        F.sum("sales_value").cast("double").alias("spend"))
+    sales = department_sales(tx, products, week_num("day").alias("week_num")).where(F.col("department").isNotNull())
+    weekly = sales.groupBy("department", "week_num").agg(F.sum("sales_value").cast("double").alias("spend"))
     prev = F.lag("spend").over(Window.partitionBy("department").orderBy("week_num"))
     growth = (weekly.withColumn("prev", prev)
               .withColumn("growth", F.when(F.col("prev") > 0,
@@ -218,8 +213,8 @@ def department_wow(tx: DataFrame, products: DataFrame, revenue: DataFrame | None
 def department_yoy(tx: DataFrame, products: DataFrame, years: tuple[int, int] = (2023, 2024)) -> DataFrame:
     """Steady-state revenue per department in two years, growth and rank by total."""
     y0, y1 = years
-    lines = steady_lines(tx, products).withColumn("year", F.year(day_to_date("day")))
-    per = lines.groupBy("department").agg(
+    sales = department_sales(tx, products, F.year(day_to_date("day")).alias("year")).fillna("UNKNOWN", "department")
+    per = sales.groupBy("department").agg(
         F.sum(F.when(F.col("year") == y0, F.col("sales_value"))).alias("r0"),
         F.sum(F.when(F.col("year") == y1, F.col("sales_value"))).alias("r1"),
         F.sum("sales_value").alias("total"))
@@ -233,7 +228,7 @@ def department_yoy(tx: DataFrame, products: DataFrame, years: tuple[int, int] =
 def department_penetration(tx: DataFrame, products: DataFrame) -> DataFrame:
     """Steady-state buyers per department over all shopping households."""
     prod = products.select("product_id", clean_text("department").alias("department"))
-    buyers = (tx.where(is_steady_day("day")).select("product_id", "household_key")
+    buyers = (tx.where(is_steady_day("day")).select("product_id", "household_key").distinct()
               .join(prod, "product_id")
               .groupBy("department").agg(F.countDistinct("household_key").alias("n_households_purchased")))
     total = tx.agg(F.countDistinct("household_key").alias("total_households"))

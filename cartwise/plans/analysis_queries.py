@@ -12,6 +12,8 @@ from cartwise.operators import weather as wx
 from cartwise.operators.trends import demographic_spend
 from cartwise.plans.common import Workspace
 from cartwise.plans.context_queries import MACRO_WEEKLY_CTE, WEATHER_DAILY_CTE
+from cartwise.sources.campaign_files import universe
+from cartwise.sources.tables import Tables
 
 PROFILE_COLUMNS = ("quantity", "sales_value", "retail_disc", "coupon_disc", "coupon_match_disc", "trans_time")
 
@@ -115,6 +117,11 @@ def trade_down_regression(spark: SparkSession, folder: str) -> DataFrame:
     return td.trade_down_regression(spark, materialize(_enriched(Workspace(spark, folder))))
 
 
+def trade_down_fit(spark: SparkSession, folder: str) -> DataFrame:
+    """Fit, joint test and condition number of the trade-down regressions, to judge how far to trust them."""
+    return td.trade_down_fit(spark, materialize(_enriched(Workspace(spark, folder))))
+
+
 def trade_down_by_level(spark: SparkSession, folder: str) -> DataFrame:
     """Price-index effect on Budget share per raw income band."""
     return td.trade_down_by_level(spark, materialize(_enriched(Workspace(spark, folder), keep_band=True)))
@@ -122,17 +129,18 @@ def trade_down_by_level(spark: SparkSession, folder: str) -> DataFrame:
 
 def key_integrity_check(spark: SparkSession, folder: str) -> DataFrame:
     """NULL, duplicate and orphan keys across the raw tables."""
-    w = Workspace(spark, folder)
-    t = w.t
+    t = Tables(spark, folder)
+    lines = qa.value_counts(t.txn_lines, ["product_id", "store_id", "household_key"])
+    households = universe(lines["household_key"].withColumnRenamed("_k", "household_key"), t.hh_demographics)
     checks = [
-        qa.key_check("txn_lines.product_id", t.txn_lines, "product_id", t.product_catalog, "product_id"),
-        qa.key_check("txn_lines.store_id", t.txn_lines, "store_id", t.store_locations, "store_id"),
+        qa.count_check("txn_lines.product_id", lines["product_id"], t.product_catalog, "product_id"),
+        qa.count_check("txn_lines.store_id", lines["store_id"], t.store_locations, "store_id"),
         qa.key_check("campaign_members.campaign", t.campaign_members, "campaign", t.campaign_desc, "campaign"),
-        qa.key_check("campaign_members.household_key", t.campaign_members, "household_key", w.universe,
+        qa.key_check("campaign_members.household_key", t.campaign_members, "household_key", households,
                      "household_key"),
         qa.key_check("coupon_pool.product_id", t.coupon_pool, "product_id", t.product_catalog, "product_id"),
         qa.key_check("coupon_redemptions.campaign", t.coupon_redemptions, "campaign", t.campaign_desc, "campaign"),
-        qa.key_check("coupon_redemptions.household_key", t.coupon_redemptions, "household_key", w.universe,
+        qa.key_check("coupon_redemptions.household_key", t.coupon_redemptions, "household_key", households,
                      "household_key"),
         qa.key_check("product_catalog.product_id", t.product_catalog, "product_id"),
         qa.key_check("hh_demographics.household_key", t.hh_demographics, "household_key"),

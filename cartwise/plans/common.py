@@ -4,17 +4,19 @@
 segments and home stores once per query plan, so a query that needs several of
 them refers to the same lazy DataFrames and Spark can reuse their exchanges.
 Household metrics and segments feed many branches of one plan, so they are
-persisted (household grain, far smaller than the basket lines).
+written once (household grain, far smaller than the basket lines) and hold no
+executor memory afterwards.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cartwise.functions.ranking import materialize
 from cartwise.operators import households as hh
 from cartwise.sources import campaign_files as cf
 from cartwise.sources import context
@@ -22,21 +24,27 @@ from cartwise.sources.tables import Tables
 
 
 class Workspace:
-    def __init__(self, spark: SparkSession, folder: str):
+    """The derived tables of one folder; with ``households``, of these household keys only."""
+
+    def __init__(self, spark: SparkSession, folder: str, households: Sequence[int] | None = None):
         self.spark = spark
         self.t = Tables(spark, folder)
+        self.households = households
+
+    def _chosen(self, table: DataFrame) -> DataFrame:
+        return table if self.households is None else table.where(F.col("household_key").isin(*self.households))
 
     @property
     def tx(self) -> DataFrame:
-        return self.t.tx
+        return self._chosen(self.t.tx)
 
     @cached_property
     def universe(self) -> DataFrame:
-        return cf.universe(self.t.tx, self.t.hh_demographics)
+        return cf.universe(self.tx, self._chosen(self.t.hh_demographics))
 
     @cached_property
     def cohort(self) -> DataFrame:
-        return cf.cohort(self.t.tx)
+        return cf.cohort(self.tx)
 
     @cached_property
     def campaigns(self) -> DataFrame:
@@ -56,11 +64,11 @@ class Workspace:
 
     @cached_property
     def redemptions(self) -> DataFrame:
-        return cf.clean_redemptions(self.t.coupon_redemptions)
+        return cf.clean_redemptions(self._chosen(self.t.coupon_redemptions))
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return hh.household_metrics(self.t.tx, self.redemptions).persist(StorageLevel.MEMORY_AND_DISK)
+        return materialize(hh.household_metrics(self.tx, self.redemptions, last=hh.max_day(self.t.tx)))
 
     @cached_property
     def universe_metrics(self) -> DataFrame:
@@ -68,15 +76,15 @@ class Workspace:
 
     @cached_property
     def segments(self) -> DataFrame:
-        return hh.rfm_segments(self.metrics).persist(StorageLevel.MEMORY_AND_DISK)
+        return materialize(hh.rfm_segments(self.metrics))
 
     @cached_property
     def preferred(self) -> DataFrame:
-        return hh.preferred_categories(self.t.tx, self.t.product_catalog)
+        return hh.preferred_categories(self.tx, self.t.product_catalog)
 
     @cached_property
     def recent(self) -> DataFrame:
-        return hh.recent_lines(self.t.tx)
+        return hh.recent_lines(self.tx)
 
     @cached_property
     def home(self) -> DataFrame:

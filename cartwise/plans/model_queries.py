@@ -23,6 +23,7 @@ from cartwise.operators import profiles as pf
 from cartwise.operators import regression as rg
 from cartwise.operators.campaigns import campaign_context as event_context
 from cartwise.operators.campaigns import campaign_events
+from cartwise.functions.ranking import materialize
 from cartwise.functions.stats import winsorize
 from cartwise.operators.scoring import OUTPUT_COLUMNS, score_requests
 from cartwise.plans.common import Workspace
@@ -45,21 +46,20 @@ class ModelRun:
     @cached_property
     def features(self) -> DataFrame:
         w = self.w
-        f = ft.household_features(w.tx, w.redemptions, w.participation, w.t.hh_demographics, w.segments,
-                                  w.macro, w.weather_by_day)
-        return f.persist(StorageLevel.MEMORY_AND_DISK)
+        return materialize(ft.household_features(w.tx, w.redemptions, w.participation, w.t.hh_demographics, w.segments,
+                                                 w.macro, w.weather_by_day))
 
     @cached_property
     def maps(self) -> DataFrame:
-        return ft.code_maps(self.features).persist(StorageLevel.MEMORY_AND_DISK)
+        return materialize(ft.code_maps(self.features))
 
     @cached_property
     def encoded(self) -> DataFrame:
-        return ft.encoded_features(self.features, self.maps).persist(StorageLevel.MEMORY_AND_DISK)
+        return materialize(ft.encoded_features(self.features, self.maps))
 
     @cached_property
     def split(self) -> DataFrame:
-        return md.stratified_split(self.features).persist(StorageLevel.MEMORY_AND_DISK)
+        return materialize(md.stratified_split(self.features))
 
     @cached_property
     def store(self) -> TableStore:
@@ -86,7 +86,7 @@ class ModelRun:
         meta = md.value_metadata(params, centres, labels)
         meta["inertia"] = inertia
         out = assigned.withColumn("clv_segment", md.label_expr(labels, F.col("clv_cluster"))).drop(*zcols)
-        return out.persist(StorageLevel.MEMORY_AND_DISK), meta
+        return materialize(out), meta
 
 
 def household_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -212,8 +212,7 @@ def feature_importance(spark: SparkSession, folder: str, k: int = 20) -> DataFra
 def feature_set_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Hold-out ranking metrics of models on internal, enriched and leak-free feature sets."""
     run = ModelRun(spark, folder)
-    run.encoded.count()
-    run.split.count()
+    run.encoded, run.split  # written here once, not by each of the threads below
 
     def one(item):
         name, feats = item
@@ -255,8 +254,7 @@ def at_risk_high_value(spark: SparkSession, folder: str, k: int = 10) -> DataFra
 def retention_audiences(spark: SparkSession, folder: str, k: int = 10) -> DataFrame:
     """Per churn threshold, flagged households by value tier and RFM group, with the top ten of the last."""
     run = ModelRun(spark, folder)
-    scored = (_scored_profiles(run).join(run.w.segments.select("household_key", "rfm_segment"), "household_key")
-              .persist(StorageLevel.MEMORY_AND_DISK))
+    scored = materialize(_scored_profiles(run).join(run.w.segments.select("household_key", "rfm_segment"), "household_key"))
     rows = None
     for t in RETENTION_THRESHOLDS:
         flagged = scored.where(F.col("churn_risk_score") >= t)

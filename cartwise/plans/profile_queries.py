@@ -11,11 +11,14 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from cartwise.operators import campaigns as cp
+from cartwise.operators import metrics_mart as mm
 from cartwise.operators import profiles as pf
+from cartwise.operators import trends
 from cartwise.plans.campaign_queries import PARTICIPATION_CTE
 from cartwise.plans.common import Workspace
 from cartwise.plans.household_queries import (
@@ -118,13 +121,15 @@ def segment_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def profile_lookup(spark: SparkSession, folder: str, keys: list[int] | None = None) -> DataFrame:
-    """Chosen profiles (default: the three smallest household keys) with three categories and lines."""
-    w = Workspace(spark, folder)
+    """Chosen profiles (default: the three smallest household keys) with three categories and lines.
+
+    The keys filter the raw tables' scans, so only the chosen profiles are built.
+    """
     if keys is None:
-        wanted = w.universe.orderBy("household_key").limit(3)
-    else:
-        wanted = spark.createDataFrame([(int(k),) for k in keys], "household_key bigint")
-    return pf.lookup(profiles(w), wanted)
+        first = Workspace(spark, folder).universe.orderBy("household_key").limit(3)
+        keys = [row["household_key"] for row in first.collect()]
+    w = Workspace(spark, folder, [int(k) for k in keys])
+    return pf.lookup(profiles(w), w.universe)
 
 
 # --- The same results as DuckDB SQL over the raw tables ---
@@ -278,9 +283,6 @@ FROM prof WHERE household_key IN (SELECT household_key FROM uni ORDER BY househo
 
 
 def _mart(spark: SparkSession, folder: str) -> DataFrame:
-    from cartwise.operators import campaigns as cp
-    from cartwise.operators import metrics_mart as mm
-    from cartwise.operators import trends
     w = Workspace(spark, folder)
     t = w.t
     weekly = trends.weekly_spend(w.tx)
@@ -299,9 +301,25 @@ def eda_metrics_mart(spark: SparkSession, folder: str) -> DataFrame:
     return store_for(spark, folder).upsert("mart_eda_metrics", _mart(spark, folder), ["section", "metric_name"])
 
 
-def metrics_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Metrics and last run per section of the metrics mart (built first when absent)."""
-    from cartwise.operators import metrics_mart as mm
+def _stored_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """The written metrics mart, built first when absent."""
     store = store_for(spark, folder)
-    mart = store.read("mart_eda_metrics") if store.exists("mart_eda_metrics") else eda_metrics_mart(spark, folder)
-    return mm.section_report(mart)
+    return store.read("mart_eda_metrics") if store.exists("mart_eda_metrics") else eda_metrics_mart(spark, folder)
+
+
+def metrics_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Metrics and last run per section of the metrics mart."""
+    return mm.section_report(_stored_mart(spark, folder))
+
+
+HEADLINE_METRICS = ("avg_weekly_spend", "avg_yoy_pct", "top_k_share_pct", "top_bottom_ratio")
+
+
+def metrics_lookup(spark: SparkSession, folder: str, names: Sequence[str] = HEADLINE_METRICS) -> DataFrame:
+    """Metrics of the mart by name (default: one headline number per kind of analysis)."""
+    return mm.lookup(_stored_mart(spark, folder), names)
+
+
+def metrics_wide_view(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per department of the mart: revenue share, growth by week and by year, and penetration side by side."""
+    return mm.wide_by_suffix(_stored_mart(spark, folder), ["revenue_share_", "avg_wow_", "yoy_growth_", "penetration_"])

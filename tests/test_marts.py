@@ -2,7 +2,9 @@
 
 import math
 
+from cartwise.operators import metrics_mart
 from cartwise.plans import model_queries, profile_queries, spend_trends
+from cartwise.plans.common import Workspace
 import oracle
 
 
@@ -19,6 +21,31 @@ def test_metrics_mart_matches_sources(spark):
     assert again == len(mart)
     report = {r["section"]: r["metrics"] for r in profile_queries.metrics_report(spark, folder).collect()}
     assert sum(report.values()) == len(mart)
+    found = {r["metric_name"]: r["metric_value"] for r in profile_queries.metrics_lookup(spark, folder).collect()}
+    assert found == {name: r["metric_value"] for (_, name), r in mart.items() if name in profile_queries.HEADLINE_METRICS}
+    assert set(found) == set(profile_queries.HEADLINE_METRICS)
+    for r in profile_queries.metrics_wide_view(spark, folder).collect():
+        row = mart.get(("department_revenue", "revenue_share_" + r["suffix"]))
+        assert r["revenue_share"] == (row and row["metric_value"])
+
+
+def test_wide_view_puts_metrics_of_one_suffix_side_by_side(spark):
+    mart = spark.createDataFrame([("s", "share_A", 1.0), ("s", "share_B", 2.0), ("t", "growth_A", 3.0), ("t", "other", 4.0)],
+                                 "section string, metric_name string, metric_value double")
+    rows = {tuple(r) for r in metrics_mart.wide_by_suffix(mart, ["share_", "growth_"]).collect()}
+    assert rows == {("A", 1.0, 3.0), ("B", 2.0, None)}
+
+
+def test_profile_lookup_builds_the_chosen_profiles_only(spark):
+    folder = oracle.data_dir("sf0.001")
+    every = profile_queries.profiles(Workspace(spark, folder))
+    last = every.agg({"household_key": "max"}).first()[0]
+    got = profile_queries.profile_lookup(spark, folder, [last, last, -5]).collect()
+    want = every.where(f"household_key = {last}").first()
+    assert [r["household_key"] for r in got] == [last]
+    assert got[0]["financial_metrics"] == want["financial_metrics"]
+    assert got[0]["recent_transactions"] == want["recent_transactions"][:3]
+    assert profile_queries.profile_lookup(spark, folder, []).count() == 0
 
 
 def test_score_enrichment_covers_every_household(spark):

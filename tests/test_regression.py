@@ -5,7 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from cartwise.operators.regression import fit_table, ols_clustered
+from cartwise.operators.regression import chi2_tail, fit_summary, fit_table, joint_test, ols_clustered
 
 
 def test_ols_clustered_matches_numpy(spark):
@@ -38,6 +38,23 @@ def test_ols_clustered_matches_numpy(spark):
     se = math.sqrt(cov[1, 1])
     assert math.isclose(table["x1"]["se"], se, rel_tol=1e-9)
     assert math.isclose(table["x1"]["p_value"], math.erfc(abs(beta[1] / se) / math.sqrt(2)), rel_tol=1e-9)
+    summary = fit_summary(spark, {"one": fit}).first()
+    wald = beta[1:] @ np.linalg.inv(cov[1:, 1:]) @ beta[1:]
+    assert math.isclose(summary["wald"], wald, rel_tol=1e-6) and summary["degrees"] == 2
+    assert math.isclose(summary["p_value"], math.exp(-wald / 2), rel_tol=1e-4, abs_tol=1e-300)
+    assert math.isclose(summary["condition_number"], np.linalg.cond(X), rel_tol=1e-6)
+
+
+def test_chi_square_tail_at_its_five_percent_points():
+    for degrees, point in ((1, 3.841459), (2, 5.991465), (3, 7.814728), (4, 9.487729), (5, 11.070498), (10, 18.307038)):
+        assert math.isclose(chi2_tail(point, degrees), 0.05, rel_tol=1e-5)
+        assert math.isclose(chi2_tail(0.0, degrees), 1.0)
+
+
+def test_joint_test_leaves_out_terms_without_variance():
+    fit = {"names": ["intercept", "a", "never"], "coef": [1.0, 2.0, 0.0], "cov": np.diag([1.0, 4.0, 0.0])}
+    wald, degrees, p = joint_test(fit)
+    assert math.isclose(wald, 1.0) and degrees == 1 and math.isclose(p, math.erfc(math.sqrt(0.5)))
 
 
 def _clustered(X, y, g):

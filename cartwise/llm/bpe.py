@@ -266,21 +266,21 @@ def join_tokens(tokens: pa.ListArray, strings: pa.Array) -> pa.Array:
     return pc.binary_join(pa.ListArray.from_arrays(offsets, strings.take(pc.if_else(known, flat, len(strings) - 1))), " ")
 
 
-def _with_column(df: DataFrame, name: str, kind: T.DataType, source: str, vocabulary: str,
-                 make: Callable[[str, pa.Array], pa.Array]) -> DataFrame:
-    """``df`` with a new last column that ``make`` gives for the vocabulary and values of ``source``, some rows at a time."""
+def _with_columns(df: DataFrame, new: dict[str, T.DataType], source: str, vocabulary: str,
+                  make: Callable[[str, pa.Array], list[pa.Array]]) -> DataFrame:
+    """``df`` with ``new`` last columns that ``make`` gives for the vocabulary and values of ``source``, some rows at a time."""
     shared = df.sparkSession.sparkContext.broadcast(vocabulary)
-    kept = [c for c in df.columns if c != name]
+    kept = [c for c in df.columns if c not in new]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
                 yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:len(kept)], make(shared.value, part.column(len(kept)))], [*kept, name])
+                    [*part.columns[:len(kept)], *make(shared.value, part.column(len(kept)))], [*kept, *new])
 
-    fields = [df.schema[c] for c in kept]
-    return df.select(*kept, F.col(source).alias("_value")).mapInArrow(run, T.StructType([*fields, T.StructField(name, kind)]))
+    fields = [*(df.schema[c] for c in kept), *(T.StructField(name, kind) for name, kind in new.items())]
+    return df.select(*kept, F.col(source).alias("_value")).mapInArrow(run, T.StructType(fields))
 
 
 @lru_cache(maxsize=1)
@@ -307,15 +307,27 @@ def read_vocabulary(path: str | None = None) -> str:
         return f.read()
 
 
+IDS = T.ArrayType(T.IntegerType())
+
+
 def encode(df: DataFrame, vocabulary: str, text: str = "text", tokens: str = "tokens") -> DataFrame:
     """Add the token ids of column ``text`` as array<int> column ``tokens`` (replacing one of that name)."""
-    return _with_column(df, tokens, T.ArrayType(T.IntegerType()), text, vocabulary,
-                        lambda v, texts: _vocabulary(v).encode(texts.to_pylist()))
+    return _with_columns(df, {tokens: IDS}, text, vocabulary, lambda v, texts: [_vocabulary(v).encode(texts.to_pylist())])
 
 
 def decode(df: DataFrame, vocabulary: str, tokens: str = "tokens", text: str = "decoded") -> DataFrame:
     """Add the text that the ids in column ``tokens`` spell, as string column ``text``."""
-    return _with_column(df, text, T.StringType(), tokens, vocabulary, lambda v, ids: join_tokens(ids, _token_strings(v)))
+    return _with_columns(df, {text: T.StringType()}, tokens, vocabulary, lambda v, ids: [join_tokens(ids, _token_strings(v))])
+
+
+def encode_and_decode(df: DataFrame, vocabulary: str, text: str = "text", tokens: str = "tokens",
+                      decoded: str = "decoded") -> DataFrame:
+    """Both in one pass, which needs half the Python workers of one after the other."""
+    def both(v: str, texts: pa.Array) -> list[pa.Array]:
+        ids = _vocabulary(v).encode(texts.to_pylist())
+        return [ids, join_tokens(ids, _token_strings(v))]
+
+    return _with_columns(df, {tokens: IDS, decoded: T.StringType()}, text, vocabulary, both)
 
 
 def token_digests(spark: SparkSession, folder: str) -> DataFrame:

@@ -39,8 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every text, and the text that they decode to."""
-    vocabulary = bpe.read_vocabulary()
-    return bpe.decode(bpe.encode(docs.select("doc_id", "text"), vocabulary).drop("text"), vocabulary)
+    return bpe.encode_and_decode(docs.select("doc_id", "text"), bpe.read_vocabulary()).drop("text")
 
 
 STAGES = [

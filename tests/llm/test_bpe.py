@@ -27,6 +27,7 @@ def test_ids_and_decoded_text_equal_the_library(spark, reference):
         ids = reference.encode(TEXTS[row["doc_id"]] or "", add_special_tokens=False).ids
         assert row["tokens"] == ids
         assert row["decoded"] == reference.decode(ids, skip_special_tokens=False)
+    assert bpe.encode_and_decode(df, vocabulary).collect() == rows
 
 
 def test_proposals_that_pass_are_exact():

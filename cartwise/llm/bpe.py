@@ -36,11 +36,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cartwise.llm.shingles import small_batches
 from cartwise.sources.tables import read_table
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-#: Texts handled together, and distinct pieces remembered between batches by one Python worker.
-TEXTS_AT_ONCE = 500
+#: Distinct pieces of text remembered between batches by one Python worker.
 PIECES_KEPT = 200_000
 
 _WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
@@ -273,11 +273,9 @@ def _with_columns(df: DataFrame, new: dict[str, T.DataType], source: str, vocabu
     kept = [c for c in df.columns if c not in new]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns[:len(kept)], *make(shared.value, part.column(len(kept)))], [*kept, *new])
+        for batch in small_batches(batches, len(kept)):
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:len(kept)], *make(shared.value, batch.column(len(kept)))], [*kept, *new])
 
     fields = [*(df.schema[c] for c in kept), *(T.StructField(name, kind) for name, kind in new.items())]
     return df.select(*kept, F.col(source).alias("_value")).mapInArrow(run, T.StructType(fields))

@@ -28,7 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.llm.shingles import shingle_hashes, text_batches, word_hashes
+from cartwise.llm.shingles import shingle_hashes, small_batches, text_batches, word_hashes
 from cartwise.sources.tables import read_table
 
 WORDS, CONTAINMENT = 5, 0.8
@@ -132,7 +132,7 @@ def contained_items(docs: DataFrame, items: DataFrame, words: int = WORDS, share
     out = docs.sparkSession.createDataFrame([], schema)
     for block in _item_blocks(items, "item_id", "text", words):
         def run(batches: Iterator[pa.RecordBatch], block: Broadcast = block) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches, 1):
                 ids = batch.column(0).to_pylist()
                 rows = [(ids[k], i, c) for k, i, c in _held(batch.column(1).to_pylist(), block.value, share)]
                 if rows:
@@ -148,7 +148,7 @@ def remove_contaminated(docs: DataFrame, items: DataFrame, words: int = WORDS, s
     at = docs.columns.index("text")
     for block in _item_blocks(items, "item_id", "text", words):
         def run(batches: Iterator[pa.RecordBatch], block: Broadcast = block) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
+            for batch in small_batches(batches, at):
                 clean = np.ones(batch.num_rows, dtype=bool)
                 clean[[k for k, _, _ in _held(batch.column(at).to_pylist(), block.value, share)]] = False
                 yield batch.filter(pa.array(clean))

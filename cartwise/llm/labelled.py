@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cartwise.llm.shingles import text_batches
+from cartwise.llm.shingles import small_batches, text_batches
 
 
 def in_part(doc_id: Column, parts: int, part: int) -> Column:
@@ -33,10 +33,10 @@ def add_scores(df: DataFrame, score: Callable[[list[str | None]], np.ndarray], t
     kinds = ", ".join(f"`{c}` {df.schema[c].dataType.simpleString()}" for c in kept)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, len(kept)):
             texts = batch.column(len(kept)).to_pylist()
             made = [score(texts[a:b]) for a, b in text_batches(texts)]
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:len(kept)], pa.array(np.concatenate(made) if made else [], pa.float64())], [*kept, name])
+                [*batch.columns[:len(kept)], pa.array(np.concatenate(made), pa.float64())], [*kept, name])
 
     return df.select(*kept, F.col(text).cast("string").alias("_text")).mapInArrow(run, f"{kinds}, {name} double")

@@ -11,9 +11,13 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes hashed together; the working arrays take some forty times as much.
-BYTES_AT_ONCE = 1 << 20
+BYTES_AT_ONCE = 1 << 18
+#: Bytes of text in the slices that a worker turns into Python strings at a time.
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15 | 1
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -88,18 +92,43 @@ def shingle_hashes(words: np.ndarray, n: int) -> np.ndarray:
     return out
 
 
-def text_batches(texts: list[str | None], characters: int = BYTES_AT_ONCE) -> Iterator[tuple[int, int]]:
-    """Ranges of texts of about so many characters together, at least one text each."""
+def text_batches(texts: list[str | None], characters: int = BYTES_AT_ONCE // 2) -> Iterator[tuple[int, int]]:
+    """Ranges of texts of at most so many characters together, or one longer text.
+
+    By default several texts together never exceed what is hashed at once, so a
+    very long word is cut at the same places wherever its text lies.
+    """
     at = total = 0
     for k, t in enumerate(texts):
-        if k > at and total + len(t or "") > characters:
+        size = len(t or "") + 1
+        if k > at and total + size > characters:
             yield at, k
             at, total = k, 0
-        total += len(t or "")
+        total += size
     if texts:
         yield at, len(texts)
 
 
+def small_batches(batches: Iterator[pa.RecordBatch], column: int) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` in slices of about SLICE_BYTES bytes (or list elements) in one column, at least one row each.
+
+    Spark's batches hold thousands of whole texts.  Slices keep a worker's memory
+    small, and what Arrow has freed is given back when the task ends, since the
+    worker lives on.
+    """
+    for batch in batches:
+        values = batch.column(column)
+        lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+        ends = np.cumsum(pc.fill_null(lengths, 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < batch.num_rows:
+            limit = SLICE_BYTES + (ends[at - 1] if at else 0)
+            end = max(at + 1, int(np.searchsorted(ends, limit, side="right")))
+            yield batch.slice(at, end - at)
+            at = end
+    pa.default_memory_pool().release_unused()
+
+
 def shingle_sets(texts: list[str | None], n: int) -> Iterator[np.ndarray]:
     """The distinct shingle hashes of each text, sorted."""
     for a, b in text_batches(texts):

@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 from cartwise.functions.ranking import materialize
 from cartwise.llm.cells import compare_in_cells
 from cartwise.llm.components import Forest, connected_components
-from cartwise.llm.shingles import shingle_sets
+from cartwise.llm.shingles import shingle_sets, small_batches
 from cartwise.sources.tables import read_table
 
 #: Probability that a pair exactly at the threshold shares no list.
@@ -74,7 +74,7 @@ def signatures(docs: DataFrame, words: int, threshold: float, id_col: str = "doc
     factors = np.random.default_rng(5).integers(0, 1 << 31, count * width, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches, 1):
             sizes, keys, lists = [], [], []
             for s in shingle_sets(batch.column(1).to_pylist(), words):
                 sizes.append(len(s))
@@ -91,10 +91,11 @@ def signatures(docs: DataFrame, words: int, threshold: float, id_col: str = "doc
 def _sets(members: DataFrame, words: int) -> DataFrame:
     """Replace column ``text`` by the row's shingle set, as bytes; rows whose text is not the class's own are dropped."""
     names = [c for c in members.columns if c not in ("text", "set_key")]
+    at = members.columns.index("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            made = [s.tobytes() for s in shingle_sets(batch.column(batch.schema.get_field_index("text")).to_pylist(), words)]
+        for batch in small_batches(batches, at):
+            made = [s.tobytes() for s in shingle_sets(batch.column(at).to_pylist(), words)]
             keys = batch.column(batch.schema.get_field_index("set_key")).to_pylist()
             own = pa.array([hashlib.blake2b(s, digest_size=16).digest() == k for s, k in zip(made, keys)])
             yield pa.RecordBatch.from_arrays([*(batch.column(batch.schema.get_field_index(c)) for c in names),

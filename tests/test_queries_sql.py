@@ -10,12 +10,12 @@ import pytest
 
 from cartwise.plans import (
     analysis_queries, campaign_queries, context_queries, household_queries, model_queries, profile_queries,
-    spend_trends,
+    purchase_queries, spend_trends,
 )
 import oracle
 
 MODULES = (spend_trends, household_queries, campaign_queries, context_queries, analysis_queries, profile_queries,
-           model_queries)
+           model_queries, purchase_queries)
 
 
 def _cases():

@@ -82,3 +82,40 @@ def recency_movement(tx: DataFrame, first_week: int = 17, last_week: int = 101)
              .groupBy("week_num", "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("households")))
     everyone = F.sum("households").over(Window.partitionBy("week_num"))
     return moves.withColumn("share_pct", F.col("households") / everyone * 100)
+
+
+def coupon_allocation(tx: DataFrame, participation: DataFrame, coupons: DataFrame, per_household: int = 16) -> DataFrame:
+    """The coupons to send each assigned household, by what it and then all households bought before the campaign.
+
+    A household's own purchases reach few coupons.  The others follow in one
+    order for the whole campaign, so with k coupons reached only the first
+    ``per_household`` + k of that order can be among those sent.
+    """
+    campaign_coupon = ["campaign_id", "coupon_upc"]
+    starts = participation.select("campaign_id", "start_day").distinct()
+    coupons = coupons.join(starts, "campaign_id")
+    spend = F.sum("sales_value").cast("decimal(20,2)")
+
+    by_day = tx.groupBy("product_id", "day").agg(F.sum("sales_value").alias("sales_value"))
+    sold = coupons.join(by_day, "product_id").where(F.col("day") < F.col("start_day")).groupBy(*campaign_coupon).agg(
+        spend.alias("overall_spend"))
+    in_order = Window.partitionBy("campaign_id").orderBy(F.desc("overall_spend"), "coupon_upc")
+    offered = materialize(
+        coupons.select(*campaign_coupon).distinct().join(sold, campaign_coupon, "left")
+        .withColumn("overall_spend", F.coalesce("overall_spend", F.lit(0).cast("decimal(20,2)")))
+        .withColumn("place", F.row_number().over(in_order)))  # a campaign's coupons, not its households
+
+    sent_to = participation.select("household_key", "campaign_id", "start_day")
+    before = (tx.join(sent_to, "household_key").where(F.col("day") < F.col("start_day"))
+              .groupBy("household_key", "campaign_id", "product_id").agg(F.sum("sales_value").alias("sales_value")))
+    reached = materialize(before.join(coupons.drop("start_day"), ["campaign_id", "product_id"])
+                          .groupBy("household_key", *campaign_coupon).agg(spend.alias("household_spend")))
+    household = ["household_key", "campaign_id"]
+    among = sent_to.join(reached.groupBy(*household).agg(F.count(F.lit(1)).alias("k")), household, "left").join(
+        offered, "campaign_id").where(F.col("place") <= per_household + F.coalesce("k", F.lit(0)))
+    choices = (among.select(*household, "coupon_upc").unionByName(reached.select(*household, "coupon_upc")).distinct()
+               .join(reached, [*household, "coupon_upc"], "left").join(offered, campaign_coupon)
+               .withColumn("household_spend", F.coalesce("household_spend", F.lit(0).cast("decimal(20,2)"))))
+    best = Window.partitionBy(*household).orderBy(F.desc("household_spend"), "place")
+    return choices.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= per_household).select(
+        *household, "rank", "coupon_upc", "household_spend", "overall_spend")

@@ -6,8 +6,12 @@ SQL constants state the same results for DuckDB over the raw tables.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cartwise.operators import purchases
+from cartwise.plans.campaign_queries import PARTICIPATION_CTE
+from cartwise.plans.common import Workspace
+from cartwise.plans.profile_queries import store_for
 from cartwise.sources.tables import Tables
 
 
@@ -28,6 +32,15 @@ def recency_movement(spark: SparkSession, folder: str) -> DataFrame:
     return purchases.recency_movement(Tables(spark, folder).tx)
 
 
+def coupon_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the mailing list of the targeted campaigns, a folder for each campaign, and return it."""
+    w = Workspace(spark, folder)
+    chosen = purchases.coupon_allocation(w.tx, w.participation.where("campaign_type = 'TypeA'"), w.coupons)
+    files = chosen.hint("rebalance", F.col("campaign_id"))  # few files for a campaign, more for a very large one
+    written = store_for(spark, folder).write("coupon_mailing", files, ["campaign_id"])
+    return written.withColumn("campaign_id", F.col("campaign_id").cast("bigint")).select(*chosen.columns)
+
+
 # --- The same results as DuckDB SQL over the raw tables ---
 
 _GOODS_CTE = """goods AS (
@@ -57,6 +70,24 @@ SELECT household_key, commodity, purchase_days, last_day, mean_gap_days,
 FROM due
 """
 
+COUPON_ALLOCATION_SQL = "WITH " + PARTICIPATION_CTE + """,
+sent AS (SELECT household_key, campaign_id, start_day FROM part WHERE campaign_type = 'TypeA'),
+covered AS (SELECT DISTINCT campaign AS campaign_id, CAST(trim(coupon_upc) AS BIGINT) AS coupon_upc, product_id FROM coupon_pool
+            WHERE regexp_full_match(trim(coupon_upc), '[0-9]+') AND product_id IN (SELECT product_id FROM product_catalog)),
+sold AS (SELECT c.campaign_id, c.coupon_upc, coalesce(sum(t.sales_value), 0) AS overall
+         FROM covered c JOIN (SELECT DISTINCT campaign_id, start_day FROM sent) s ON s.campaign_id = c.campaign_id
+         LEFT JOIN txn_lines t ON t.product_id = c.product_id AND t.day < s.start_day GROUP BY ALL),
+own AS (SELECT s.household_key, s.campaign_id, c.coupon_upc, sum(t.sales_value) AS spend
+        FROM sent s JOIN txn_lines t ON t.household_key = s.household_key AND t.day < s.start_day
+        JOIN covered c ON c.campaign_id = s.campaign_id AND c.product_id = t.product_id GROUP BY ALL),
+ranked AS (SELECT s.household_key, s.campaign_id, o.coupon_upc, coalesce(w.spend, 0) AS household_spend, o.overall AS overall_spend,
+                  row_number() OVER (PARTITION BY s.household_key, s.campaign_id
+                                     ORDER BY coalesce(w.spend, 0) DESC, o.overall DESC, o.coupon_upc) AS rank
+           FROM sent s JOIN sold o ON o.campaign_id = s.campaign_id
+           LEFT JOIN own w ON w.household_key = s.household_key AND w.campaign_id = s.campaign_id AND w.coupon_upc = o.coupon_upc)
+SELECT household_key, campaign_id, rank, coupon_upc, household_spend, overall_spend FROM ranked WHERE rank <= 16
+"""
+
 RECENCY_MOVEMENT_SQL = """
 WITH days AS (SELECT DISTINCT household_key, day FROM txn_lines WHERE household_key IS NOT NULL),
 absent AS (SELECT w, household_key, 7 * w - max(day) AS now,

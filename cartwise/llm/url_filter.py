@@ -8,9 +8,10 @@ templates, learned for each host from labelled addresses:
   dates, long mixed names) become wildcards, as does every segment that many
   siblings vary in;
 * sibling branches with statistically similar label rates are merged;
-* a template is rejected when its smoothed share of bad labels is high, where
-  the share is drawn towards that of its host, and the host's towards that of
-  all addresses.
+* an address is rejected when the smoothed share of bad labels on its template
+  is high, where each level's share is drawn towards that of the level above:
+  branches, the host, all addresses.  Without a template of its own, an address
+  has the share of the closest level above that has labels.
 
 Counts are summed before they are shuffled, so a host with a third of all
 addresses is no burden.  Everything runs as DataFrame functions.  A NULL
@@ -65,62 +66,74 @@ def with_rule(df: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
 
 
 def with_segments(df: DataFrame) -> DataFrame:
-    """Add the first three path segments as ``s1`` to ``s3`` (empty beyond the end), variable ones as ``*``."""
-    segments = F.split(F.regexp_replace("path", r"^/+|/+$", ""), "/+")
-    each = [F.coalesce(F.get(segments, F.lit(k)), F.lit("")) for k in range(3)]
-    return df.withColumns({f"s{k + 1}": F.when(s.rlike(_VARIABLE), F.lit("*")).otherwise(s) for k, s in enumerate(each)})
+    """Add the first three path segments as array ``segments``, variable ones as ``*``."""
+    segments = F.slice(F.filter(F.split("path", "/+"), lambda s: s != ""), 1, 3)
+    return df.withColumn("segments", F.transform(segments, lambda s: F.when(s.rlike(_VARIABLE), F.lit("*")).otherwise(s)))
 
 
-def learn_templates(labelled: DataFrame, reject_at: float = 0.5) -> DataFrame:
-    """Template table from columns ``host``, ``s1`` to ``s3`` and ``bad`` (0 or 1; NULL rows are left out).
+def template_shares(paths: DataFrame) -> DataFrame:
+    """The share of bad labels to expect on each path, from the labels on it and on the levels above.
 
-    One row per host and literal template: the merged ``branch`` it belongs to,
-    its smoothed ``share`` of bad labels and whether it is ``rejected``.
+    ``paths`` has one row per ``site`` and ``segments``, with its number of
+    labels ``n`` and of bad ones ``bad``.  Added are the closest ``template``
+    with labels (NULL where the site has none), the smoothed ``share``, and
+    whether the template ``fits`` the whole path, not only its beginning.
     """
-    counts = materialize(labelled.where("bad is not null").groupBy("host", "s1", "s2", "s3").agg(
-        F.count("*").alias("n"), F.sum("bad").alias("bad")))
-    wide = counts.groupBy("host").agg(*[F.approx_count_distinct(f"s{k}").alias(f"w{k}") for k in (1, 2, 3)],
-                                      F.sum("n").alias("host_n"), F.sum("bad").alias("host_bad"))
-    everything = counts.agg(F.coalesce(F.sum("bad") / F.sum("n"), F.lit(0.0)).alias("base"))  # one row
-    tree = counts.join(wide, "host").crossJoin(F.broadcast(everything))
-    general = [F.when(F.col(f"w{k}") > MOST_SIBLINGS, F.lit("*")).otherwise(F.col(f"s{k}")).alias(f"t{k}") for k in (1, 2, 3)]
-    host_share = ((F.col("host_bad") + PRIOR_WEIGHT * F.col("base")) / (F.col("host_n") + PRIOR_WEIGHT)).alias("host_share")
-    tree = tree.select("host", "s1", "s2", "s3", *general, "n", "bad", host_share)
-    leaves = tree.groupBy("host", "t1", "t2", "t3").agg(
-        F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.first("host_share").alias("host_share"))
+    labelled = paths.where("n > 0")
+    base = labelled.agg(F.coalesce(F.sum("bad") / F.sum("n"), F.lit(0.0)).alias("base"))  # one row
+    wide = labelled.select("site", F.posexplode("segments").alias("place", "segment")).groupBy("site", "place").agg(
+        F.approx_count_distinct("segment").alias("names")).where(F.col("names") > MOST_SIBLINGS).groupBy("site").agg(
+        F.collect_list("place").alias("wide"))
+    general = F.transform("segments", lambda s, k: F.when(F.array_contains("wide", k), F.lit("*")).otherwise(s))
+    above = F.transform(F.sequence(F.lit(0), F.size("general")), lambda k: F.concat_ws("/", "site", F.slice("general", 1, k)))
+    levels = paths.join(wide, "site", "left").withColumn("general", general).select(
+        "site", "segments", "n", "bad", F.posexplode(above).alias("depth", "template"))
+    whole = F.col("depth") == F.size("segments")
+    tree = levels.where("n > 0").groupBy("depth", "template").agg(
+        F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.max(whole).alias("ends"))
     # siblings in order of their bad share: a new branch begins where the step to the next is significant
-    siblings = Window.partitionBy("host", "t1").orderBy("rate", "t2", "t3")
+    tree = tree.withColumns({"rate": F.col("bad") / F.col("n"), "parent": F.regexp_replace("template", "/[^/]*$", "")})
+    siblings = Window.partitionBy("depth", "parent").orderBy("rate", "template")
     error = lambda r, n: (r * (1 - r) + 0.25 / n) / n
-    leaves = leaves.withColumn("rate", F.col("bad") / F.col("n"))
-    leaves = leaves.withColumns({"last_rate": F.lag("rate").over(siblings), "last_n": F.lag("n").over(siblings)})
+    tree = tree.withColumns({"last_rate": F.lag("rate").over(siblings), "last_n": F.lag("n").over(siblings)})
     apart = F.col("rate") - F.col("last_rate") > SIMILAR * F.sqrt(
         error(F.col("rate"), F.col("n")) + error(F.col("last_rate"), F.col("last_n")))
-    leaves = leaves.withColumn("branch", F.sum(F.coalesce(apart, F.lit(False)).cast("int")).over(siblings))
-    branch = Window.partitionBy("host", "t1", "branch")
-    share = (F.sum("bad").over(branch) + PRIOR_WEIGHT * F.col("host_share")) / (F.sum("n").over(branch) + PRIOR_WEIGHT)
-    leaves = leaves.withColumn("share", share).select("host", "t1", "t2", "t3", "branch", "share")
-    return tree.select("host", "s1", "s2", "s3", "t1", "t2", "t3").join(leaves, ["host", "t1", "t2", "t3"]).withColumn(
-        "rejected", F.col("share") >= reject_at)
-
-
-def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], url: str = "url", bad: Column | None = None) -> DataFrame:
+    tree = tree.withColumn("branch", F.sum(F.coalesce(apart, F.lit(False)).cast("int")).over(siblings))
+    branch = Window.partitionBy("depth", "parent", "branch")
+    tree = tree.select("template", F.struct("depth", F.sum("n").over(branch).alias("n"), F.sum("bad").over(branch).alias("bad"),
+                                            "template", "ends").alias("level"))
+    found = levels.select("site", "segments", "depth", "template").join(tree, "template", "left").groupBy("site", "segments").agg(
+        F.sort_array(F.collect_list("level")).alias("levels")).crossJoin(F.broadcast(base))
+    closest = F.get("levels", F.size("levels") - 1)
+    share = F.aggregate("levels", F.col("base"), lambda s, x: (x["bad"] + PRIOR_WEIGHT * s) / (x["n"] + PRIOR_WEIGHT))
+    return found.select("site", "segments", closest["template"].alias("template"), share.alias("share"), F.coalesce(
+        closest["ends"] & (closest["depth"] == F.size("segments")), F.lit(False)).alias("fits"))
+
+
+def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], url: str = "url", bad: Column | None = None,
+          reject_at: float = 0.5) -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``template``, ``share`` and ``verdict`` (allow or block) to ``pages``.
 
-    ``bad`` labels addresses for the templates (1 bad, 0 good, NULL unknown);
-    by default those that a rule decides are the labelled ones.  An address
-    that no labelled template of its site fits is allowed.
+    ``bad`` labels addresses for the templates (1 bad, 0 good, NULL unknown).
+    An address that no template fits then has the share of the closest level
+    above it with labels: a branch, its site or all addresses.
+
+    By default the addresses that a rule decides are the labelled ones.  Rules
+    pick out branches and say nothing of those beside them, so these labels
+    count only where a template fits the whole path; other addresses are allowed.
     """
-    added = ("host", "path", "rule", "rule_verdict", "s1", "s2", "s3", "template", "share", "rejected", "verdict", "site")
+    added = ("host", "path", "rule", "rule_verdict", "segments", "template", "share", "fits", "verdict", "site")
     pages = pages.select(*[c for c in pages.columns if c == url or c not in added])
     parts = with_segments(with_rule(with_parts(pages, url), rules))
     # subdomains of one site share their templates
     parts = parts.withColumn("site", F.regexp_extract("host", r"([^.]*\.[^.]*\.[^.]*|[^.]*\.[^.]*|[^.]*)$", 1))
     label = F.when(F.col("rule_verdict") == "block", 1).when(F.col("rule_verdict") == "allow", 0) if bad is None else bad
-    labelled = parts.select(F.col("site").alias("host"), "s1", "s2", "s3", label.cast("int").alias("bad"))
-    templates = learn_templates(labelled).select(
-        F.col("host").alias("site"), "s1", "s2", "s3", F.concat_ws("/", "site", "t1", "t2", "t3").alias("template"), "share", "rejected")
-    return parts.join(templates, ["site", "s1", "s2", "s3"], "left").withColumn("verdict", F.coalesce(
-        "rule_verdict", F.when(F.col("rejected"), "block"), F.lit("allow"))).drop("site", "s1", "s2", "s3", "rule_verdict", "rejected")
+    shares = template_shares(materialize(parts.groupBy("site", "segments").agg(
+        F.count(label).alias("n"), F.coalesce(F.sum(label.cast("int")), F.lit(0)).alias("bad"))))
+    if bad is None:
+        shares = shares.where("fits")
+    return parts.join(materialize(shares), ["site", "segments"], "left").withColumn("verdict", F.coalesce(
+        "rule_verdict", F.when(F.col("share") >= reject_at, "block"), F.lit("allow"))).drop("site", "segments", "rule_verdict", "fits")
 
 
 def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -51,6 +51,24 @@ def test_rules_and_templates_decide(spark):
     assert sorted(map(tuple, judged)) == [(False, "allow", 100), (True, "block", 100)]
 
 
+def test_unseen_paths_follow_the_closest_labelled_level(spark):
+    names = [a + b for a in "abcdefgh" for b in "klmnopqrst"]
+    rows = [(f"http://s.org/{n}/{k}", int(k == "spam")) for n in names for k in ("spam", "news")]
+    rows += [(f"http://bad.org/x/{n}", 1) for n in names] + [(f"http://good.org/x/{n}", 0) for n in names * 2]
+    new = {"http://s.org/unseen/spam": "block", "http://s.org/unseen/news": "allow", "http://bad.org/y": "block",
+           "http://bad.org/x/unseen/deeper": "block", "http://good.org/y": "allow", "http://new.org/": "allow"}
+    pages = spark.createDataFrame(rows + [(u, None) for u in new], "url string, label int")
+    judged = url_filter.judge(pages, (), bad=F.col("label")).where("label is null").collect()
+    assert {r["url"]: r["verdict"] for r in judged} == new
+    assert {r["url"]: r["template"] for r in judged}["http://s.org/unseen/spam"] == "s.org/*/spam"
+
+
+def test_rules_say_nothing_of_branches_beside_them(spark):
+    pages = spark.createDataFrame([(f"http://a.net/{k}/{i}",) for k in ("es", "en") for i in range(50)] + [("http://a.net",)], "url string")
+    judged = url_filter.judge(pages, (("net/es/", "block"),)).collect()
+    assert all((r["verdict"] == "block") == ("/es/" in r["url"]) for r in judged)
+
+
 def test_shards_are_even_and_gapless(spark):
     df = spark.createDataFrame([(i // 2, None) for i in range(1003)], "doc_id long, slot string")
     out = sharding.shuffle_into_shards(df, 7, [F.col("doc_id")], block_rows=60).toPandas()

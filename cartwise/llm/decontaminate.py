@@ -9,6 +9,10 @@ itself, and its smallest hashes are likely the window's too.  A window and an
 item that share one are a candidate, which exact shingle containment in the
 whole document decides.
 
+Items of a few shingles would often be missed that way.  They are looked up by
+the shingles themselves: so many of an item's rarest that a document which
+holds the item must have one of them.
+
 The windows' minima of a class are minima of two windows of the class below,
 so all classes together cost about one pass.  The items, not the documents,
 are broadcast, in blocks of bounded number.
@@ -34,6 +38,8 @@ from cartwise.sources.tables import read_table
 WORDS, CONTAINMENT = 5, 0.8
 #: Hash orders; an item of half its class's size, four fifths of it in a window, is missed once in 40,000 times.
 ORDERS = 48
+#: Items of fewer shingles than this are looked up without windows.
+FEW = 8
 #: Shingles of the smallest size class, and items broadcast at a time.
 SMALLEST, ITEMS_AT_ONCE = 16, 20_000
 
@@ -45,13 +51,14 @@ def _orders(shingles: np.ndarray) -> np.ndarray:
 
 
 class Items:
-    """Benchmark items of one shingle length, by size class."""
+    """Benchmark items of one shingle length: the short ones by shingle, the others by size class."""
 
-    def __init__(self, ids: list[int], sets: list[np.ndarray], words: int):
+    def __init__(self, ids: list[int], sets: list[np.ndarray], words: int, share: float):
         self.ids, self.sets, self.words = ids, sets, words
-        level = np.array([max(0, int(np.ceil(np.log2(len(s) / SMALLEST)))) for s in sets])
+        level = np.array([-1 if len(s) < FEW else max(0, int(np.ceil(np.log2(len(s) / SMALLEST)))) for s in sets])
+        self.short = self._by_shingle(np.flatnonzero(level < 0), share)
         self.classes = {}
-        for k in np.unique(level):
+        for k in np.unique(level[level >= 0]):
             own = np.flatnonzero(level == k)
             least = np.array([_orders(sets[i]).min(axis=0) for i in own])
             keys = (np.arange(ORDERS, dtype=np.uint64) << np.uint64(32) | least).ravel()
@@ -60,8 +67,41 @@ class Items:
             quick[np.arange(ORDERS), least & 0xFFFF] = True
             self.classes[int(k)] = (keys[order], np.repeat(own, ORDERS)[order], quick)
 
+    def _by_shingle(self, own: np.ndarray, share: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Sorted shingles, the item of each, and a quick test by their lowest bits."""
+        quick = np.zeros(1 << 20, dtype=bool)
+        if not len(own):
+            return np.empty(0, np.uint64), own, quick
+        values, counts = np.unique(np.concatenate([self.sets[i] for i in own]), return_counts=True)
+        keys, items = [], []
+        for i in own:
+            s = self.sets[i]
+            needed = next(k for k in range(1, len(s) + 1) if k / len(s) >= share or k == len(s))
+            rarest = s[np.argsort(counts[np.searchsorted(values, s)], kind="stable")[:len(s) - needed + 1]]
+            keys.append(rarest)
+            items.append(np.full(len(rarest), i))
+        shingles, holders = np.concatenate(keys), np.concatenate(items)
+        order = np.argsort(shingles, kind="stable")
+        quick[shingles & np.uint64(len(quick) - 1)] = True
+        return shingles[order], holders[order], quick
+
     def candidates(self, shingles: np.ndarray, starts: np.ndarray) -> set[tuple[int, int]]:
         """(document, item) pairs; documents are runs of ``shingles`` that begin at ``starts``."""
+        return self._short_candidates(shingles, starts) | (self._window_candidates(shingles, starts) if self.classes else set())
+
+    def _short_candidates(self, shingles: np.ndarray, starts: np.ndarray) -> set[tuple[int, int]]:
+        found: set[tuple[int, int]] = set()
+        keys, items, quick = self.short
+        if not len(keys):
+            return found
+        at = np.flatnonzero(quick[shingles & np.uint64(len(quick) - 1)])
+        a, b = np.searchsorted(keys, shingles[at]), np.searchsorted(keys, shingles[at], side="right")
+        owner = np.searchsorted(starts, at, side="right") - 1
+        for x in np.flatnonzero(b > a):
+            found.update((int(owner[x]), int(i)) for i in items[a[x]:b[x]])
+        return found
+
+    def _window_candidates(self, shingles: np.ndarray, starts: np.ndarray) -> set[tuple[int, int]]:
         found: set[tuple[int, int]] = set()
         lengths = np.diff(np.append(starts, len(shingles)))
         blocks = -(-lengths // SMALLEST)
@@ -109,7 +149,7 @@ def _held(texts: list[str | None], groups: list[Items], share: float) -> Iterato
                     yield a + some[d], items.ids[i], held
 
 
-def _item_blocks(items: DataFrame, id_col: str, text_col: str, words: int) -> Iterator[Broadcast]:
+def _item_blocks(items: DataFrame, id_col: str, text_col: str, words: int, share: float) -> Iterator[Broadcast]:
     """The items, prepared and broadcast, at most about ITEMS_AT_ONCE at a time."""
     items = items.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).where("text is not null")
     blocks = max(1, -(-items.count() // ITEMS_AT_ONCE))
@@ -123,14 +163,14 @@ def _item_blocks(items: DataFrame, id_col: str, text_col: str, words: int) -> It
                 ids.append(row["id"])
                 sets.append(np.unique(shingle_hashes(hashes, words)))
         if by_length:
-            yield items.sparkSession.sparkContext.broadcast([Items(i, s, n) for n, (i, s) in by_length.items()])
+            yield items.sparkSession.sparkContext.broadcast([Items(i, s, n, share) for n, (i, s) in by_length.items()])
 
 
 def contained_items(docs: DataFrame, items: DataFrame, words: int = WORDS, share: float = CONTAINMENT) -> DataFrame:
     """(doc_id, item_id, containment) for every item that a document holds."""
     schema = "doc_id long, item_id long, containment double"
     out = docs.sparkSession.createDataFrame([], schema)
-    for block in _item_blocks(items, "item_id", "text", words):
+    for block in _item_blocks(items, "item_id", "text", words, share):
         def run(batches: Iterator[pa.RecordBatch], block: Broadcast = block) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches, 1):
                 ids = batch.column(0).to_pylist()
@@ -146,7 +186,7 @@ def contained_items(docs: DataFrame, items: DataFrame, words: int = WORDS, share
 def remove_contaminated(docs: DataFrame, items: DataFrame, words: int = WORDS, share: float = CONTAINMENT) -> DataFrame:
     """``docs`` without the rows that hold an item."""
     at = docs.columns.index("text")
-    for block in _item_blocks(items, "item_id", "text", words):
+    for block in _item_blocks(items, "item_id", "text", words, share):
         def run(batches: Iterator[pa.RecordBatch], block: Broadcast = block) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches, at):
                 clean = np.ones(batch.num_rows, dtype=bool)

@@ -85,6 +85,15 @@ def test_items_are_found_by_exact_containment(spark):
     assert {r["doc_id"] for r in clean.collect()} == {d for d, _ in docs} - {d for d, _ in wanted}
 
 
+def test_short_items_are_found_in_long_documents(spark):
+    items = [(i, text(3 + i % 9)) for i in range(270)]
+    docs = [(i, f"{text(300)} {x} {text(300)}") for i, x in items]
+    found = decontaminate.contained_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                                          spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(i, i) for i, _ in items} <= {(r["doc_id"], r["item_id"]) for r in found}
+    assert all(r["containment"] >= 0.8 for r in found)
+
+
 def test_boilerplate_stays_in_one_document(spark):
     line, rare = "All rights reserved by the publisher.", "Seen on a few sites only, so it stays."
     rows = [(i, f"s{i % 12}", f"own text number {i}\n {line}" + (f"\n{rare}" if i < 7 else "")) for i in range(40)]

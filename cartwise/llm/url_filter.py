@@ -66,8 +66,8 @@ def with_rule(df: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
 
 
 def with_segments(df: DataFrame) -> DataFrame:
-    """Add the first three path segments as array ``segments``, variable ones as ``*``."""
-    segments = F.slice(F.filter(F.split("path", "/+"), lambda s: s != ""), 1, 3)
+    """Add the path segments as array ``segments``, variable ones as ``*``."""
+    segments = F.filter(F.split("path", "/+"), lambda s: s != "")
     return df.withColumn("segments", F.transform(segments, lambda s: F.when(s.rlike(_VARIABLE), F.lit("*")).otherwise(s)))
 
 

@@ -63,6 +63,13 @@ def test_unseen_paths_follow_the_closest_labelled_level(spark):
     assert {r["url"]: r["template"] for r in judged}["http://s.org/unseen/spam"] == "s.org/*/spam"
 
 
+def test_branches_may_part_deep_in_the_path(spark):
+    pages = spark.createDataFrame([(f"http://s.org/a/b/c/d/{k}/{i}", None if i > 80 else int(k == "bad"))
+                                   for k in ("bad", "good") for i in range(100)], "url string, label int")
+    judged = url_filter.judge(pages, (), bad=F.col("label")).groupBy(F.col("url").contains("/bad/"), "verdict").count().collect()
+    assert sorted(map(tuple, judged)) == [(False, "allow", 100), (True, "block", 100)]
+
+
 def test_rules_say_nothing_of_branches_beside_them(spark):
     pages = spark.createDataFrame([(f"http://a.net/{k}/{i}",) for k in ("es", "en") for i in range(50)] + [("http://a.net",)], "url string")
     judged = url_filter.judge(pages, (("net/es/", "block"),)).collect()

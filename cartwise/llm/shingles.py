@@ -3,7 +3,8 @@
 Words are runs of bytes other than space and the control characters 9 to 13,
 with A-Z lower-cased.  A word's hash is a polynomial over its bytes taken from
 one running sum, so a whole batch of texts is hashed without a Python loop
-over words.
+over words.  Long texts are hashed in blocks; a word that a block's edge cuts is
+carried on in the next one.
 """
 
 from __future__ import annotations
@@ -45,18 +46,26 @@ _POWERS, _INVERSES = _powers(_BASE, BYTES_AT_ONCE * 2), _powers(_INVERSE, BYTES_
 _BYTE_CODES = mix(_LOWER + np.uint64(1))
 
 
-def _hash_block(data: np.ndarray, space: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words in ``data`` (of their ``first`` bytes) and the places where they start."""
+def _hash_block(data: np.ndarray, space: np.ndarray, first: int, before: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Polynomials of the words in ``data`` (of their ``first`` bytes) and the places where they start.
+
+    Also the length of a word that the end of ``data`` may cut.  ``before``
+    bytes of a word at the very beginning lie in earlier blocks.
+    """
     inside = np.concatenate([[False], ~space[data], [False]])
     edges = np.flatnonzero(inside[1:] != inside[:-1])
     starts = edges[::2]
     ends = np.minimum(edges[1::2], starts + first)
+    goes_on = len(data) - int(starts[-1]) if inside[-2] else 0
+    if before and inside[1]:
+        ends[0] = min(int(edges[1]), max(0, first - before))
+        goes_on += before if goes_on == len(data) else 0
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(_BYTE_CODES[data] * _POWERS[:len(data)], dtype=np.uint64)])
-    return mix((sums[ends] - sums[starts]) * _INVERSES[starts]), starts
+    return (sums[ends] - sums[starts]) * _INVERSES[starts], starts, goes_on
 
 
 def _blocks(data: np.ndarray, space: np.ndarray) -> Iterator[tuple[int, int]]:
-    """Cuts of a long byte array at white space; only a single longer word is ever cut inside."""
+    """Cuts of a long byte array, at white space where there is some."""
     at = 0
     while len(data) - at > 2 * BYTES_AT_ONCE:
         spaces = np.flatnonzero(space[data[at + BYTES_AT_ONCE:at + 2 * BYTES_AT_ONCE]])
@@ -74,10 +83,18 @@ def word_hashes(texts: list[str | None], space: np.ndarray = _SPACE, first: int
     """
     encoded = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
     data = np.frombuffer(b"\n".join(encoded), dtype=np.uint8)
-    found = [(h, s + a) for a, b in _blocks(data, space) for h, s in [_hash_block(data[a:b], space, first)]]
+    found, before = [], 0
+    for a, b in _blocks(data, space):
+        sums, starts, goes_on = _hash_block(data[a:b], space, first, before)
+        if before and len(starts) and starts[0] == 0:  # the rest of the last block's last word
+            whole = next(h for h, _ in reversed(found) if len(h))
+            whole[-1] = (int(whole[-1]) + pow(_BASE, before, 1 << 64) * int(sums[0])) % (1 << 64)
+            sums, starts = sums[1:], starts[1:]
+        found.append((sums, starts + a))
+        before = goes_on
     hashes, starts = (np.concatenate(x) for x in zip(*found))
     lengths = np.fromiter(map(len, encoded), np.int64, len(encoded)) + 1
-    return hashes, np.searchsorted(starts, np.concatenate([[0], np.cumsum(lengths)]))
+    return mix(hashes), np.searchsorted(starts, np.concatenate([[0], np.cumsum(lengths)]))
 
 
 def shingle_hashes(words: np.ndarray, n: int) -> np.ndarray:
@@ -93,11 +110,7 @@ def shingle_hashes(words: np.ndarray, n: int) -> np.ndarray:
 
 
 def text_batches(texts: list[str | None], characters: int = BYTES_AT_ONCE // 2) -> Iterator[tuple[int, int]]:
-    """Ranges of texts of at most so many characters together, or one longer text.
-
-    By default several texts together never exceed what is hashed at once, so a
-    very long word is cut at the same places wherever its text lies.
-    """
+    """Ranges of texts of at most so many characters together, or one longer text."""
     at = total = 0
     for k, t in enumerate(texts):
         size = len(t or "") + 1

@@ -3,6 +3,7 @@ import re
 
 from cartwise.llm import decontaminate, line_dedup, similarity_join
 from cartwise.llm.components import connected_components
+from cartwise.llm.shingles import BYTES_AT_ONCE, word_hashes
 
 random.seed(4)
 VOCABULARY = [f"w{i}" for i in range(3000)]
@@ -50,6 +51,16 @@ def test_groups_equal_brute_force(spark, monkeypatch):
         assert got == {i: (len(sets[i]), wanted[i]) for i in range(len(rows))}
 
 
+def test_long_words_stay_whole():
+    long = ["ab" * (k * BYTES_AT_ONCE // 2) + end for k in (1, 2, 4, 5) for end in ("", "c")]
+    hashes, at = word_hashes([*long, " ".join(["x", *long, "y"]), "x y"])
+    assert list(at) == [*range(len(long) + 1), 2 * len(long) + 2, 2 * len(long) + 4]
+    assert len(set(hashes[:len(long)])) == len(long)
+    assert list(hashes[len(long):-2]) == [hashes[-2], *hashes[:len(long)], hashes[-1]]
+    cut, _ = word_hashes([long[-1], "ab" * 50, long[0]], first=100)
+    assert len(set(cut)) == 1
+
+
 def test_one_document_of_each_group_stays(spark):
     a, b = text(50), text(50)
     df = spark.createDataFrame([(5, a, 1), (3, a, 2), (9, b, 3), (None, a, 4), (7, None, 5), (8, None, 6)],

@@ -69,7 +69,7 @@ def _band_keys(shingles: np.ndarray, factors: np.ndarray, width: int) -> np.ndar
 
 
 def signatures(docs: DataFrame, words: int, threshold: float, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(id, n_shingles, set_key, lists) per row; set_key is NULL for an empty set."""
+    """(id, text_key, n_shingles, set_key, lists) per row; text_key is a hash of the text, set_key is NULL for an empty set."""
     count, width = bands(threshold)
     factors = np.random.default_rng(5).integers(0, 1 << 31, count * width, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -81,11 +81,12 @@ def signatures(docs: DataFrame, words: int, threshold: float, id_col: str = "doc
                 keys.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
                 lists.append(_band_keys(s, factors, width) if len(s) else [])
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()), pa.array(lists, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "set_key", "lists"])
+                [batch.column(0), batch.column(2), pa.array(sizes, pa.int64()), pa.array(keys, pa.binary()),
+                 pa.array(lists, pa.list_(pa.int64()))], ["id", "text_key", "n_shingles", "set_key", "lists"])
 
-    return docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text")).mapInArrow(
-        run, "id long, n_shingles long, set_key binary, lists array<long>")
+    text = F.col(text_col).cast("string")
+    return docs.select(F.col(id_col).cast("long").alias("id"), text.alias("text"), F.xxhash64(text).alias("text_key")).mapInArrow(
+        run, "id long, text_key long, n_shingles long, set_key binary, lists array<long>")
 
 
 def _sets(members: DataFrame, words: int) -> DataFrame:
@@ -150,17 +151,20 @@ def linked_groups(docs: DataFrame, words: int = 5, percent: int = 80, id_col: st
     """(id, n_shingles, component) per row of ``docs``: the smallest id reachable by links of similar documents."""
     signed = materialize(signatures(docs, words, percent / 100, id_col, text_col))
     classes = materialize(signed.where("set_key is not null and id is not null").groupBy("set_key").agg(
-        F.min("id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("lists").alias("lists")))
+        F.min(F.struct("id", "text_key")).alias("least"), F.first("n_shingles").alias("n_shingles"), F.first("lists").alias("lists")
+    ).select("set_key", F.col("least.id").alias("node"), F.col("least.text_key").alias("text_key"), "n_shingles", "lists"))
     postings = classes.select("node", F.explode("lists").alias("list"))
     shared = postings.groupBy("list").agg(F.min("node").alias("least"), F.max("node").alias("most")).where("least <> most")
     families = materialize(connected_components(postings.join(shared, "list").select("node", "least")))
 
-    members = families.join(classes.select("node", "set_key", "n_shingles"), "node")
+    members = families.join(classes.select("node", "text_key", "set_key", "n_shingles"), "node")
     blocks = members.groupBy("component").agg(F.greatest(
         F.ceil(F.count("*") / BLOCK_DOCUMENTS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
     members = members.drop("n_shingles").join(blocks, "component")
-    texts = docs.select(F.col(id_col).cast("long").alias("node"), F.col(text_col).cast("string").alias("text"))
-    found = _sets(texts.join(members, "node").dropDuplicates(["node", "set_key"]), words)
+    text = F.col(text_col).cast("string")
+    texts = docs.select(F.col(id_col).cast("long").alias("node"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    # an id may occur with several texts, each of a class of its own
+    found = _sets(texts.join(members, ["node", "text_key"]).dropDuplicates(["node", "text_key"]).drop("text_key"), words)
 
     def compare(cell: pa.Table) -> Iterator[pa.RecordBatch]:
         nodes = cell.column("node").to_pylist()

@@ -51,6 +51,14 @@ def test_groups_equal_brute_force(spark, monkeypatch):
         assert got == {i: (len(sets[i]), wanted[i]) for i in range(len(rows))}
 
 
+def test_texts_that_share_an_id_keep_their_links(spark):
+    pairs = [(text(100), text(100)) for _ in range(12)]
+    rows = [(i, t) for i, p in enumerate(pairs) for t in p] + [(100 + 2 * i + k, p[k] + " more") for i, p in enumerate(pairs) for k in (0, 1)]
+    out = similarity_join.linked_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(out) == len(rows)
+    assert all(r["component"] == (r["id"] if r["id"] < 100 else (r["id"] - 100) // 2) for r in out)
+
+
 def test_long_words_stay_whole():
     long = ["ab" * (k * BYTES_AT_ONCE // 2) + end for k in (1, 2, 4, 5) for end in ("", "c")]
     hashes, at = word_hashes([*long, " ".join(["x", *long, "y"]), "x y"])

@@ -17,8 +17,9 @@ enough lines.
    that shares several cells counts in the first table only, so links are
    counted in place and never written out one by one.
 
-Large cells are compared in blocks.  A vector that is NULL, zero, of another
-length than most or holds NULL or non-finite components links with nothing.
+Large cells are compared in blocks.  Vectors of each length are searched on
+their own.  A vector that is NULL, zero or holds NULL or non-finite components
+links with nothing.
 Rows without id are left out of the comparison.
 """
 
@@ -94,16 +95,9 @@ def _points(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
     return vectors.select(F.col(id_col).cast("long").alias("id"), F.when(usable, v).alias("v")).mapInArrow(run, "id long, point binary")
 
 
-def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
-    """(id, n_links, component) per row: vectors linked directly, and the smallest id reachable."""
-    rows = materialize(_points(vectors, id_col, vector_col))
-    points = materialize(rows.where("point is not null and id is not null").groupBy("point").agg(
-        F.min("id").alias("node"), F.count("*").alias("weight")))
-    common = points.groupBy(F.length("point").alias("bytes")).count().orderBy(F.desc("count"), "bytes").first()
-    if common is None:
-        return rows.select("id", F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
-    size = common["bytes"] // 8
-    lines, tables = routing(common["count"], cosine)
+def _links(points: DataFrame, size: int, count: int, cosine: float) -> DataFrame:
+    """(a, b, n) among the ``count`` points of ``size`` components: n links of a where b is NULL, else a and b are in one group."""
+    lines, tables = routing(count, cosine)
     rng = np.random.default_rng(23)
     routes, offsets = rng.normal(size=(size, tables * lines)), rng.uniform(0, INTERVAL, tables * lines)
     counted, least = rng.normal(size=(size, LINES)), least_collisions(cosine)
@@ -156,7 +150,17 @@ def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id"
             [pa.array([*nodes[some].tolist(), *x], pa.int64()), pa.array([*[None] * len(some), *y], pa.int64()),
              pa.array([*links[some].astype(int).tolist(), *[0] * len(x)], pa.int64())], ["a", "b", "n"])
 
-    found = materialize(compare_in_cells(members, "cell", "node", "blocks", compare, "a long, b long, n long"))
+    return materialize(compare_in_cells(members, "cell", "node", "blocks", compare, "a long, b long, n long"))
+
+
+def near_vectors(vectors: DataFrame, cosine: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+    """(id, n_links, component) per row: vectors linked directly, and the smallest id reachable."""
+    rows = materialize(_points(vectors, id_col, vector_col))
+    points = materialize(rows.where("point is not null and id is not null").groupBy("point").agg(
+        F.min("id").alias("node"), F.count("*").alias("weight")))
+    found = vectors.sparkSession.createDataFrame([], "a long, b long, n long")
+    for length in points.groupBy(F.length("point").alias("bytes")).count().where("count > 1").collect():
+        found = found.unionByName(_links(points, length["bytes"] // 8, length["count"], cosine))
     counts = found.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("n"))
     groups = connected_components(found.where("b is not null").select("a", "b"))
     named = points.join(counts, "node", "left").join(groups, "node", "left").select(

@@ -107,6 +107,14 @@ def test_vector_groups_equal_brute_force(spark):
     assert all(near[i, out[i][1]] or out[i][0] for i in range(len(v)))
 
 
+def test_vectors_of_every_length_are_compared(spark):
+    rng = np.random.default_rng(3)
+    rows = [(10 * n + k, (c + rng.normal(0, 0.001, n)).tolist()) for n in (8, 24) for c in [rng.normal(size=n)] for k in range(4)]
+    out = {r["id"]: (r["n_links"], r["component"]) for r in vector_dedup.near_vectors(
+        spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert out == {i: (3, i // 10 * 10) for i, _ in rows}
+
+
 def labelled(spark, make, n=600):
     rows = [(i, make(i % 2), "en", i % 2) for i in range(n)]
     docs = spark.createDataFrame([r[:3] for r in rows] + [(n + 1, None, None), (n + 2, "", "en")], "doc_id long, text string, lang string")

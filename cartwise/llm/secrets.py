@@ -87,8 +87,9 @@ def find_secrets(df: DataFrame, text: str = "text", scope: int = SCOPE) -> DataF
     role = F.element_at(F.array(*[F.lit(v[2]) for v in KINDS.values()]), F.col("part.rank") + 1)
     part = lambda spans: rows.where(F.size("_weak") > 0).select(
         "_row", F.explode(spans).alias("part")).distinct().withColumn("role", role)
-    weak = part(F.col("_weak")).withColumn("cell", F.floor(F.col("part.start") / scope))
-    near = F.sequence(F.floor((F.col("part.start") - scope) / scope) - 1, F.floor((F.col("part.end") + scope) / scope))
+    inside = F.sequence(F.floor(F.col("part.start") / scope), F.floor(F.col("part.end") / scope))
+    weak = part(F.col("_weak")).withColumn("cell", F.explode(inside))
+    near = F.sequence(F.floor((F.col("part.start") - scope) / scope), F.floor((F.col("part.end") + scope) / scope))
     other = part(F.concat("base", "_weak")).withColumn("cell", F.explode(near)).select(
         "_row", "cell", F.col("part").alias("by"), F.col("role").alias("by_role"))
     completes = ((F.col("role") == "secret") != (F.col("by_role") == "secret")) & (

@@ -36,6 +36,13 @@ def test_weak_parts_need_others_nearby(spark):
     assert sorted((r["doc_id"], len(r["base"]), len(r["spans"])) for r in out) == [(1, 1, 2), (2, 1, 1), (3, 0, 0), (3, 0, 0)]
 
 
+def test_long_weak_parts_are_linked_at_their_end(spark):
+    # invented address and key
+    rows = [(n, f"https://files.example.com/{'x/' * n} token=abcdef123456") for n in (10, 400, 3000)]
+    out = secrets.find_secrets(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [(len(r["base"]), len(r["spans"])) for r in out] == [(1, 2)] * 3
+
+
 def test_rules_and_templates_decide(spark):
     urls = ["https://WWW.Example.com/en/1?x=/fr/", "http://a.example.com/en/2", "ftp://example.com", "http://b.net/es/", "http://b.net/esx",
             None, "no address", "://x.com?/en", "http://notexample.com/en/5", "http://net/fr/9#z"]

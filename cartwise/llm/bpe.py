@@ -43,11 +43,16 @@ VOCABULARY_FILE = "word_bpe_49k.json"
 #: Distinct pieces of text remembered between batches by one Python worker.
 PIECES_KEPT = 200_000
 
-_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+")
+#: The last alternative is the mark between two pieces of text.
+_WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\n")
 #: str.split() also cuts at these four control characters, which are not white space for the vocabulary.
 _SEPARATORS = regex.compile("[\x1c-\x1f]")
 _SPACES = regex.compile("[\t-\r \x85\xa0  -     　]+")
-_NO_RANK = np.iinfo(np.int64).max
+_NO_RANK = 1 << 30
+#: Words of more characters are merged one by one, with a heap.
+LONG_WORD = 48
+_HASH_BASE, _HASH_MIX = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
+_INVERSE_BASE = pow(_HASH_BASE, -1, 1 << 64)
 
 
 def _byte_characters() -> list[str]:
@@ -57,6 +62,46 @@ def _byte_characters() -> list[str]:
     return [chr(b if b in plain else next(spare)) for b in range(256)]
 
 
+def pick_runs(values: np.ndarray, lengths: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """The chosen ``runs`` of ``values``, one after the other, where run i has lengths[i] values."""
+    own = lengths[runs]
+    ends, starts = np.cumsum(own), (np.cumsum(lengths) - lengths)[runs]
+    return values[np.arange(int(own.sum())) + np.repeat(starts - (ends - own), own)]
+
+
+class _Substrings:
+    """Hashes of any parts of many strings, from one running sum."""
+
+    def __init__(self, strings: list[str]):
+        self.codes = np.frombuffer("".join(strings).encode("utf-16-le"), dtype=np.uint16)
+        self.lengths = np.fromiter(map(len, strings), np.int64, len(strings))
+        self.ends = np.cumsum(self.lengths)
+        self.starts = self.ends - self.lengths
+        powers = np.full((2, len(self.codes) + 1), [[_HASH_BASE], [_INVERSE_BASE]], dtype=np.uint64)
+        powers[:, 0] = 1
+        powers, self._inverse = np.multiply.accumulate(powers, axis=1)
+        mixed = (self.codes + np.uint64(1)) * np.uint64(_HASH_MIX)
+        self._sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum((mixed ^ (mixed >> np.uint64(29))) * powers[:-1], dtype=np.uint64)])
+
+    def hashes(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return (self._sums[ends] - self._sums[starts]) * self._inverse[starts]
+
+
+class _Tokens:
+    """Token ids found by the hash of their characters."""
+
+    def __init__(self, ids: dict[str, int]):
+        own = _Substrings(list(ids))
+        hashes = own.hashes(own.starts, own.ends)
+        order = np.argsort(hashes)
+        self._hashes, self._ids = hashes[order], np.array(list(ids.values()), dtype=np.int64)[order]
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The ids, -1 where there is no such token."""
+        at = np.minimum(np.searchsorted(self._hashes, hashes), len(self._hashes) - 1)
+        return np.where(self._hashes[at] == hashes, self._ids[at], -1)
+
+
 class Vocabulary:
     """Token tables of one vocabulary file, with exact, speculative and batched encoding."""
 
@@ -66,105 +111,146 @@ class Vocabulary:
         self.suffix = model["end_of_word_suffix"]
         self.ids: dict[str, int] = model["vocab"]
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        size = 1 + max([*self.ids.values(), *self.special.values()])
-        self.size = size
+        self.unknown = 1 + max([*self.ids.values(), *self.special.values()])
+        self.size = self.unknown + 1
         self.merges: dict[tuple[int, int], tuple[int, int]] = {}
         for rank, (a, b) in enumerate(m.split(" ") if isinstance(m, str) else m for m in model["merges"]):
             self.merges.setdefault((self.ids[a], self.ids[b]), (rank, self.ids[a + b]))
-        keys = np.array([a * size + b for a, b in self.merges], dtype=np.int64)
+        keys = np.array([a * self.size + b for a, b in self.merges], dtype=np.int64)
         order = np.argsort(keys)
         self._pair_keys = keys[order]
         self._pair_ranks = np.array([r for r, _ in self.merges.values()], dtype=np.int64)[order]
+        self._merged = np.zeros(len(model["merges"]), dtype=np.int64)
+        for rank, token in self.merges.values():
+            self._merged[rank] = token
         self._bytes = _byte_characters()
+        self._inner_ids, self._final_ids = (np.array([self.ids.get(chr(c) + end, self.unknown) for c in range(512)])
+                                            for end in ("", self.suffix))
         self._special_pattern = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
         self._learn_splits()
+        self._forget()
+
+    def _forget(self) -> None:
         self._index: dict[str, int] = {}
-        self._pool = [np.zeros(0, np.int32)]
-        self._lengths: list[int] = []
+        self._pool, self._lengths = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
     def _learn_splits(self) -> None:
         """For each token its last merge, and the tokens that a greedy match may propose.
 
         A token is proposed only if merging its own characters gives that token back.
         """
-        self.left = np.arange(self.size)
-        self.right = np.arange(self.size)
+        ends = [t.endswith(self.suffix) and t != self.suffix for t in self.ids]
+        bodies = [t[:-len(self.suffix)] if e else t for t, e in zip(self.ids, ends)]
+        known = [k for k, b in enumerate(bodies) if b.isprintable() and all(ord(c) < 512 for c in b)]
+        words = _Substrings([bodies[k] for k in known])
+        merged, lengths, last = self._merge_all(self._characters(words, np.array(ends)[known]), words.lengths)
+        own = np.fromiter(self.ids.values(), np.int64, len(self.ids))[known]
+        whole = lengths == 1
+        whole[whole] = merged[(np.cumsum(lengths) - lengths)[whole]] == own[whole]
+        self.left, self.right = np.arange(self.size), np.arange(self.size)
         self.rank = np.full(self.size, -1, dtype=np.int64)
-        self.inner: dict[str, int] = {}
-        self.final: dict[str, int] = {}
-        for token, i in self.ids.items():
-            ends = token.endswith(self.suffix) and token != self.suffix
-            body = token[:-len(self.suffix)] if ends else token
-            merged, last = self._merge(self._characters(body, ends))
-            if merged == [i]:
-                if last:
-                    self.left[i], self.right[i], self.rank[i] = last
-                (self.final if ends else self.inner)[body] = i
-        self.longest: dict[str, int] = {}  # of the tokens that begin with these two characters
-        for body in self.inner:
-            self.longest[body[:2]] = max(self.longest.get(body[:2], 1), len(body))
-
-    def _characters(self, word: str, ends: bool = True) -> list[int]:
-        ids = [self.ids.get(c, -1) for c in word]
-        if ends and word:
-            ids[-1] = self.ids.get(word[-1] + self.suffix, -1)
+        split = whole & (last[2] >= 0)
+        self.left[own[split]], self.right[own[split]], self.rank[own[split]] = last[:, split]
+        tables: tuple[dict[str, int], dict[str, int]] = ({}, {})
+        self.longest = np.ones((512, 512), dtype=np.int64)  # of the tokens that begin with these two characters
+        for k, i in zip(np.array(known)[whole].tolist(), own[whole].tolist()):
+            tables[ends[k]][bodies[k]] = i
+            if not ends[k] and len(bodies[k]) > 1:
+                two = ord(bodies[k][0]), ord(bodies[k][1])
+                self.longest[two] = max(self.longest[two], len(bodies[k]))
+        self.inner, self.final = map(_Tokens, tables)
+
+    def _characters(self, words: _Substrings, ends: np.ndarray | bool = True) -> np.ndarray:
+        """The ids of the single characters of all words; the last ones carry the suffix where ``ends``."""
+        ids = self._inner_ids[words.codes]
+        last = words.ends[(words.lengths > 0) & ends] - 1
+        ids[last] = self._final_ids[words.codes[last]]
         return ids
 
-    def _merge(self, ids: list[int]) -> tuple[list[int], tuple[int, int, int] | None]:
-        """Exact merging: the best-ranked pair first, the leftmost of equals; also the last merge made."""
-        if len(ids) > 48:
-            return self._merge_long(ids)
-        last, merges, none = None, self.merges, (_NO_RANK, -1)
-        found = [merges.get(p, none) for p in zip(ids, ids[1:])]
-        while found:
-            best = min(found)
-            if best is none:
-                break
-            k = found.index(best)
-            last = (ids[k], ids[k + 1], best[0])
-            ids[k:k + 2] = [best[1]]
-            del found[k]
-            if k:
-                found[k - 1] = merges.get((ids[k - 1], ids[k]), none)
-            if k < len(found):
-                found[k] = merges.get((ids[k], ids[k + 1]), none)
-        return ids, last
-
-    def _merge_long(self, ids: list[int]) -> tuple[list[int], tuple[int, int, int] | None]:
-        """The same with a heap of pairs, for words of thousands of characters."""
-        n, merges, last = len(ids), self.merges, None
+    def _ranks(self, ids: np.ndarray, owner: np.ndarray, at: np.ndarray) -> np.ndarray:
+        """The merge ranks of the pairs that begin at these places; none across words."""
+        after = np.minimum(at + 1, len(ids) - 1)
+        keys = ids[at] * self.size + ids[after]
+        found = np.minimum(np.searchsorted(self._pair_keys, keys), len(self._pair_keys) - 1)
+        good = (self._pair_keys[found] == keys) & (owner[at] == owner[after]) & (at < after)
+        return np.where(good, self._pair_ranks[found], _NO_RANK)
+
+    def _merge_all(self, ids: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Exact merging of many words side by side: in each, the best-ranked pair first, the leftmost of equals.
+
+        Gives the merged ids, their number in each word, and each word's last merge (left, right, rank).
+        """
+        owner = np.repeat(np.arange(len(lengths)), lengths)
+        last = np.full((3, len(lengths)), -1, dtype=np.int64)
+        done: list[tuple[np.ndarray, np.ndarray]] = [(ids[:0], owner[:0])]
+        rank = self._ranks(ids, owner, np.arange(len(ids)))
+        while len(ids):
+            starts = np.flatnonzero(np.concatenate([[True], owner[1:] != owner[:-1]]))
+            best = np.minimum.reduceat(rank << 32 | np.arange(len(ids)), starts)
+            goes_on = best >> 32 < _NO_RANK
+            keep = np.repeat(goes_on, np.diff(np.append(starts, len(ids))))
+            done.append((ids[~keep], owner[~keep]))
+            at, found = best[goes_on] & 0xFFFFFFFF, best[goes_on] >> 32
+            last[:, owner[at]] = ids[at], ids[at + 1], found
+            ids[at] = self._merged[found]
+            keep[at + 1] = False
+            at = np.cumsum(keep)[at] - 1
+            ids, owner, rank = ids[keep], owner[keep], rank[keep]
+            changed = np.concatenate([at, at[at > 0] - 1])
+            rank[changed] = self._ranks(ids, owner, changed)
+        return (*self._in_order(done, len(lengths)), last)
+
+    @staticmethod
+    def _in_order(parts: list[tuple[np.ndarray, np.ndarray]], words: int) -> tuple[np.ndarray, np.ndarray]:
+        """(ids, number in each word) from parts of (ids, word), which hold a word's ids in their order."""
+        ids, owner = (np.concatenate(x) for x in zip(*parts))
+        return ids[np.argsort(owner, kind="stable")], np.bincount(owner, minlength=words)
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same for one word with a heap of pairs, for thousands of characters."""
+        n, merges = len(ids), self.merges
         after, before = [*range(1, n), -1], [*range(-1, n - 1)]
         heap = [(merges[p][0], k, *p) for k, p in enumerate(zip(ids, ids[1:])) if p in merges]
         heapify(heap)
         while heap:
-            rank, k, a, b = heappop(heap)
+            _, k, a, b = heappop(heap)
             m = after[k]
             if ids[k] != a or m < 0 or ids[m] != b:
                 continue
-            last = (a, b, rank)
-            ids[k], ids[m], after[k] = merges[a, b][1], -2, after[m]
+            ids[k], ids[m], after[k] = merges[a, b][1], -1, after[m]
             if after[m] >= 0:
                 before[after[m]] = k
             for x, y in ((before[k], k), (k, after[k])):
                 if x >= 0 and y >= 0 and (ids[x], ids[y]) in merges:
                     heappush(heap, (merges[ids[x], ids[y]][0], x, ids[x], ids[y]))
-        return [i for i in ids if i != -2], last
-
-    def _propose(self, word: str) -> list[int]:
-        """Greedy longest match from the left; empty if it gets stuck."""
-        out, at, n, inner, longest = [], 0, len(word), self.inner, self.longest
-        while True:
-            rest = self.final.get(word[at:])
-            if rest is not None:
-                return [*out, rest]
-            for end in range(min(n - 1, at + longest.get(word[at:at + 2], 1)), at, -1):
-                token = inner.get(word[at:end])
-                if token is not None:
-                    out.append(token)
-                    at = end
-                    break
-            else:
-                return []
+        return [i for i in ids if i >= 0]
+
+    def _propose(self, words: _Substrings, live: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Greedy longest match from the left of all ``live`` words at once, as (ids, word); a word may get stuck.
+
+        Each round finds one token of every word.
+        """
+        found: list[tuple[np.ndarray, np.ndarray]] = []
+        at = words.starts[live]
+        while len(live):
+            ends = words.ends[live]
+            token = self.final.find(words.hashes(at, ends))
+            found.append((token[token >= 0], live[token >= 0]))
+            live, at, ends = live[token < 0], at[token < 0], ends[token < 0]
+            after = np.minimum(at + 1, len(words.codes) - 1)
+            length = np.minimum(ends - at - 1, self.longest[words.codes[at], words.codes[after]])
+            token, open_ = np.full(len(live), -1), np.flatnonzero(length > 0)
+            while len(open_):
+                token[open_] = self.inner.find(words.hashes(at[open_], at[open_] + length[open_]))
+                open_ = open_[token[open_] < 0]
+                length[open_] -= 1
+                open_ = open_[length[open_] > 0]
+            good = token >= 0
+            live, at = live[good], (at + length)[good]
+            found.append((token[good], live))
+        ids, owner = (np.concatenate(x) for x in zip(*found)) if found else (live, live)
+        order = np.argsort(owner, kind="stable")
+        return ids[order], owner[order]
 
     def compatible(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
         """Whether merging leaves the boundary between tokens a[i] and b[i] in place.
@@ -189,41 +275,46 @@ class Vocabulary:
             live = live[on]
         return good
 
-    def encode_words(self, words: list[str]) -> list[list[int]]:
-        """Token ids of words written in byte characters."""
-        proposed = [self._propose(w) for w in words]
-        lengths = np.fromiter(map(len, proposed), np.int64, len(words))
-        flat = np.fromiter(chain.from_iterable(proposed), np.int64, int(lengths.sum()))
-        owner = np.repeat(np.arange(len(words)), lengths)
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of words written in byte characters, one after the other, and their number in each word."""
+        parts = _Substrings(words)
+        short = parts.lengths <= LONG_WORD
+        ids, owner = self._propose(parts, np.flatnonzero(short & (parts.lengths > 0)))
+        covered = np.zeros(len(words), dtype=bool)
+        final = np.flatnonzero(np.append(owner[1:] != owner[:-1], True)) if len(owner) else owner
+        covered[owner[final]] = np.isin(ids[final], self.final._ids)
         inside = np.flatnonzero(owner[1:] == owner[:-1])
-        good = self.compatible(flat[inside], flat[inside + 1])
-        failed = lengths == 0
-        failed[owner[inside[~good]]] = True
-        for k in np.flatnonzero(failed):
-            proposed[k] = self._merge(self._characters(words[k]))[0]
-        return proposed
-
-    def _words(self, piece: str) -> list[str]:
-        piece = unicodedata.normalize("NFC", piece)
-        piece = "".join(c.lower() for c in piece) if "Σ" in piece else piece.lower()
-        code = self._bytes
-        return [w if w.isascii() and w.isprintable() else "".join(code[b] for b in w.encode())
-                for w in _WORDS.findall(piece)]
+        good = self.compatible(ids[inside], ids[inside + 1])
+        covered[owner[inside[~good]]] = False
+        own = covered[owner]
+        found = [(ids[own], owner[own])]
+        failed = np.flatnonzero(short & ~covered)
+        if len(failed):
+            merged, lengths, _ = self._merge_all(pick_runs(self._characters(parts), parts.lengths, failed), parts.lengths[failed])
+            found.append((merged, np.repeat(failed, lengths)))
+        for k in np.flatnonzero(~short):
+            merged = np.array(self._merge_long(self._characters(_Substrings([words[k]])).tolist()))
+            found.append((merged, np.full(len(merged), k)))
+        return self._in_order(found, len(words))
 
     def _learn(self, pieces: list[str]) -> None:
-        words = [[] if p in self.special else self._words(p) for p in pieces]
-        distinct = list(dict.fromkeys(chain.from_iterable(words)))
-        encoded = dict(zip(distinct, self.encode_words(distinct)))
-        flat: list[int] = []
-        for piece, own in zip(pieces, words):
-            before = len(flat)
-            if piece in self.special:
-                flat.append(self.special[piece])
-            for w in own:
-                flat += encoded[w]
-            self._index[piece] = len(self._lengths)
-            self._lengths.append(len(flat) - before)
-        self._pool.append(np.array(flat, dtype=np.int32))
+        """Encode new pieces of text together and remember them."""
+        special = [p for p in pieces if p in self.special]
+        plain = [p for p in pieces if p not in self.special] if special else pieces
+        joined = unicodedata.normalize("NFC", "\n".join(plain))
+        joined = "".join(c.lower() for c in joined) if "Σ" in joined else joined.lower()
+        found = _WORDS.findall(joined)
+        number = {w: k for k, w in enumerate(dict.fromkeys(["\n", *found]))}
+        word = np.fromiter(map(number.__getitem__, found), np.int64, len(found))
+        code = self._bytes
+        ids, lengths = self.encode_words(["" if w == "\n" else w if w.isascii() and w.isprintable() else "".join(code[b] for b in w.encode())
+                                          for w in number])
+        edges = np.concatenate([[0], np.flatnonzero(word == 0), [len(word)]])[:len(plain) + 1]
+        tokens = np.concatenate([[0], np.cumsum(lengths[word])])[edges]
+        self._pool = np.concatenate([self._pool, pick_runs(ids, lengths, word), [self.special[p] for p in special]]).astype(np.int32)
+        first = len(self._lengths)
+        self._lengths = np.concatenate([self._lengths, np.diff(tokens), np.ones(len(special), np.int64)])
+        self._index.update(zip(chain(plain, special), range(first, len(self._lengths))))
 
     def _pieces(self, text: str | None) -> list[str]:
         if not text:
@@ -239,22 +330,16 @@ class Vocabulary:
     def encode(self, texts: list[str | None]) -> pa.ListArray:
         """Token ids of each text, as one Arrow list array."""
         if len(self._index) > PIECES_KEPT:
-            self._index, self._pool, self._lengths = {}, [np.zeros(0, np.int32)], []
+            self._forget()
         split = [self._pieces(t) for t in texts]
         fresh = set(chain.from_iterable(split)).difference(self._index)
         if fresh:
             self._learn(list(fresh))
-        self._pool = [np.concatenate(self._pool)]
-        lengths = np.array(self._lengths, dtype=np.int64)
-        starts = np.cumsum(lengths) - lengths
         counts = np.fromiter(map(len, split), np.int64, len(split))
         piece = np.fromiter(map(self._index.__getitem__, chain.from_iterable(split)), np.int64, int(counts.sum()))
-        own = lengths[piece]
-        ends = np.cumsum(own)
-        total = int(ends[-1]) if len(ends) else 0
-        ids = self._pool[0][np.arange(total) + np.repeat(starts[piece] - (ends - own), own)] if total else self._pool[0][:0]
-        offsets = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(counts)])]
-        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))
+        ends = np.concatenate([[0], np.cumsum(self._lengths[piece])])
+        offsets = ends[np.concatenate([[0], np.cumsum(counts)])]
+        return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(pick_runs(self._pool, self._lengths, piece), pa.int32()))
 
 
 def join_tokens(tokens: pa.ListArray, strings: pa.Array) -> pa.Array:
@@ -332,8 +417,7 @@ def token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: the number of its tokens, and digests of its ids and of the text they decode to."""
     vocabulary = read_vocabulary()
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    ids = encode(docs, vocabulary).select(
-        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), " "), 256).alias("ids_sha256"), "tokens")
-    return decode(ids, vocabulary).select(
-        "doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+    ids = F.array_join(F.col("tokens").cast("array<string>"), " ")
+    return encode_and_decode(docs, vocabulary).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"), F.sha2(ids, 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"))

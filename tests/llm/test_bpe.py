@@ -1,4 +1,5 @@
 import os
+import random
 
 import pytest
 from tokenizers import Tokenizer
@@ -30,11 +31,14 @@ def test_ids_and_decoded_text_equal_the_library(spark, reference):
     assert bpe.encode_and_decode(df, vocabulary).collect() == rows
 
 
-def test_proposals_that_pass_are_exact():
+def test_words_of_every_length_are_exact(reference):
     v = bpe.Vocabulary(bpe.read_vocabulary())
-    words = ["lowering", "unbelievable", "thththere", "aaaaaaa", "onthering", "q", "strengthsthere"]
-    assert v.encode_words(words) == [v._merge(v._characters(w))[0] for w in words]
-    assert v._merge_long(v._characters("onthering"))[0] == v._merge(v._characters("onthering"))[0]
+    random.seed(8)
+    parts = ["th", "e", "ing", "un", "str", "q", "zz", "ous", "x", "lower", "believ", "able", "ä", "'s", "7"]
+    texts = ["".join(random.choices(parts, k=n)) for n in range(1, 40) for _ in range(30)]
+    tokens = v.encode([*texts, " ".join(texts)]).to_pylist()
+    assert tokens == [reference.encode(t, add_special_tokens=False).ids for t in [*texts, " ".join(texts)]]
+    assert v.encode(texts[::-1]).to_pylist() == tokens[-2::-1]  # from memory
 
 
 def test_empty_table(spark):

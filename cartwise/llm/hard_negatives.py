@@ -50,7 +50,8 @@ class Block:
 
     def __init__(self, ids: np.ndarray, labels: np.ndarray, vectors: np.ndarray):
         by_id = np.argsort(ids)
-        self.ids, self.labels, self.vectors = ids[by_id], labels[by_id], vectors[by_id]
+        self.ids, self.labels = ids[by_id], labels[by_id]
+        self.vectors = vectors[by_id].astype(np.float64)  # whole numbers below 2**53: sums are exact, and much faster
         self.lists = np.argsort(self.vectors, axis=0, kind="stable").astype(np.int32)
 
     def search(self, anchor: np.ndarray, allowed: np.ndarray, low: np.ndarray, high: np.ndarray, count: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -58,13 +59,14 @@ class Block:
         used = np.flatnonzero(anchor)
         lists = self.lists[:, used]
         lists = np.where(anchor[used] > 0, lists[::-1], lists)  # the better end first
+        anchor = anchor.astype(np.float64)
         scores, met = np.zeros(len(self.ids), dtype=np.int64), np.zeros(len(self.ids), dtype=bool)
         depth, step = 0, FIRST_DEPTH
         last = np.full(len(low), np.iinfo(np.int64).min)
-        while depth < len(lists):
-            rows = np.unique(lists[depth:depth + step])
-            rows = rows[~met[rows]]
-            met[rows] = True
+        while depth < len(lists) and not met.all():
+            fresh = ~met
+            met[lists[depth:depth + step]] = True
+            rows = np.flatnonzero(fresh & met)
             scores[rows] = self.vectors[rows] @ anchor
             depth, step = min(depth + step, len(lists)), step * 2
             threshold = int(self.vectors[lists[depth - 1], used] @ anchor[used])

@@ -30,14 +30,14 @@ from functools import lru_cache
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.llm.labelled import in_part
 from cartwise.llm.shingles import small_batches, text_batches
 from cartwise.sources.tables import read_table
 
-#: Documents sampled for each language, and the longest text among them in characters.
+#: Documents sampled for each language, about, and the longest text among them in characters.
 DOCUMENTS_PER_LANGUAGE, TRAINING_CHARS = 1_000, 60_000
 #: Hashed letter triples told apart.
 TRIPLES = 1 << 16
@@ -197,14 +197,14 @@ class LanguageModel:
 
 
 def fit_languages(docs: DataFrame, per_language: int = DOCUMENTS_PER_LANGUAGE) -> LanguageModel:
-    """Learn from at most ``per_language`` documents of each value of column ``lang``, the same ones each time.
+    """Learn from about ``per_language`` documents of each value of column ``lang`` (all, if fewer), picked by a hash of their id.
 
     Rows without language, id or text, and texts beyond TRAINING_CHARS characters, are left out.
     """
     known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & (F.length("text") <= TRAINING_CHARS))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    picked = known.select("lang", "doc_id").withColumn("_at", F.row_number().over(order)).where(F.col("_at") <= per_language)
-    sample = known.select("lang", "doc_id", "text").join(picked.select("lang", "doc_id").distinct(), ["lang", "doc_id"], "left_semi")
+    sizes = known.groupBy(F.col("lang").alias("_lang")).agg(F.count("*").alias("_n"))  # one row per language
+    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) * F.col("_n") < per_language * (1 << 30)
+    sample = known.join(F.broadcast(sizes), (F.col("lang") == F.col("_lang")) & chosen)
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         seen: dict[str, np.ndarray] = {}

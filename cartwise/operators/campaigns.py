@@ -57,6 +57,43 @@ def campaign_events(tx: DataFrame, participation: DataFrame, pre_days: int = PRE
         (dur_s / F.col("campaign_duration_days")).alias("dur_spend_per_day"))
 
 
+def controlled_lift(tx: DataFrame, campaigns: DataFrame, participation: DataFrame, segments: DataFrame, last: DataFrame,
+                    pre_days: int = PRE_DAYS, least: int = 10) -> DataFrame:
+    """Per campaign and segment: the change in daily spend and trips of assigned households less that of others.
+
+    Households count that bought something in the ``pre_days`` before the campaign.
+    Each day of a campaign (a small table) meets the households' days of shopping,
+    so only households active around a campaign are summed for it.  Means are NULL
+    where either group has fewer than ``least`` households.  ``last`` holds the last day of the data.
+    """
+    windows = campaigns.crossJoin(F.broadcast(last)).withColumn("until", F.least("end_day", "max_day")).where("start_day <= until")
+    days = windows.select("campaign_id", "campaign_type", "start_day", "until",
+                          F.explode(F.sequence(F.col("start_day") - pre_days, "until")).alias("day"))
+    before = F.col("day") < F.col("start_day")
+    keys = ["campaign_id", "campaign_type", "start_day", "until"]
+    sums = daily_activity(tx).join(F.broadcast(days), "day").groupBy("household_key", *keys).agg(
+        F.count_if(before).alias("seen"),
+        *(F.coalesce(F.sum(F.when(part, F.col(c))), F.lit(0)).cast("double").alias(f"{name}_{c}")
+          for name, part in (("pre", before), ("during", ~before)) for c in ("spend", "baskets"))).where("seen > 0")
+    length = F.col("until") - F.col("start_day") + 1
+    treated = participation.select("household_key", "campaign_id").distinct().withColumn("treated", F.lit(True))
+    arms = sums.join(treated, ["household_key", "campaign_id"], "left").join(
+        segments.select("household_key", "rfm_segment"), "household_key").select(
+        "campaign_id", "campaign_type", "rfm_segment", F.coalesce("treated", F.lit(False)).alias("treated"),
+        *((F.col(f"during_{c}") / length - F.col(f"pre_{c}") / pre_days).alias(c) for c in ("spend", "baskets")))
+    own, other = F.col("treated"), ~F.col("treated")
+    out = arms.groupBy("campaign_id", "campaign_type", "rfm_segment").agg(
+        F.count_if(own).alias("n_treated"), F.count_if(other).alias("n_control"),
+        *(F.avg(F.when(arm, F.col(c))).alias(f"{name}_{c}")
+          for name, arm in (("treated", own), ("control", other)) for c in ("spend", "baskets")))
+    enough = F.least("n_treated", "n_control") >= least
+    return out.select(
+        "campaign_id", "campaign_type", "rfm_segment", "n_treated", "n_control",
+        F.when(enough, F.col("treated_spend")).alias("treated_spend_change"), F.when(enough, F.col("control_spend")).alias("control_spend_change"),
+        F.when(enough, F.col("treated_spend") - F.col("control_spend")).alias("spend_lift"),
+        F.when(enough, F.col("treated_baskets") - F.col("control_baskets")).alias("trip_lift"))
+
+
 def lift_by_type(events: DataFrame) -> DataFrame:
     pct = F.when(F.col("pre_spend") > 0, F.col("d_spend") / F.col("pre_spend") * 100)
     return events.groupBy("campaign_type").agg(

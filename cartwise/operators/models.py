@@ -11,19 +11,17 @@ from __future__ import annotations
 import json
 import math
 import time
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import round_half_up
-from cartwise.functions.ranking import with_cumulative, with_position
+from cartwise.functions.ranking import materialize, with_cumulative, with_position
 from cartwise.operators.features import EXOG_FEATURES
 
 CADENCE_FILL = -1.0
@@ -173,9 +171,14 @@ def feature_importance(model: PipelineModel, features, k: int = 20) -> list[tupl
 
 def standardize(df: DataFrame, cols=CLV_FEATURES) -> tuple[DataFrame, dict]:
     """Columns z-scored with the cohort mean and population standard deviation."""
-    stats = df.agg(*[F.avg(c).alias(f"m_{c}") for c in cols], *[F.stddev_pop(c).alias(f"s_{c}") for c in cols]
-                   ).collect()[0]
-    params = {c: (float(stats[f"m_{c}"] or 0.0), float(stats[f"s_{c}"] or 0.0) or 1.0) for c in cols}
+    exact = {c: F.col(c).cast("decimal(18,4)") for c in cols}  # decimal sums do not depend on the order of rows
+    sums = df.agg(*[F.count(x).alias(f"n_{c}") for c, x in exact.items()], *[F.sum(x).alias(f"s_{c}") for c, x in exact.items()],
+                  *[F.sum((x * x).cast("decimal(38,8)")).alias(f"q_{c}") for c, x in exact.items()]).first()
+    params = {}
+    for c in cols:
+        n, total, squares = sums[f"n_{c}"], sums[f"s_{c}"] or 0, sums[f"q_{c}"] or 0
+        spread = float((squares - total * total / n) / n) if n else 0.0
+        params[c] = (float(total / n) if n else 0.0, math.sqrt(max(spread, 0.0)) or 1.0)
     out = df
     for c in cols:
         mean, sd = params[c]
@@ -194,55 +197,61 @@ def nearest_centre(centres: list[list[float]], cols) -> Column:
     return best
 
 
-def kmeans_inertia(z: DataFrame, zcols, ks=range(2, 8), seed: int = 42) -> list[tuple[int, float]]:
-    vec = VectorAssembler(inputCols=list(zcols), outputCol="zv").transform(z).persist()
-
-    def one(k: int):
-        return k, float(KMeans(k=k, seed=seed, featuresCol="zv", maxIter=40, tol=1e-4).fit(vec).summary.trainingCost)
-
-    with ThreadPoolExecutor(max_workers=3) as pool:
-        out = sorted(pool.map(one, ks))
-    vec.unpersist()
-    return out
+def kmeans_inertia(z: DataFrame, zcols, ks=range(2, 8)) -> list[tuple[int, float]]:
+    """Inertia of the clusters for each number of them."""
+    return [(k, fit_value_clusters(z, zcols, k)[1]) for k in ks]
+
+
+#: Households from whose values the clusters start.
+START_SAMPLE = 5_000
+
+
+def _starting_centres(points: np.ndarray, k: int, restarts: int, seed: int) -> np.ndarray:
+    """The best of several k-means fits of a sample, each begun at centres drawn far apart."""
+    best, least = points[:k], math.inf
+    for r in range(restarts):
+        rng = np.random.default_rng(seed + r)
+        centres = points[[rng.integers(len(points))]]
+        while len(centres) < k:
+            away = ((points[:, None] - centres) ** 2).sum(2).min(1)
+            centres = np.vstack([centres, points[rng.choice(len(points), p=away / away.sum()) if away.sum() else 0]])
+        for _ in range(100):
+            distance = ((points[:, None] - centres) ** 2).sum(2)
+            own = distance.argmin(1)
+            moved = np.array([points[own == i].mean(0) if (own == i).any() else centres[i] for i in range(k)])
+            if np.array_equal(moved, centres):
+                break
+            centres = moved
+        if distance.min(1).sum() < least:
+            best, least = centres, distance.min(1).sum()
+    return best
 
 
-def fit_value_clusters(z: DataFrame, zcols, k: int = 3, restarts: int = 10,
-                       seed: int = 42) -> tuple[list[list[float]], float]:
-    """Best of ``restarts`` k-means fits, then Lloyd steps until the inertia stops falling.
+def fit_value_clusters(z: DataFrame, zcols, k: int = 3, restarts: int = 10, seed: int = 42) -> tuple[list[list[float]], float]:
+    """Cluster centres and their inertia, the same for the same households in any order.
 
-    The refinement makes every household at least as close to the mean of its
-    own cluster as to any other centre.
+    A bounded sample, chosen by a hash of the household key, gives the starting
+    centres.  Then all households are assigned and averaged until no centre moves, so
+    each is at least as close to the mean of its own cluster as to any other.
     """
-    vec = VectorAssembler(inputCols=list(zcols), outputCol="zv").transform(z).select("zv", *zcols).persist()
-
-    def one(r: int):
-        model = KMeans(k=k, seed=seed + r, featuresCol="zv", maxIter=40, tol=1e-4).fit(vec)
-        return float(model.summary.trainingCost), r, [list(map(float, c)) for c in model.clusterCenters()]
-
-    with ThreadPoolExecutor(max_workers=min(4, restarts)) as pool:
-        fits = list(pool.map(one, range(restarts)))
-    _, _, centres = min(fits, key=lambda f: (f[0], f[1]))
-    last = math.inf
+    z = materialize(z.select("household_key", *zcols))
+    sample = z.orderBy(F.xxhash64("household_key"), "household_key").limit(START_SAMPLE).select(*zcols).toPandas().to_numpy(dtype=float)
+    if not len(sample):
+        return [[0.0] * len(zcols) for _ in range(k)], 0.0
+    centres, last = _starting_centres(sample, k, restarts, seed).tolist(), math.inf
     while True:
         away = [sum((F.col(c) - F.lit(float(v))) ** 2 for c, v in zip(zcols, centre)) for centre in centres]
-        assigned = vec.withColumn("_c", nearest_centre(centres, zcols)).withColumn("_away", F.least(*away) if k > 1 else away[0])
-        rows = assigned.groupBy("_c").agg(F.sum("_away").alias("_away"), *[F.avg(c).alias(c) for c in zcols]).collect()
-        new = [list(centres[i]) for i in range(k)]
+        nearest = F.least(*away) if k > 1 else away[0]
+        # decimal sums again: the result must not depend on the order of rows
+        rows = z.groupBy(nearest_centre(centres, zcols).alias("_c")).agg(
+            F.sum(nearest.cast("decimal(28,12)")).alias("_away"), *[F.avg(F.col(c).cast("decimal(28,14)")).alias(c) for c in zcols]).collect()
+        cost = float(sum(row["_away"] for row in rows))
+        moved = [list(c) for c in centres]
         for row in rows:
-            new[row["_c"]] = [float(row[c]) for c in zcols]
-        moved = max(abs(a - b) for old, nw in zip(centres, new) for a, b in zip(old, nw))
-        cost = sum(row["_away"] for row in rows)
-        if moved < 1e-12 or cost >= last:
-            break
-        centres, last = new, cost
-    assigned = vec.withColumn("_c", nearest_centre(centres, zcols))
-    sq = None
-    for i, centre in enumerate(centres):
-        d = sum((F.col(c) - F.lit(v)) ** 2 for c, v in zip(zcols, centre))
-        sq = F.when(F.col("_c") == i, d) if sq is None else sq.when(F.col("_c") == i, d)
-    inertia = float(assigned.agg(F.sum(sq)).collect()[0][0] or 0.0)
-    vec.unpersist()
-    return centres, inertia
+            moved[row["_c"]] = [float(row[c]) for c in zcols]
+        if cost >= last or max(abs(a - b) for old, new in zip(centres, moved) for a, b in zip(old, new)) < 1e-12:
+            return centres, cost
+        centres, last = moved, cost
 
 
 def value_labels(members: DataFrame, cluster_col: str = "clv_cluster") -> dict[int, str]:

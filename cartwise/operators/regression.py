@@ -12,9 +12,10 @@ two-sided normal.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -116,6 +117,99 @@ def joint_test(fit: dict) -> tuple[float, int, float]:
     return wald, df, chi2_tail(max(wald, 0.0), df) if df else float("nan")
 
 
+def f_tail(x: float, d1: int, d2: int) -> float:
+    """Probability that a variable of the F distribution with d1 and d2 degrees of freedom exceeds ``x``."""
+    if x <= 0:
+        return 1.0
+    a, b, z = d2 / 2, d1 / 2, d2 / (d2 + d1 * x)
+    if z > (a + 1) / (a + b + 2):  # the fraction converges fast on the other side
+        return 1.0 - _beta_fraction(b, a, 1 - z)
+    return _beta_fraction(a, b, z)
+
+
+def _beta_fraction(a: float, b: float, z: float) -> float:
+    """The regularised incomplete beta function by its continued fraction (modified Lentz method)."""
+    if z <= 0:
+        return 0.0
+    front = math.exp(math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(z) + b * math.log1p(-z)) / a
+    tiny = 1e-300
+    value, c, d = 1.0, 1.0, 0.0
+    for i in range(10_000):
+        m = i // 2
+        term = 1.0 if i == 0 else (m * (b - m) * z / ((a + 2 * m - 1) * (a + 2 * m)) if i % 2 == 0
+                                   else -(a + m) * (a + b + m) * z / ((a + 2 * m) * (a + 2 * m + 1)))
+        d = 1 / (1 + term * d or tiny)
+        c = 1 + term / c or tiny
+        value *= c * d
+        if i and abs(1 - c * d) < 1e-15:
+            break
+    return front * (value - 1)
+
+
+def f_test(fit: dict) -> tuple[float | None, float | None]:
+    """(F statistic, p-value) of all terms but the intercept being zero, with the clustered covariance; None if undefined."""
+    at = [i for i, name in enumerate(fit["names"]) if name != "intercept"]
+    beta, cov, groups = np.array(fit["coef"])[at], fit["cov"][np.ix_(at, at)], fit["clusters"]
+    size = np.sqrt(np.clip(np.diag(cov), 0, None))
+    if groups < 2 or not np.isfinite(cov).all() or (size <= 0).any():
+        return None, None
+    scaled = cov / np.outer(size, size)  # terms differ much in size
+    if np.linalg.matrix_rank(scaled, hermitian=True) < len(at):
+        return None, None
+    f = float((beta / size) @ np.linalg.solve(scaled, beta / size)) / len(at)
+    return f, f_tail(f, len(at), groups - 1)
+
+
+def triangular_factor(df: DataFrame, terms: Sequence[tuple[str, Column]]) -> np.ndarray:
+    """R of the QR decomposition of the matrix of terms, over rows without NULL.
+
+    Each task reduces its rows to at most as many as there are terms, and these
+    are reduced again, so the driver gets a few small triangles.  Unlike sums of
+    products, this does not square the condition of the terms.
+    """
+    names = [f"x{i}" for i in range(len(terms))]
+
+    def reduce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        r = np.zeros((0, len(names)))
+        for batch in batches:
+            r = np.linalg.qr(np.vstack([r, batch.to_numpy(dtype=float)]), mode="r")
+        yield pd.DataFrame(r, columns=names)
+
+    schema = ", ".join(f"{n} double" for n in names)
+    parts = df.select(*(e.cast("double").alias(n) for n, (_, e) in zip(names, terms))).dropna().mapInPandas(reduce, schema)
+    return np.linalg.qr(parts.repartition(16).mapInPandas(reduce, schema).toPandas().to_numpy(dtype=float), mode="r")
+
+
+def condition_number(r: np.ndarray) -> float | None:
+    """Largest by smallest singular value of the terms; None where they depend on each other."""
+    size = np.linalg.norm(r, axis=0)
+    if r.shape[0] < r.shape[1] or (size == 0).any() or np.linalg.cond(r / size) > 1e10:
+        return None
+    return float(np.linalg.cond(r))
+
+
+def variance_inflation(r: np.ndarray) -> list[float | None]:
+    """1 / (1 - R squared) of each term after the intercept (the first column) against all others.
+
+    None where a term is constant or follows from the others.
+    """
+    out: list[float | None] = []
+    size = np.linalg.norm(r, axis=0)
+    unit = r / np.where(size == 0, 1, size)
+
+    def left(own: int, others: list[int]) -> float:
+        fitted = unit[:, others] @ np.linalg.lstsq(unit[:, others], unit[:, own], rcond=1e-12)[0]
+        return float(((unit[:, own] - fitted) ** 2).sum())
+
+    for i in range(1, r.shape[1]):
+        if not r.shape[0] or left(i, [0]) < 1e-20:
+            out.append(None)
+            continue
+        total, rest = left(i, [0]), left(i, [j for j in range(r.shape[1]) if j != i])
+        out.append(total / rest if rest > 1e-12 * total else None)
+    return out
+
+
 def fit_summary(spark: SparkSession, fits: dict[str, dict]) -> DataFrame:
     """One row per model: rows, clusters, R-squared, condition number of its terms, and the joint test."""
     rows = [(model, int(fit["n"]), int(fit["clusters"]), float(fit["r2"]), float(fit["condition"]), *joint_test(fit))

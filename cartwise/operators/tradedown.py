@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.columns import day_to_date, is_steady_day, round_half_up, week_num
 from cartwise.functions.ranking import qcut_bucket, with_position
-from cartwise.functions.stats import multi_percentiles
+from cartwise.functions.stats import correlation, multi_percentiles
 from cartwise.operators import regression as rg
 
 TIER_LABELS = ("Budget", "Low-Mid", "High-Mid", "Premium")
@@ -92,10 +92,7 @@ def weekly_tier_share(tx: DataFrame, products: DataFrame, tiers: DataFrame, macr
         F.coalesce(_tier_sums("Premium"), F.lit(0.0)).alias("_p"))
     per = per.select("week_num", "year", day_to_date("_d").alias("week_start_date"), "ppd_index",
                      *_shares(F.col("_t"), F.col("_b"), F.col("_p")))
-    every = Window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return per.withColumn("corr_ppd_budget", F.try_divide(
-        F.covar_pop("ppd_index", "budget_share_pct").over(every),
-        F.stddev_pop("ppd_index").over(every) * F.stddev_pop("budget_share_pct").over(every)))
+    return per.crossJoin(per.agg(correlation("ppd_index", "budget_share_pct").alias("corr_ppd_budget")))
 
 
 def ppd_bucket(ppd: Column) -> Column:
@@ -171,14 +168,18 @@ def panel_summary(panel: DataFrame) -> DataFrame:
     return means.join(med, by, "left").select(*by, "n_rows", "median_budget_share", "mean_ppd_index")
 
 
-def _trade_down_fits(panel: DataFrame) -> dict[str, dict]:
-    """Budget share on price index, trend and income group, without and with interactions."""
+def _trade_down_terms() -> dict[str, list[tuple[str, Column]]]:
+    """Terms of both models: price index, trend and income group, without and with interactions."""
     ppd = F.col("ppd_index")
     base = [("intercept", F.lit(1.0)), ("ppd_index", ppd), ("week_trend", F.col("week_trend"))]
     groups = rg.dummies("income_group", ["Low", "High"], "income_")
     inter = [(f"ppd_index:{n}", ppd * e) for n, e in groups]
-    return {model: rg.ols_clustered(panel, "budget_share", terms, "household_key")
-            for model, terms in (("main", base + groups), ("interact", base + groups + inter))}
+    return {"main": base + groups, "interact": base + groups + inter}
+
+
+def _trade_down_fits(panel: DataFrame) -> dict[str, dict]:
+    """Budget share on the terms of both models."""
+    return {model: rg.ols_clustered(panel, "budget_share", terms, "household_key") for model, terms in _trade_down_terms().items()}
 
 
 def trade_down_regression(spark: SparkSession, panel: DataFrame) -> DataFrame:
@@ -193,6 +194,25 @@ def trade_down_fit(spark: SparkSession, panel: DataFrame) -> DataFrame:
     return rg.fit_summary(spark, _trade_down_fits(panel))
 
 
+def regression_diagnostics(spark: SparkSession, panel: DataFrame) -> DataFrame:
+    """Per trade-down model: rows, households, fit, the joint F test of its terms and their condition number.
+
+    The test is NULL where an income group has rows of fewer than three households, too
+    few for clustered errors.  It and the condition are NULL where terms depend on each other.
+    """
+    groups = {r["income_group"]: r["n"] for r in panel.groupBy("income_group").agg(F.countDistinct("household_key").alias("n")).collect()}
+    enough = all(groups.get(g, 0) >= 3 for g in ("Low", "Mid", "High"))
+    low, high = panel.agg(F.min("budget_share"), F.max("budget_share")).first()
+    rows = []
+    for model, terms in _trade_down_terms().items():
+        fit = rg.ols_clustered(panel, "budget_share", terms, "household_key")
+        condition = rg.condition_number(rg.triangular_factor(panel, terms))
+        f, p = rg.f_test(fit) if enough and condition is not None else (None, None)
+        rows.append((model, int(fit["n"]), int(fit["clusters"]), float(fit["r2"]) if low != high else None, f, p, condition))
+    return spark.createDataFrame(rows, "model string, n_obs bigint, n_households bigint, r_squared double, f_statistic double, "
+                                       "f_p_value double, condition_number double")
+
+
 def trade_down_by_level(spark: SparkSession, panel: DataFrame, min_obs: int = 500) -> DataFrame:
     """Price-index effect on Budget share by raw income band (bands with at least min_obs rows)."""
     counts = panel.groupBy("level_value").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= min_obs)

@@ -108,6 +108,13 @@ def demographic_signal(tx: DataFrame, demographics: DataFrame) -> DataFrame:
         F.row_number().over(ranked).cast("int").alias("signal_rank"))
 
 
+def level_spread(tx: DataFrame, demographics: DataFrame, column: str = "classification_3") -> DataFrame:
+    """One row: the largest less the smallest mean lifetime spend of the levels of one classification."""
+    means = demographic_spend(tx, demographics, [column]).where(F.col(column).isNotNull()).groupBy(column).agg(
+        (F.sum("lifetime_spend") / F.count(F.lit(1))).alias("mean"))
+    return means.agg((F.max("mean") - F.min("mean")).alias("spread"))
+
+
 def demographic_breakdown(tx: DataFrame, demographics: DataFrame, column: str = "classification_3") -> DataFrame:
     """Households and mean, median, min and max lifetime spend per level."""
     hh = (demographic_spend(tx, demographics, [column]).where(F.col(column).isNotNull())

@@ -122,6 +122,11 @@ def trade_down_fit(spark: SparkSession, folder: str) -> DataFrame:
     return td.trade_down_fit(spark, materialize(_enriched(Workspace(spark, folder))))
 
 
+def regression_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """Joint significance of the trade-down regressions' terms, and how close they are to collinear."""
+    return td.regression_diagnostics(spark, materialize(_enriched(Workspace(spark, folder))))
+
+
 def trade_down_by_level(spark: SparkSession, folder: str) -> DataFrame:
     """Price-index effect on Budget share per raw income band."""
     return td.trade_down_by_level(spark, materialize(_enriched(Workspace(spark, folder), keep_band=True)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cartwise.operators import campaigns as cp
+from cartwise.operators import households as hh
 from cartwise.plans.common import Workspace
 from cartwise.plans.context_queries import MACRO_WEEKLY_CTE, WEATHER_DAILY_CTE
 from cartwise.plans.household_queries import ASSIGNMENTS_CTE, HOUSEHOLD_METRICS_CTE, REDEMPTIONS_CTE, RFM_CTE
@@ -60,6 +61,12 @@ def campaign_context(spark: SparkSession, folder: str) -> DataFrame:
     return cp.campaign_context(_events(w), w.campaigns, w.macro, w.weather_by_day, w.segments)
 
 
+def controlled_campaign_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """What each campaign added per RFM segment: the change of assigned households less that of others."""
+    w = Workspace(spark, folder)
+    return cp.controlled_lift(w.tx, w.campaigns, w.participation, w.segments, hh.max_day(w.t.tx))
+
+
 def exposure_by_quintile(spark: SparkSession, folder: str) -> DataFrame:
     """Campaign exposure rate per lifetime-spend quintile."""
     w = Workspace(spark, folder)
@@ -157,6 +164,32 @@ ev AS (SELECT household_key, campaign_id, campaign_type, start_day, end_day,
 
 CAMPAIGN_EVENTS_SQL = "WITH " + EVENTS_CTE + " SELECT * FROM ev"
 
+CONTROLLED_CAMPAIGN_LIFT_SQL = "WITH " + RFM_CTE + "," + PARTICIPATION_CTE + """,
+win AS (SELECT campaign_id, campaign_type, start_day, least(end_day, (SELECT max(day) FROM txn_lines)) AS until FROM camp),
+sums AS (SELECT t.household_key, w.campaign_id, w.campaign_type,
+                sum(CASE WHEN t.day >= w.start_day THEN sales_value ELSE 0 END) / (w.until - w.start_day + 1)
+                  - sum(CASE WHEN t.day < w.start_day THEN sales_value ELSE 0 END) / 28 AS spend,
+                count(DISTINCT CASE WHEN t.day >= w.start_day THEN basket_id END) / (w.until - w.start_day + 1)
+                  - count(DISTINCT CASE WHEN t.day < w.start_day THEN basket_id END) / 28 AS trips
+         FROM txn_lines t JOIN win w ON t.day BETWEEN w.start_day - 28 AND w.until
+         WHERE w.start_day <= w.until
+         GROUP BY t.household_key, w.campaign_id, w.campaign_type, w.start_day, w.until
+         HAVING count(CASE WHEN t.day < w.start_day THEN 1 END) > 0),
+arms AS (SELECT s.*, rfm.rfm_segment, a.household_key IS NOT NULL AS treated
+         FROM sums s JOIN rfm USING (household_key)
+         LEFT JOIN asg a ON s.household_key = a.household_key AND s.campaign_id = a.campaign_id),
+m AS (SELECT campaign_id, campaign_type, rfm_segment, count(*) FILTER (treated) AS n_treated, count(*) FILTER (NOT treated) AS n_control,
+             avg(spend) FILTER (treated) AS ts, avg(spend) FILTER (NOT treated) AS cs,
+             avg(trips) FILTER (treated) AS tt, avg(trips) FILTER (NOT treated) AS ct
+      FROM arms GROUP BY 1, 2, 3)
+SELECT campaign_id, campaign_type, rfm_segment, n_treated, n_control,
+       CASE WHEN least(n_treated, n_control) >= 10 THEN ts END AS treated_spend_change,
+       CASE WHEN least(n_treated, n_control) >= 10 THEN cs END AS control_spend_change,
+       CASE WHEN least(n_treated, n_control) >= 10 THEN ts - cs END AS spend_lift,
+       CASE WHEN least(n_treated, n_control) >= 10 THEN tt - ct END AS trip_lift
+FROM m
+"""
+
 LIFT_BY_TYPE_SQL = "WITH " + EVENTS_CTE + """
 SELECT campaign_type, count(*) AS n_events,
        CAST(round(CAST(avg(pre_spend) AS DECIMAL(38,10)), 2) AS DOUBLE) AS avg_pre_spend,

@@ -13,16 +13,17 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import round_half_up
 from cartwise.operators import features as ft
+from cartwise.operators import forward_churn as fc
 from cartwise.operators import models as md
 from cartwise.operators import profiles as pf
 from cartwise.operators import regression as rg
 from cartwise.operators.campaigns import campaign_context as event_context
-from cartwise.operators.campaigns import campaign_events
+from cartwise.operators.campaigns import campaign_events, daily_activity
 from cartwise.functions.ranking import materialize
 from cartwise.functions.stats import winsorize
 from cartwise.operators.scoring import OUTPUT_COLUMNS, score_requests
@@ -145,6 +146,11 @@ def _value_model(run: ModelRun) -> dict:
     return json.loads(run.store.read("clv_model").first()["metadata"])
 
 
+def _value_segments(run: ModelRun) -> DataFrame:
+    """The cohort with the published model's value cluster and segment."""
+    return md.assign_value(run.w.metrics.select("household_key", *md.CLV_FEATURES), _value_model(run))
+
+
 def _publish(run: ModelRun) -> dict:
     """Train, evaluate, score and publish the churn model bundle; returns the bundle metadata."""
     spark = run.spark
@@ -200,6 +206,15 @@ def churn_training(spark: SparkSession, folder: str) -> DataFrame:
     return written.where(F.col("model_version") == meta["version"])  # not rows of households that have left the data
 
 
+def forward_churn(spark: SparkSession, folder: str) -> DataFrame:
+    """Churn forecast for the active households of each past cutoff; ranking quality per cutoff is written as a report."""
+    run = ModelRun(spark, folder)
+    scored = run.store.write("forward_churn", fc.forecast(fc.household_cutoffs(daily_activity(run.w.tx))).select(
+        "cutoff_day", "household_key", "days_absent", "churned", "churn_probability"))
+    run.store.write("forward_churn_report", fc.ranking_quality(scored, "cutoff_day", "churn_probability", "churned"))
+    return scored
+
+
 def feature_importance(spark: SparkSession, folder: str, k: int = 20) -> DataFrame:
     """The published churn model's most important features, tagged internal or external."""
     run = ModelRun(spark, folder)
@@ -301,16 +316,13 @@ def uplift_frame(run: ModelRun) -> DataFrame:
     w = run.w
     events = campaign_events(w.tx, w.participation)
     ctx = event_context(events, w.campaigns, w.macro, w.weather_by_day, w.segments)
-    members, _ = run.value
+    members = _value_segments(run)
     return (winsorize(ctx, "d_spend_pct", "lift_w")
             .join(members.select("household_key", "clv_segment"), "household_key", "left")
             .where(F.col("lift_w").isNotNull() & F.col("rfm_segment").isNotNull() & F.col("clv_segment").isNotNull()))
 
 
-def uplift_regression(spark: SparkSession, folder: str) -> DataFrame:
-    """Winsorised campaign lift on type, RFM segment, value segment, context and length; clustered errors."""
-    run = ModelRun(spark, folder)
-    df = uplift_frame(run).persist(StorageLevel.MEMORY_AND_DISK)
+def _uplift_terms(df: DataFrame) -> list[tuple[str, Column]]:
     types = sorted(r[0] for r in df.select("campaign_type").distinct().collect() if r[0] != "TypeA")
     segs = sorted(r[0] for r in df.select("rfm_segment").distinct().collect() if r[0] != "Other")
     tiers = sorted(r[0] for r in df.select("clv_segment").distinct().collect() if r[0] != "Mid Value")
@@ -318,11 +330,29 @@ def uplift_regression(spark: SparkSession, folder: str) -> DataFrame:
     terms += rg.dummies("campaign_type", types, "type_")
     terms += rg.dummies("rfm_segment", segs, "rfm_")
     terms += rg.dummies("clv_segment", tiers, "clv_")
-    terms += [(c, F.col(c)) for c in UPLIFT_CONTEXT_TERMS]
-    fit = rg.ols_clustered(df, "lift_w", terms, "household_key")
-    out = rg.fit_table(spark, fit)
-    df.unpersist()
-    return out
+    return terms + [(c, F.col(c)) for c in UPLIFT_CONTEXT_TERMS]
+
+
+def uplift_regression(spark: SparkSession, folder: str) -> DataFrame:
+    """Winsorised campaign lift on type, RFM segment, value segment, context and length; clustered errors."""
+    df = materialize(uplift_frame(ModelRun(spark, folder)))
+    return rg.fit_table(spark, rg.ols_clustered(df, "lift_w", _uplift_terms(df), "household_key"))
+
+
+def uplift_diagnostics(spark: SparkSession, folder: str) -> DataFrame:
+    """Overlap of the uplift regression's context terms, and its condition number and joint test."""
+    run = ModelRun(spark, folder)
+    w = run.w
+    context = event_context(campaign_events(w.tx, w.participation), w.campaigns, w.macro, w.weather_by_day, w.segments)
+    context = materialize(context.where(F.col("campaign_type").isin("TypeA", "TypeB", "TypeC")).dropna())
+    terms = [("intercept", F.lit(1.0)), *((c, F.col(c)) for c in UPLIFT_CONTEXT_TERMS)]
+    inflation, count = rg.variance_inflation(rg.triangular_factor(context, terms)), context.count()
+    df = materialize(uplift_frame(run))
+    terms = _uplift_terms(df)
+    condition = rg.condition_number(rg.triangular_factor(df, terms))
+    f, p = rg.f_test(rg.ols_clustered(df, "lift_w", terms, "household_key")) if condition is not None else (None, None)
+    return spark.createDataFrame([(c, count, v, condition, f, p) for c, v in zip(UPLIFT_CONTEXT_TERMS, inflation)],
+                                 "term string, n_obs bigint, vif double, condition_number double, f_statistic double, f_p_value double")
 
 
 def _bundle_lookup(maps: DataFrame):
@@ -372,7 +402,7 @@ def churn_explanations(spark: SparkSession, folder: str, top: int = 4) -> DataFr
 
 def clv_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Households and mean spend, trips and basket value per value segment."""
-    members, _ = ModelRun(spark, folder).value
+    members = _value_segments(ModelRun(spark, folder))
     return members.groupBy("clv_segment").agg(
         F.count(F.lit(1)).alias("households"), *[F.avg(c).alias(f"avg_{c}") for c in md.CLV_FEATURES])
 
@@ -380,7 +410,7 @@ def clv_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
 def rfm_value_crosstab(spark: SparkSession, folder: str) -> DataFrame:
     """Households per (RFM segment, value segment) pair."""
     run = ModelRun(spark, folder)
-    members, _ = run.value
+    members = _value_segments(run)
     return (members.join(run.w.segments.select("household_key", "rfm_segment"), "household_key")
             .groupBy("rfm_segment", "clv_segment").agg(F.count(F.lit(1)).alias("households")))
 

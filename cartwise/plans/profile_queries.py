@@ -11,7 +11,6 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +18,8 @@ from cartwise.operators import campaigns as cp
 from cartwise.operators import metrics_mart as mm
 from cartwise.operators import profiles as pf
 from cartwise.operators import trends
-from cartwise.plans.campaign_queries import PARTICIPATION_CTE
+from cartwise.plans import spend_trends
+from cartwise.plans.campaign_queries import EXPOSURE_BY_QUINTILE_SQL, PARTICIPATION_CTE
 from cartwise.plans.common import Workspace
 from cartwise.plans.household_queries import (
     HOME_STORE_CTE, HOUSEHOLD_METRICS_CTE, PREFERRED_CATEGORIES_CTE, RFM_CTE, UNIVERSE_CTE,
@@ -287,13 +287,15 @@ def _mart(spark: SparkSession, folder: str) -> DataFrame:
     t = w.t
     weekly = trends.weekly_spend(w.tx)
     departments = trends.department_revenue(w.tx, t.product_catalog)
+    concentration = trends.revenue_concentration(departments)
+    exposure = cp.exposure_by_quintile(w.metrics, w.assignments)
     return mm.build_mart(
         trends.steady_state_summary(weekly), trends.weekly_yoy(w.tx),
         trends.demographic_signal(w.tx, t.hh_demographics),
-        trends.demographic_breakdown(w.tx, t.hh_demographics, "classification_3"), departments,
-        trends.revenue_concentration(departments), trends.department_wow(w.tx, t.product_catalog, departments),
-        trends.department_yoy(w.tx, t.product_catalog), trends.department_penetration(w.tx, t.product_catalog),
-        cp.exposure_by_quintile(w.metrics, w.assignments))
+        trends.demographic_breakdown(w.tx, t.hh_demographics, "classification_3"), departments, concentration,
+        trends.department_wow(w.tx, t.product_catalog, departments),
+        trends.department_yoy(w.tx, t.product_catalog), trends.department_penetration(w.tx, t.product_catalog), exposure,
+        mm.headline_rows(weekly, trends.level_spread(w.tx, t.hh_demographics), departments, concentration, exposure))
 
 
 def eda_metrics_mart(spark: SparkSession, folder: str) -> DataFrame:
@@ -312,14 +314,29 @@ def metrics_report(spark: SparkSession, folder: str) -> DataFrame:
     return mm.section_report(_stored_mart(spark, folder))
 
 
-HEADLINE_METRICS = ("avg_weekly_spend", "avg_yoy_pct", "top_k_share_pct", "top_bottom_ratio")
-
-
-def metrics_lookup(spark: SparkSession, folder: str, names: Sequence[str] = HEADLINE_METRICS) -> DataFrame:
-    """Metrics of the mart by name (default: one headline number per kind of analysis)."""
-    return mm.lookup(_stored_mart(spark, folder), names)
+def metrics_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The five figures quoted in reports, read by name from the metrics mart."""
+    return mm.headlines(_stored_mart(spark, folder))
 
 
 def metrics_wide_view(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per department of the mart: revenue share, growth by week and by year, and penetration side by side."""
-    return mm.wide_by_suffix(_stored_mart(spark, folder), ["revenue_share_", "avg_wow_", "yoy_growth_", "penetration_"])
+    """One row per department of the metrics mart with its revenue share and yearly growth side by side."""
+    return mm.department_view(_stored_mart(spark, folder))
+
+
+METRICS_LOOKUP_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{section}' AS section, '{name}' AS metric_name, CAST(({value}) AS DECIMAL(18,4)) AS metric_value, "
+    f"CAST({label} AS VARCHAR) AS metric_label"
+    for section, name, label, value in (
+        ("Q1_spending_trends", "avg_weekly_spend_steady_state", "NULL",
+         f"SELECT round(CAST(avg(total_spend) AS DECIMAL(38,10)), 2) FROM ({spend_trends.WEEKLY_SPEND_SQL}) w WHERE window_flag = 'Steady state'"),
+        ("Q2_demographics", "classification_3_spend_spread", "NULL",
+         """SELECT round(CAST(max(m) - min(m) AS DECIMAL(38,10)), 2) FROM (
+            SELECT avg(s) AS m FROM (SELECT household_key, sum(sales_value) AS s FROM txn_lines GROUP BY 1) t
+            JOIN hh_demographics d USING (household_key) WHERE classification_3 IS NOT NULL GROUP BY trim(classification_3)) l"""),
+        ("Q3_category_growth", "grocery_revenue_share_pct", "'GROCERY'",
+         f"SELECT max(revenue_share_pct) FROM ({spend_trends.DEPARTMENT_REVENUE_SQL}) d WHERE department = 'GROCERY'"),
+        ("Q3_category_growth", "top5_dept_cumulative_share_pct", "NULL",
+         f"SELECT round(CAST(top_k_share_pct AS DECIMAL(38,10)), 2) FROM ({spend_trends.REVENUE_CONCENTRATION_SQL}) c"),
+        ("Q4_campaign_bias", "top_vs_bottom_exposure_ratio", "NULL",
+         f"SELECT round(CAST(max(top_bottom_ratio) AS DECIMAL(38,10)), 1) FROM ({EXPOSURE_BY_QUINTILE_SQL}) q")))

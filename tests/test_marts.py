@@ -13,27 +13,23 @@ def test_metrics_mart_matches_sources(spark):
     mart = {(r["section"], r["metric_name"]): r for r in profile_queries.eda_metrics_mart(spark, folder).collect()}
     summary = spend_trends.steady_state_summary(spark, folder).collect()[0]
     assert math.isclose(float(mart[("weekly_trend", "steady_weeks")]["metric_value"]), summary["steady_weeks"])
-    for r in spend_trends.department_revenue(spark, folder).collect():
-        name = "revenue_share_" + r["department"].replace(" ", "_").replace("/", "_")
-        assert math.isclose(float(mart[("department_revenue", name)]["metric_value"]), r["revenue_share_pct"],
-                            abs_tol=1e-4)
+    departments = {r["department"]: r["revenue_share_pct"] for r in spend_trends.department_revenue(spark, folder).collect()}
+    for name, share in departments.items():
+        assert math.isclose(float(mart[("department_revenue", "revenue_share_" + name)]["metric_value"]), share, abs_tol=1e-4)
     again = profile_queries.eda_metrics_mart(spark, folder).count()
     assert again == len(mart)
     report = {r["section"]: r["metrics"] for r in profile_queries.metrics_report(spark, folder).collect()}
     assert sum(report.values()) == len(mart)
-    found = {r["metric_name"]: r["metric_value"] for r in profile_queries.metrics_lookup(spark, folder).collect()}
-    assert found == {name: r["metric_value"] for (_, name), r in mart.items() if name in profile_queries.HEADLINE_METRICS}
-    assert set(found) == set(profile_queries.HEADLINE_METRICS)
-    for r in profile_queries.metrics_wide_view(spark, folder).collect():
-        row = mart.get(("department_revenue", "revenue_share_" + r["suffix"]))
-        assert r["revenue_share"] == (row and row["metric_value"])
-
-
-def test_wide_view_puts_metrics_of_one_suffix_side_by_side(spark):
-    mart = spark.createDataFrame([("s", "share_A", 1.0), ("s", "share_B", 2.0), ("t", "growth_A", 3.0), ("t", "other", 4.0)],
-                                 "section string, metric_name string, metric_value double")
-    rows = {tuple(r) for r in metrics_mart.wide_by_suffix(mart, ["share_", "growth_"]).collect()}
-    assert rows == {("A", 1.0, 3.0), ("B", 2.0, None)}
+    growth = {r["department"]: r["yoy_growth_pct"] for r in spend_trends.department_yoy(spark, folder).collect()}
+    view = profile_queries.metrics_wide_view(spark, folder).collect()
+    assert {r["metric_label"]: (r["revenue_share_pct"], r["yoy_growth_pct"]) for r in view} == {d: (v, growth[d]) for d, v in departments.items()}
+
+
+def test_departments_of_similar_names_stay_apart(spark):
+    rows = [("department_revenue", "A B", 1.0, 1), ("department_revenue", "A/B", 2.0, 2), ("department_yoy", "A/B", 3.0, 5),
+            ("department_yoy", "gone", 4.0, 1), ("department_penetration", "A B", 5.0, 9)]
+    mart = spark.createDataFrame(rows, "section string, metric_label string, metric_value double, computed_at int")
+    assert {tuple(r) for r in metrics_mart.department_view(mart).collect()} == {("A B", 1.0, None, 1), ("A/B", 2.0, 3.0, 5)}
 
 
 def test_profile_lookup_builds_the_chosen_profiles_only(spark):

@@ -5,6 +5,7 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
+from cartwise.operators import regression as rg
 from cartwise.operators.regression import chi2_tail, fit_summary, fit_table, joint_test, ols_clustered
 
 
@@ -114,3 +115,31 @@ def test_uplift_regression_matches_numpy(spark):
     for t, b, s in zip(names, beta, se):
         assert math.isclose(got[t]["coef"], b, rel_tol=1e-6, abs_tol=1e-7)
         assert math.isclose(got[t]["se"], s, rel_tol=1e-6, abs_tol=1e-7)
+
+
+def test_f_tail_equals_simulated_and_known_values():
+    # published critical values of the F distribution at 5 and 1 %
+    for x, d1, d2, p in ((4.9646, 1, 10, 0.05), (2.7109, 5, 20, 0.05), (10.0443, 1, 10, 0.01), (3.8415, 1, 10**7, 0.05)):
+        assert abs(rg.f_tail(x, d1, d2) - p) < 1e-5
+    assert rg.f_tail(0.0, 3, 9) == 1.0 and abs(rg.f_tail(1.0, 7, 7) - 0.5) < 1e-12
+
+
+def test_terms_are_judged_like_numpy_does(spark):
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(500, 4)) * [1, 100, 0.01, 1] + [0, 5, 0, 3]
+    x[:, 3] += 0.01 * x[:, 1]
+    df = spark.createDataFrame([(*map(float, r), float(r[0] * 2)) for r in x] + [(None, 1.0, 1.0, 1.0, 1.0)],
+                               "a double, b double, c double, d double, twice double").repartition(7)
+    terms = [("intercept", F.lit(1.0)), *((n, F.col(n)) for n in "abcd")]
+    full = np.column_stack([np.ones(500), x])
+    r = rg.triangular_factor(df, terms)
+    assert np.isclose(rg.condition_number(r), np.linalg.cond(full))
+    for i, found in enumerate(rg.variance_inflation(r)):
+        others = np.delete(full, i + 1, axis=1)
+        rest = x[:, i] - others @ np.linalg.lstsq(others, x[:, i], rcond=None)[0]
+        assert np.isclose(found, x[:, i].var() / rest.var())
+    dependent = rg.triangular_factor(df, [*terms, ("twice", F.col("twice")), ("constant", F.lit(3.0))])
+    assert rg.condition_number(dependent) is None
+    found = rg.variance_inflation(dependent)
+    assert found[0] is found[4] is found[5] is None and found[1] > 1
+    assert rg.variance_inflation(rg.triangular_factor(df.limit(0), terms)) == [None] * 4

@@ -70,3 +70,12 @@ def test_elbow_falls_from_the_total_spread(spark):
     assert sorted(inertia) == [2, 3, 4, 5, 6, 7]
     # three standardised columns spread by one each, so a single cluster has an inertia of 3 a household
     assert 0 < inertia[7] < inertia[3] < inertia[2] < 3 * households
+
+
+def test_clusters_do_not_depend_on_the_order_of_rows(spark):
+    metrics = model_queries.ModelRun(spark, oracle.data_dir("sf0.01")).w.metrics.select("household_key", *md.CLV_FEATURES)
+    fits = []
+    for rows in (metrics, metrics.orderBy("total_trips").repartition(7), metrics.repartition(3, "avg_basket_value")):
+        z, params = md.standardize(rows)
+        fits.append((params, md.fit_value_clusters(z, [f"z_{c}" for c in md.CLV_FEATURES])))
+    assert fits[0] == fits[1] == fits[2]

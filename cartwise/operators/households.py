@@ -40,14 +40,16 @@ def household_activity(tx: DataFrame) -> DataFrame:
 
 
 def household_metrics(tx: DataFrame, redemptions: DataFrame, *, null_single_day_cadence: bool = False,
-                      keep_exact: bool = False, last: DataFrame | None = None) -> DataFrame:
+                      keep_exact: bool = False, last: DataFrame | None = None,
+                      activity: DataFrame | None = None) -> DataFrame:
     """Lifetime spend, trips, basket value, cadence, absence and redemption rate.
 
     ``redemptions`` is the cleaned redemption table; its rows are counted per
     household.  Absence is measured from the last day over all lines; give it
-    as ``last`` (see max_day) when ``tx`` holds only some households.
+    as ``last`` (see max_day) when ``tx`` holds only some households.  ``activity``
+    is household_activity's result where the caller has it already.
     """
-    act = household_activity(tx)
+    act = household_activity(tx) if activity is None else activity
     red = redemptions.groupBy("household_key").agg(F.count(F.lit(1)).alias("n_redemptions"))
     span = F.col("last_day") - F.col("first_day")
     cadence = F.try_divide(span.cast("double"), (F.col("distinct_days") - 1).cast("double"))

@@ -40,7 +40,7 @@ def lift_by_type(spark: SparkSession, folder: str) -> DataFrame:
 
 def lift_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     """Average spend lift per RFM segment and campaign type."""
-    w = Workspace(spark, folder)
+    w = Workspace(spark, folder, read_once=True)
     return cp.lift_by_segment(_events(w), w.segments)
 
 
@@ -69,7 +69,7 @@ def controlled_campaign_lift(spark: SparkSession, folder: str) -> DataFrame:
 
 def exposure_by_quintile(spark: SparkSession, folder: str) -> DataFrame:
     """Campaign exposure rate per lifetime-spend quintile."""
-    w = Workspace(spark, folder)
+    w = Workspace(spark, folder, read_once=True)
     return cp.exposure_by_quintile(w.metrics, w.assignments)
 
 
@@ -81,7 +81,7 @@ def exposure_by_segment(spark: SparkSession, folder: str) -> DataFrame:
 
 def discount_usage(spark: SparkSession, folder: str) -> DataFrame:
     """Coupon and retail discount use per RFM segment."""
-    w = Workspace(spark, folder)
+    w = Workspace(spark, folder, read_once=True)
     return cp.discount_usage(w.tx, w.segments)
 
 

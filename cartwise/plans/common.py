@@ -3,9 +3,10 @@
 ``Workspace`` derives the cleaned campaign tables, household metrics, RFM
 segments and home stores once per query plan, so a query that needs several of
 them refers to the same lazy DataFrames and Spark can reuse their exchanges.
-Household metrics and segments feed many branches of one plan, so they are
+Household activity and segments feed many branches of most plans, so they are
 written once (household grain, far smaller than the basket lines) and hold no
-executor memory afterwards.
+executor memory afterwards.  A query that reads them once says so, and they stay
+part of its plan.
 """
 
 from __future__ import annotations
@@ -24,10 +25,14 @@ from cartwise.sources.tables import Tables
 
 
 class Workspace:
-    """The derived tables of one folder; with ``households``, of these household keys only."""
+    """The derived tables of one folder; with ``households``, of these household keys only.
 
-    def __init__(self, spark: SparkSession, folder: str, households: Sequence[int] | None = None):
+    ``read_once`` says that household metrics and segments are read once at most.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, households: Sequence[int] | None = None, read_once: bool = False):
         self.spark = spark
+        self.read_once = read_once
         self.t = Tables(spark, folder)
         self.households = households
 
@@ -68,7 +73,11 @@ class Workspace:
 
     @cached_property
     def metrics(self) -> DataFrame:
-        return materialize(hh.household_metrics(self.tx, self.redemptions, last=hh.max_day(self.t.tx)))
+        if self.read_once:
+            return hh.household_metrics(self.tx, self.redemptions, last=hh.max_day(self.t.tx))
+        activity = materialize(hh.household_activity(self.tx))
+        last = hh.max_day(self.t.tx) if self.households is not None else activity.agg(F.max("last_day").alias("max_day"))
+        return hh.household_metrics(self.tx, self.redemptions, last=last, activity=activity)
 
     @cached_property
     def universe_metrics(self) -> DataFrame:
@@ -76,7 +85,8 @@ class Workspace:
 
     @cached_property
     def segments(self) -> DataFrame:
-        return materialize(hh.rfm_segments(self.metrics))
+        segments = hh.rfm_segments(self.metrics)
+        return segments if self.read_once else materialize(segments)
 
     @cached_property
     def preferred(self) -> DataFrame:

@@ -19,7 +19,7 @@ from cartwise.plans.common import Workspace
 
 def household_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """Spend, trips, basket value, cadence, absence and redemption rate per shopping household."""
-    return Workspace(spark, folder).metrics
+    return Workspace(spark, folder, read_once=True).metrics
 
 
 def preferred_categories(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,12 +39,12 @@ def home_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def spend_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Spend quintiles by rank-based quantile cut and by NTILE."""
-    return hh.spend_buckets(Workspace(spark, folder).metrics)
+    return hh.spend_buckets(Workspace(spark, folder, read_once=True).metrics)
 
 
 def rfm_segments(spark: SparkSession, folder: str) -> DataFrame:
     """R, F, M scores, code and segment per shopping household."""
-    return Workspace(spark, folder).segments
+    return Workspace(spark, folder, read_once=True).segments
 
 
 def rfm_segment_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,12 +55,12 @@ def rfm_segment_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_drift(spark: SparkSession, folder: str) -> DataFrame:
     """RFM segment shares against expected shares."""
-    return au.segment_drift(Workspace(spark, folder).segments)
+    return au.segment_drift(Workspace(spark, folder, read_once=True).segments)
 
 
 def top_spenders(spark: SparkSession, folder: str) -> DataFrame:
     """Ten highest-spending households with their favourite commodity."""
-    w = Workspace(spark, folder)
+    w = Workspace(spark, folder, read_once=True)
     top = au.ranked_top(w.metrics.where(F.col("lifetime_spend") > 0),
                         [F.col("lifetime_spend").desc(), F.col("household_key")], 10)
     fav = w.preferred.where(F.col("rank") == 1).select("household_key", F.col("commodity").alias("_c"))
@@ -80,7 +80,7 @@ def overdue_households(spark: SparkSession, folder: str, days: int = 30) -> Data
 
 def recency_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """Households and revenue share per recency bucket."""
-    return au.recency_buckets(Workspace(spark, folder).universe_metrics)
+    return au.recency_buckets(Workspace(spark, folder, read_once=True).universe_metrics)
 
 
 def category_popularity(spark: SparkSession, folder: str, k: int = 15) -> DataFrame:
@@ -95,12 +95,12 @@ def category_popularity(spark: SparkSession, folder: str, k: int = 15) -> DataFr
 
 def value_risk_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Value tier by at-risk status: counts and mean behaviour."""
-    return au.value_risk_matrix(Workspace(spark, folder).metrics)
+    return au.value_risk_matrix(Workspace(spark, folder, read_once=True).metrics)
 
 
 def priority_retention(spark: SparkSession, folder: str) -> DataFrame:
     """High and Mid value households absent 30 days or more."""
-    return au.priority_retention(Workspace(spark, folder).metrics)
+    return au.priority_retention(Workspace(spark, folder, read_once=True).metrics)
 
 
 def high_value_lapsed(spark: SparkSession, folder: str, days: int = 30, spend: float = 3000,

@@ -122,10 +122,6 @@ def campaign_load_summary(campaigns: DataFrame, assignments: DataFrame, coupons:
         F.round((F.col("_e") / F.col("_u") * 100).cast("decimal(38,10)"), 2).cast("double").alias("exposed_pct"))
 
 
-#: Parts that each week of the fact is dealt into when it is written.
-WEEK_PARTS = 4
-
-
 def _surrogate(*parts: str) -> F.Column:
     """An id from the names that make up a level; NULL where its own (last) name is."""
     return F.when(F.col(parts[-1]).isNotNull(), F.xxhash64(*parts))
@@ -135,7 +131,8 @@ def star_build(spark: SparkSession, tables: Tables, store: TableStore) -> DataFr
     """Type the raw lines and products into the transaction fact and its dimensions.
 
     The fact is written partitioned by dataset week, so week and day filters
-    prune whole folders; a week's files do not grow in number with the input's.
+    prune whole folders.  Spark deals the rows out by week in tasks of even size, so
+    a large week is written by many tasks and small weeks share one.
     """
     tx_raw = read_checked(tables, "txn_lines")
     products_raw = read_checked(tables, "product_catalog")
@@ -149,8 +146,7 @@ def star_build(spark: SparkSession, tables: Tables, store: TableStore) -> DataFr
         F.col("retail_disc").cast("decimal(10,2)"), F.col("coupon_disc").cast("decimal(10,2)"),
         F.col("coupon_match_disc").cast("decimal(10,2)"))
     columns = fact.columns
-    weekly = fact.withColumn("week_num", week_num("day")).repartition(
-        "week_num", F.pmod(F.xxhash64("household_key"), F.lit(WEEK_PARTS)))
+    weekly = fact.withColumn("week_num", week_num("day")).hint("rebalance", F.col("week_num"))
     fact = store.write("fact_transactions", weekly, partition_by=["week_num"]).select(*columns)
     store.write("dim_households", cf.universe(fact, demo_raw))
     dept = clean_text("department")

@@ -24,7 +24,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, rows: int, l
     """
     picked = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label")).orderBy(
         F.xxhash64("doc_id"), "doc_id").limit(rows)
-    return docs.where(F.length("text") <= longest).join(F.broadcast(picked), "doc_id")
+    return docs.drop("label").where(F.length("text") <= longest).join(F.broadcast(picked), "doc_id")
 
 
 def add_scores(df: DataFrame, score: Callable[[list[str | None]], np.ndarray], text: str = "text", name: str = "score") -> DataFrame:

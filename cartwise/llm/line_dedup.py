@@ -27,13 +27,18 @@ MIN_SITES, MIN_CHARS = 8, 20
 SKETCH_BITS, CLOSE = 12, 0.1
 
 
+def _trimmed(line: Column) -> Column:
+    """The line without white space at its ends, so that a carriage return or tab makes no difference."""
+    return F.trim(line, F.lit(" \t\x0b\x0c\r"))
+
+
 def _key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(_trimmed(line))
 
 
 def _occurrences(docs: DataFrame, site: str, min_chars: int) -> DataFrame:
     """(doc_id, site, line) once for each distinct line of a document, lines as hashes."""
-    long = F.filter(F.split("text", "\n"), lambda x: F.length(F.trim(x)) >= min_chars)
+    long = F.filter(F.split("text", "\n"), lambda x: F.length(_trimmed(x)) >= min_chars)
     return docs.where("doc_id is not null").select(
         "doc_id", F.col(site).cast("string").alias("site"), F.explode(F.array_distinct(F.transform(long, _key))).alias("line"))
 
@@ -57,7 +62,7 @@ def remove_boilerplate(docs: DataFrame, min_sites: int = MIN_SITES, min_chars: i
     gone = occurrences.join(boilerplate_lines(occurrences, min_sites), "line").where("doc_id <> keeper").groupBy(
         "doc_id").agg(F.collect_set("line").alias("_gone"))
     lines = F.split("text", "\n")
-    left = F.filter(lines, lambda x: (F.length(F.trim(x)) < min_chars) | ~F.array_contains("_gone", _key(x)))
+    left = F.filter(lines, lambda x: (F.length(_trimmed(x)) < min_chars) | ~F.array_contains("_gone", _key(x)))
     joined = docs.select(*kept).join(gone, "doc_id", "left").withColumn("_left", F.when(F.col("_gone").isNotNull(), left))
     text = F.when(F.col("_left").isNull(), F.col("text")).otherwise(F.array_join("_left", "\n"))
     removed = F.when(F.col("_left").isNull(), 0).otherwise(F.size(lines) - F.size("_left"))

@@ -42,13 +42,22 @@ def communication_matrix(block_sizes: list[int], shard_sizes: list[int], seed: i
 
 
 def _hypergeometric(rng: np.random.Generator, good: int, bad: int, sample: int) -> int:
-    """Marked items in a sample; beyond numpy's range, by its normal limit within the possible counts."""
-    if good + bad < 1_000_000_000:
-        return int(rng.hypergeometric(good, bad, sample))
-    n = good + bad
-    mean = sample * good / n
-    spread = (mean * bad / n * (n - sample) / max(1, n - 1)) ** 0.5
-    return int(min(good, sample, max(0, sample - bad, round(rng.normal(mean, spread)))))
+    """Marked items in a sample, drawn by inversion for any number of items.
+
+    Each count's weight follows from its neighbour's, starting at the likeliest one.
+    Twelve standard deviations beyond it the weights vanish in double precision.
+    """
+    low, high, n = max(0, sample - bad), min(good, sample), good + bad
+    if low == high:
+        return low
+    mode = min(high, max(low, (sample + 1) * (good + 1) // (n + 2)))
+    reach = 40 + int(12 * (sample * (good / n) * (bad / n)) ** 0.5)
+    counts = np.arange(max(low, mode - reach), min(high, mode + reach) + 1)
+    k = counts[:-1].astype(float)
+    steps = np.log(good - k) + np.log(sample - k) - np.log(k + 1) - np.log(bad - sample + k + 1)
+    weights = np.concatenate([[0.0], np.cumsum(steps)])
+    sums = np.cumsum(np.exp(weights - weights.max()))
+    return int(counts[min(len(counts) - 1, np.searchsorted(sums, rng.random() * sums[-1], side="right"))])
 
 
 def shuffle_into_shards(df: DataFrame, shards: int, identity: list[Column], seed: int = 7,

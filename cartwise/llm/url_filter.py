@@ -38,8 +38,8 @@ WEB_RULES = (
 )
 #: Labelled addresses that a broader level counts for in a narrower one's share.
 PRIOR_WEIGHT = 20.0
-#: Sibling segments above which a place in the path is taken as variable.
-MOST_SIBLINGS = 50
+#: Sibling segments above which rare names at a place in the path are taken as variable, and labels from which a name is not rare.
+MOST_SIBLINGS, ENOUGH_LABELS = 50, 10
 #: Standard errors by which merged branches' label rates may lie apart.
 SIMILAR = 2.0
 
@@ -81,12 +81,21 @@ def template_shares(paths: DataFrame) -> DataFrame:
     """
     labelled = paths.where("n > 0")
     base = labelled.agg(F.coalesce(F.sum("bad") / F.sum("n"), F.lit(0.0)).alias("base"))  # one row
-    wide = labelled.select("site", F.posexplode("segments").alias("place", "segment")).groupBy("site", "place").agg(
-        F.approx_count_distinct("segment").alias("names")).where(F.col("names") > MOST_SIBLINGS).groupBy("site").agg(
-        F.collect_list("place").alias("wide"))
-    general = F.transform("segments", lambda s, k: F.when(F.array_contains("wide", k), F.lit("*")).otherwise(s))
+    # at a place with many names those of few labels become one wildcard; a name with labels of its own stays
+    names = labelled.select("site", "n", F.posexplode("segments").alias("place", "segment")).groupBy("site", "place", "segment").agg(
+        F.sum("n").alias("labels"))
+    wide = names.groupBy("site", "place").agg(F.count("*").alias("names")).where(F.col("names") > MOST_SIBLINGS).select(
+        "site", "place", F.lit(True).alias("wide"))
+    known = names.where(F.col("labels") >= ENOUGH_LABELS).select("site", "place", "segment", F.lit(True).alias("known"))
+    steps = paths.select("site", "segments", "n", "bad", F.posexplode_outer("segments").alias("place", "segment")).join(
+        wide, ["site", "place"], "left").join(known, ["site", "place", "segment"], "left")
+    name = F.when(F.col("wide") & F.col("known").isNull(), "*").otherwise(F.col("segment"))
+    general = steps.groupBy("site", "segments").agg(
+        F.first("n").alias("n"), F.first("bad").alias("bad"),
+        F.array_sort(F.collect_list(F.when(F.col("place").isNotNull(), F.struct("place", name.alias("name"))))).alias("general"))
+    general = general.withColumn("general", F.col("general.name"))
     above = F.transform(F.sequence(F.lit(0), F.size("general")), lambda k: F.concat_ws("/", "site", F.slice("general", 1, k)))
-    levels = paths.join(wide, "site", "left").withColumn("general", general).select(
+    levels = general.select(
         "site", "segments", "n", "bad", F.posexplode(above).alias("depth", "template"))
     whole = F.col("depth") == F.size("segments")
     tree = levels.where("n > 0").groupBy("depth", "template").agg(

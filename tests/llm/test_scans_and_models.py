@@ -77,6 +77,13 @@ def test_branches_may_part_deep_in_the_path(spark):
     assert sorted(map(tuple, judged)) == [(False, "allow", 100), (True, "block", 100)]
 
 
+def test_labelled_branches_stay_beside_many_others(spark):
+    rows = [(f"http://s.org/{k}/{i}", int(k == "spam")) for k in ("spam", "blog") for i in range(71)]
+    rows += [(f"http://s.org/{a}{b}", 0) for a in "abcdefg" for b in "klmnopqrst"] + [("http://s.org/spam/new", None), ("http://s.org/zz", None)]
+    judged = url_filter.judge(spark.createDataFrame(rows, "url string, label int"), (), bad=F.col("label")).collect()
+    assert all((r["verdict"] == "block") == ("/spam/" in r["url"]) for r in judged) and len(judged) == len(rows)
+
+
 def test_rules_say_nothing_of_branches_beside_them(spark):
     pages = spark.createDataFrame([(f"http://a.net/{k}/{i}",) for k in ("es", "en") for i in range(50)] + [("http://a.net",)], "url string")
     judged = url_filter.judge(pages, (("net/es/", "block"),)).collect()
@@ -98,6 +105,16 @@ def test_matrix_has_the_sums_and_means_of_a_shuffle():
     assert abs(draws[:, 0, 0].mean() - 30 * 27 / 80) < 0.5
 
 
+def test_draws_follow_the_distribution_at_every_size():
+    for good, bad, sample in ((6, 9, 5), (300, 50, 40), (10**12, 3 * 10**12, 20_000)):
+        rng = np.random.default_rng(4)
+        draws = np.array([sharding._hypergeometric(rng, good, bad, sample) for _ in range(4000)])
+        p, n = good / (good + bad), good + bad
+        spread = (sample * p * (1 - p) * (n - sample) / (n - 1)) ** 0.5
+        assert abs(draws.mean() - sample * p) < 5 * spread / 4000 ** 0.5 and abs(draws.std() / spread - 1) < 0.06
+        assert draws.min() >= max(0, sample - bad) and draws.max() <= min(good, sample)
+
+
 def test_vector_groups_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     v = [c + rng.normal(0, s, 24) for c in rng.normal(size=(12, 24)) for s in (0.02, 0.05, 0.1, 0.12) for _ in range(4)]
@@ -124,7 +141,8 @@ def test_vectors_of_every_length_are_compared(spark):
 
 def labelled(spark, make, n=600):
     rows = [(i, make(i % 2), "en", i % 2) for i in range(n)]
-    docs = spark.createDataFrame([r[:3] for r in rows] + [(n + 1, None, None), (n + 2, "", "en")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([(*r[:3], "own") for r in rows] + [(n + 1, None, None, None), (n + 2, "", "en", None)],
+                                 "doc_id long, text string, lang string, label string")
     return docs, spark.createDataFrame([(r[0], r[3], r[3]) for r in rows], "doc_id long, quality int, toxic int")
 
 

@@ -22,6 +22,8 @@ INCOME_LOW = ("Level1", "Level2", "Level3")
 INCOME_HIGH = ("Level10", "Level11", "Level12")
 PPD_BUCKETS = ((2, "Low PPD (< 2)"), (4, "Mid PPD (2-4)"))
 PPD_TOP_BUCKET = "High PPD (4+)"
+#: First and last week of the seasons whose prices are compared.
+SEASON, SEASON_A_YEAR_LATER = (17, 49), (69, 101)
 
 
 def _tier_label(bucket: Column) -> Column:
@@ -231,3 +233,35 @@ def trade_down_by_level(spark: SparkSession, panel: DataFrame, min_obs: int = 50
     t = rg.fit_table(spark, fit).where(F.col("term").startswith("ppd_x_"))
     return t.select(F.regexp_replace("term", "^ppd_x_", "").alias("level_value"), "coef", "se", "p_value",
                     "ci_low", "ci_high", "significant", "n_obs")
+
+
+def price_mix_split(tx: DataFrame, products: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Change in price paid per commodity and income group from one season to the same a year later, in two parts.
+
+    price_ratio compares the same products' prices (a Fisher index); what remains,
+    mix_ratio, is below 1 where households switched to cheaper products.  Lines are
+    summed per household and product before any join, so a product in every basket meets no single task.
+    """
+    week = week_num("day")
+    period = F.when(week.between(*SEASON), 0).when(week.between(*SEASON_A_YEAR_LATER), 1)
+    name = F.upper("commodity_desc")
+    goods = products.where(~name.contains("COUPON") & ~name.contains("MISC")).select("product_id", F.col("commodity_desc").alias("commodity"))
+    bought = (tx.where((F.col("quantity") > 0) & (F.col("sales_value") > 0)).withColumn("period", period).where("period is not null")
+              .groupBy("household_key", "product_id", "period").agg(F.sum("sales_value").alias("s"), F.sum("quantity").alias("q")))
+
+    def during(p: int, c: str) -> Column:
+        return F.sum(F.when(F.col("period") == p, F.col(c))).cast("double").alias(f"{c}{p}")
+
+    per_product = (bought.join(household_income_group(demographics), "household_key", "left")
+                   .groupBy(F.coalesce("income_group", F.lit("Unknown")).alias("income_group"), "product_id")
+                   .agg(during(0, "s"), during(0, "q"), during(1, "s"), during(1, "q")).join(goods, "product_id"))
+    # sums leave out products that lack one of the periods, as their terms are NULL
+    both = F.col("s0").isNotNull() & F.col("s1").isNotNull()
+    per_commodity = per_product.groupBy("income_group", "commodity").agg(
+        *(F.sum(c).alias(c) for c in ("s0", "q0", "s1", "q1")),
+        F.sum(F.expr("s1 / q1 * q0")).alias("new_price_old_mix"), F.sum(F.when(both, F.col("s0"))).alias("old_price_old_mix"),
+        F.sum(F.when(both, F.col("s1"))).alias("new_price_new_mix"), F.sum(F.expr("s0 / q0 * q1")).alias("old_price_new_mix"))
+    return (per_commodity.where("s0 is not null and s1 is not null")
+            .select("income_group", "commodity", F.expr("(s1 / q1) / (s0 / q0)").alias("paid_ratio"),
+                    F.expr("sqrt(new_price_old_mix / old_price_old_mix * (new_price_new_mix / old_price_new_mix))").alias("price_ratio"))
+            .withColumn("mix_ratio", F.col("paid_ratio") / F.col("price_ratio")))

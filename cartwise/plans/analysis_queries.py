@@ -160,6 +160,12 @@ def column_profile(spark: SparkSession, folder: str) -> DataFrame:
     return qa.describe_columns(Workspace(spark, folder).t.txn_lines, PROFILE_COLUMNS)
 
 
+def price_mix_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly change in price paid per commodity, split into dearer products and a switch to cheaper ones."""
+    t = Tables(spark, folder)
+    return td.price_mix_split(t.tx, t.product_catalog, t.hh_demographics)
+
+
 # --- The same results as DuckDB SQL over the raw tables ---
 
 BASKET_WEATHER_CTE = WEATHER_DAILY_CTE + """,
@@ -375,3 +381,19 @@ SELECT '{c}' AS column_name, count(*) FILTER (WHERE {c} IS NULL) AS nulls, count
        quantile_cont(CAST({c} AS DOUBLE), 0.25) AS p25, quantile_cont(CAST({c} AS DOUBLE), 0.5) AS p50,
        quantile_cont(CAST({c} AS DOUBLE), 0.75) AS p75, CAST(max({c}) AS DOUBLE) AS max
 FROM txn_lines""" for c in PROFILE_COLUMNS)
+
+PRICE_MIX_SPLIT_SQL = "WITH " + INCOME_GROUP_CTE + """,
+l AS (SELECT coalesce(i.income_group, 'Unknown') AS income_group, p.commodity_desc AS commodity, t.product_id,
+             CASE WHEN (t.day + 6) // 7 BETWEEN 17 AND 49 THEN 0 WHEN (t.day + 6) // 7 BETWEEN 69 AND 101 THEN 1 END AS period,
+             CAST(t.sales_value AS DOUBLE) AS s, CAST(t.quantity AS DOUBLE) AS q
+      FROM txn_lines t JOIN product_catalog p USING (product_id) LEFT JOIN inc i USING (household_key)
+      WHERE t.quantity > 0 AND t.sales_value > 0 AND p.commodity_desc NOT ILIKE '%COUPON%' AND p.commodity_desc NOT ILIKE '%MISC%'),
+g AS (SELECT income_group, commodity, product_id, sum(s) FILTER (period = 0) AS s0, sum(q) FILTER (period = 0) AS q0,
+             sum(s) FILTER (period = 1) AS s1, sum(q) FILTER (period = 1) AS q1 FROM l WHERE period IS NOT NULL GROUP BY ALL),
+paid AS (SELECT income_group, commodity, (sum(s1) / sum(q1)) / (sum(s0) / sum(q0)) AS paid_ratio FROM g GROUP BY ALL
+         HAVING sum(s0) IS NOT NULL AND sum(s1) IS NOT NULL),
+price AS (SELECT income_group, commodity, sqrt(sum(s1 / q1 * q0) / sum(s0) * (sum(s1) / sum(s0 / q0 * q1))) AS price_ratio
+          FROM g WHERE s0 IS NOT NULL AND s1 IS NOT NULL GROUP BY ALL)
+SELECT income_group, commodity, paid_ratio, price_ratio, paid_ratio / price_ratio AS mix_ratio
+FROM paid LEFT JOIN price USING (income_group, commodity)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cartwise.operators import changes as ch
+from cartwise.operators import weekly_mart
 from cartwise.plans.profile_queries import store_for
 from cartwise.sources.buckets import BucketTable, newest
 from cartwise.sources.tables import Tables
@@ -36,6 +37,12 @@ def profile_changes(spark: SparkSession, folder: str) -> DataFrame:
     return changes
 
 
+def weekly_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the deliveries that the departments' weekly figures lack, one by one; returns all weeks."""
+    t = Tables(spark, folder)
+    return weekly_mart.load_deliveries(store_for(spark, folder), t.txn_lines, t.product_catalog)
+
+
 # --- The same results as DuckDB SQL over the raw tables ---
 
 BASKET_FEED_LOAD_SQL = """
@@ -54,3 +61,14 @@ SELECT n.household_key, CASE WHEN o.household_key IS NULL THEN 'insert' ELSE 'up
 FROM new n LEFT JOIN old o USING (household_key)
 WHERE o.household_key IS NULL OR n.s <> o.s OR n.t <> o.t OR n.d <> o.d
 """
+
+WEEKLY_MART_REFRESH_SQL = """
+WITH l AS (SELECT CASE WHEN trim(p.department) <> '' THEN trim(p.department) ELSE 'UNKNOWN' END AS department,
+                  CAST((t.day + 6) // 7 AS INTEGER) AS week_num, t.sales_value, t.basket_id, t.household_key
+           FROM txn_lines t JOIN product_catalog p USING (product_id)),
+w AS (SELECT department, week_num, sum(sales_value) AS revenue, count(DISTINCT basket_id) AS baskets,
+             count(DISTINCT household_key) AS households FROM l GROUP BY ALL),
+f AS (SELECT department, household_key, min(week_num) AS first_week FROM l GROUP BY ALL)
+SELECT w.*, (SELECT count(*) FROM f WHERE f.department = w.department AND f.first_week <= w.week_num) AS households_to_date
+FROM w
+"""

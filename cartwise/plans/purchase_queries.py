@@ -8,9 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.operators import purchases
+from cartwise.operators import purchases, redeemed
 from cartwise.plans.campaign_queries import PARTICIPATION_CTE
 from cartwise.plans.common import Workspace
+from cartwise.plans.household_queries import REDEMPTIONS_CTE
 from cartwise.plans.profile_queries import store_for
 from cartwise.sources.tables import Tables
 
@@ -41,6 +42,12 @@ def coupon_allocation(spark: SparkSession, folder: str) -> DataFrame:
     return written.withColumn("campaign_id", F.col("campaign_id").cast("bigint")).select(*chosen.columns)
 
 
+def redemption_purchases(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the redemption fact with the products and discounts of each redemption, and return it."""
+    w = Workspace(spark, folder)
+    return store_for(spark, folder).write("redemption_purchases", redeemed.redemption_purchases(w.tx, w.redemptions, w.coupons))
+
+
 # --- The same results as DuckDB SQL over the raw tables ---
 
 _GOODS_CTE = """goods AS (
@@ -100,3 +107,18 @@ moves AS (SELECT w, f.label AS from_bucket, t.label AS to_bucket, count(*) AS n
           LEFT JOIN edges f ON before >= f.low AND before < f.high GROUP BY ALL)
 SELECT w AS week_num, from_bucket, to_bucket, n AS households, n / sum(n) OVER (PARTITION BY w) * 100 AS share_pct FROM moves
 """
+
+REDEMPTION_PURCHASES_SQL = "WITH " + REDEMPTIONS_CTE + """,
+red AS (SELECT * RENAME (campaign AS campaign_id) FROM red_rows),
+cpn AS (SELECT DISTINCT CAST(trim(c.coupon_upc) AS BIGINT) AS coupon_upc, c.product_id, c.campaign AS campaign_id
+        FROM coupon_pool c
+        WHERE regexp_full_match(trim(c.coupon_upc), '[0-9]+') AND c.product_id IN (SELECT product_id FROM product_catalog)),
+used AS (SELECT r.household_key, r.day, r.coupon_upc, r.campaign_id, t.product_id, sum(t.quantity) AS quantity,
+                sum(t.sales_value) AS sales_value,
+                sum(abs(coalesce(t.coupon_disc, 0)) + abs(coalesce(t.coupon_match_disc, 0))) AS coupon_discount
+         FROM red r JOIN cpn c USING (coupon_upc, campaign_id)
+         JOIN txn_lines t ON t.household_key = r.household_key AND t.day = r.day AND t.product_id = c.product_id
+         WHERE t.quantity > 0 GROUP BY ALL)
+SELECT r.household_key, r.day, r.coupon_upc, r.campaign_id, u.product_id, u.quantity, u.sales_value, u.coupon_discount
+FROM red r LEFT JOIN used u USING (household_key, day, coupon_upc, campaign_id)
+"""

@@ -9,13 +9,13 @@ import os
 import pytest
 
 from cartwise.plans import (
-    analysis_queries, campaign_queries, context_queries, feed_queries, household_queries, model_queries, profile_queries,
+    analysis_queries, campaign_queries, context_queries, feed_queries, household_queries, loyalty_queries, model_queries, profile_queries,
     purchase_queries, spend_trends,
 )
 import oracle
 
 MODULES = (spend_trends, household_queries, campaign_queries, context_queries, analysis_queries, profile_queries,
-           model_queries, purchase_queries, feed_queries)
+           model_queries, purchase_queries, feed_queries, loyalty_queries)
 
 
 def _cases():

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cartwise.operators import campaign_dose
 from cartwise.operators import campaigns as cp
 from cartwise.operators import households as hh
 from cartwise.plans.common import Workspace
@@ -115,6 +116,12 @@ def campaign_redemption_window(spark: SparkSession, folder: str) -> DataFrame:
     return cp.redemption_window(w.redemptions, w.campaigns)
 
 
+def campaign_dose_response(spark: SparkSession, folder: str) -> DataFrame:
+    """What each further campaign of a type adds to a household's weekly spend."""
+    w = Workspace(spark, folder)
+    return campaign_dose.dose_response(spark, campaign_dose.dose_panel(w.tx, w.participation))
+
+
 # --- The same results as DuckDB SQL over the raw tables ---
 
 PARTICIPATION_CTE = ASSIGNMENTS_CTE + """,

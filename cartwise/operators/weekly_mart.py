@@ -53,22 +53,23 @@ def weekly_states(lines: DataFrame, products: DataFrame) -> DataFrame:
 def weekly_figures(states: DataFrame) -> DataFrame:
     """One row per department and week with lines, from the states of any number of deliveries.
 
-    An id counts once, however many states hold it.  Each bitmap of households gains
-    members from week to week; the gains add up to the households seen so far.
+    An id counts once, however many states hold it.  Each bitmap gains members from
+    week to week; the gains of households add up to the households seen so far.
+    Bitmaps are shuffled once, by department and part; after that only counts are.
     """
-    so_far = Window.partitionBy("department", "kind", "part").orderBy("week_num")
-    merged = states.groupBy("department", "week_num", "kind", "part").agg(
-        F.bitmap_or_agg("ids").alias("ids"), F.sum("revenue").alias("revenue"))
-    seen = F.bitmap_count(F.bitmap_or_agg("ids").over(so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    households = merged.where("kind = 'household'").withColumn("seen", seen).select(
-        "department", "week_num", "revenue", F.lit(0).cast("long").alias("baskets"), F.bitmap_count("ids").alias("households"),
-        (F.col("seen") - F.lag("seen", 1, 0).over(so_far)).alias("gained"))
-    no_ids = F.lit(0).cast("long")
-    baskets = merged.where("kind = 'basket'").select(
-        "department", "week_num", "revenue", F.bitmap_count("ids").alias("baskets"), no_ids.alias("households"), no_ids.alias("gained"))
-    return (households.unionByName(baskets).groupBy("department", "week_num")
-            .agg(F.sum("revenue").cast("decimal(20,2)").alias("revenue"), F.sum("baskets").alias("baskets"),
-                 F.sum("households").alias("households"), F.sum("gained").alias("gained"))
+    weeks = Window.partitionBy("department", "kind", "part").orderBy("week_num")
+    seen = F.bitmap_count(F.bitmap_or_agg("ids").over(weeks.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    counts = (states.repartition("department", "part").groupBy("department", "week_num", "kind", "part")
+              .agg(F.bitmap_or_agg("ids").alias("ids"), F.sum("revenue").alias("revenue")).withColumn("seen", seen)
+              .select("department", "week_num", "kind", "revenue", F.bitmap_count("ids").alias("n"),
+                      (F.col("seen") - F.lag("seen", 1, 0).over(weeks)).alias("gained")))
+
+    def total(kind: str, column: str) -> Column:
+        return F.sum(F.when(F.col("kind") == kind, F.col(column)).otherwise(0))
+
+    return (counts.repartition("department").groupBy("department", "week_num")
+            .agg(F.sum("revenue").cast("decimal(20,2)").alias("revenue"), total("basket", "n").alias("baskets"),
+                 total("household", "n").alias("households"), total("household", "gained").alias("gained"))
             .select("department", "week_num", "revenue", "baskets", "households",
                     F.sum("gained").over(Window.partitionBy("department").orderBy("week_num")).alias("households_to_date")))
 

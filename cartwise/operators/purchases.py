@@ -9,7 +9,7 @@ from cartwise.functions.ranking import materialize
 from cartwise.operators.audiences import recency_bucket
 
 
-def _goods(tx: DataFrame, products: DataFrame) -> DataFrame:
+def goods(tx: DataFrame, products: DataFrame) -> DataFrame:
     """Lines with a positive quantity and their commodity; coupon and miscellaneous items are left out."""
     name = F.upper("commodity_desc")
     goods = (products.where(~name.contains("COUPON") & ~name.contains("MISC"))
@@ -24,7 +24,7 @@ def bought_together(tx: DataFrame, products: DataFrame) -> DataFrame:
     counts its own baskets, and a pair without names counts all baskets.  Pairs
     are counted where they arise, so only their sums are shuffled.
     """
-    baskets = (_goods(tx, products).where(F.col("basket_id").isNotNull())
+    baskets = (goods(tx, products).where(F.col("basket_id").isNotNull())
                .groupBy("basket_id").agg(F.array_sort(F.collect_set("commodity")).alias("all")))
     pairs = F.flatten(F.transform("all", lambda a, i: F.transform(
         F.slice("all", i + 1, F.size("all")), lambda b: F.struct(a.alias("a"), b.alias("b")))))
@@ -46,7 +46,7 @@ def bought_together(tx: DataFrame, products: DataFrame) -> DataFrame:
 
 def restock_reminders(tx: DataFrame, products: DataFrame) -> DataFrame:
     """When each household is due to buy a commodity again, from the mean gap between its purchase days."""
-    days = _goods(tx, products).select("household_key", "commodity", "day").distinct()
+    days = goods(tx, products).select("household_key", "commodity", "day").distinct()
     span, gaps = F.col("last_day") - F.col("first_day"), F.col("purchase_days") - 1
     # whole-number arithmetic rounds halves upwards exactly
     wait = F.floor((2 * span + gaps - F.pmod(2 * span + gaps, 2 * gaps)) / (2 * gaps))

@@ -1,4 +1,4 @@
-"""Named purchase queries: product bundles, restocking dates and recency movement.
+"""Named purchase queries: bundles, restocking dates, recency movement, coupons and recommendations.
 
 SQL constants state the same results for DuckDB over the raw tables.
 """
@@ -8,13 +8,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cartwise.operators import purchases, redeemed
+from cartwise.operators import purchases, recommend, redeemed
 from cartwise.plans.campaign_queries import PARTICIPATION_CTE
 from cartwise.plans.common import Workspace
 from cartwise.plans.household_queries import REDEMPTIONS_CTE
 from cartwise.plans.profile_queries import store_for
 from cartwise.sources.tables import Tables
 
+#: Recommendations are learnt from lines up to this day and judged by later ones.
+LEARN_UNTIL_DAY = 681
+
 
 def bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Commodities found in the same basket more or less often than chance."""
@@ -48,6 +51,16 @@ def redemption_purchases(spark: SparkSession, folder: str) -> DataFrame:
     return store_for(spark, folder).write("redemption_purchases", redeemed.redemption_purchases(w.tx, w.redemptions, w.coupons))
 
 
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Write ten new products for each household, and how many it bought later next to the most popular ones; returns the products."""
+    t, store = Tables(spark, folder), store_for(spark, folder)
+    known = F.col("day") <= LEARN_UNTIL_DAY
+    chosen, popular = recommend.recommendations(t.tx.where((F.col("day") >= 1) & known), t.product_catalog)
+    written = store.write("product_recommendations", chosen)
+    store.write("recommendation_hits", recommend.hits(t.tx.where(~known), t.product_catalog, recommended=written, popular=popular))
+    return written
+
+
 # --- The same results as DuckDB SQL over the raw tables ---
 
 _GOODS_CTE = """goods AS (

@@ -4,6 +4,7 @@ import itertools
 
 from pyspark.sql import functions as F
 
+from cartwise.operators import features as ft
 from cartwise.operators import models as md
 from cartwise.plans import model_queries
 import oracle
@@ -89,3 +90,28 @@ def test_churn_training_and_scoring_agree(spark):
     assert batch == stream
     restarted = model_queries.stream_scoring(spark, folder).collect()
     assert len(restarted) == len(stream)
+
+
+def test_feature_sets_are_compared_on_the_same_households(spark, monkeypatch):
+    mixed, perfect = [(0.9, 1), (0.8, 0), (0.7, 1), (0.1, 0)], [(0.9, 1), (0.8, 1), (0.2, 0), (0.1, 0)]
+
+    class Run:
+        """Stands for fitted models: only the enriched set separates the labels."""
+        encoded = split = None
+
+        def __init__(self, spark, folder):
+            pass
+
+        def fit(self, features):
+            return next(name for name, own in ft.FEATURE_SETS.items() if own is features)
+
+        def test_scores(self, model):
+            return spark.createDataFrame(perfect if model == "enriched" else mixed, "score double, label int")
+
+    monkeypatch.setattr(model_queries, "ModelRun", Run)
+    rows = {r["feature_set"]: r for r in model_queries.feature_set_comparison(spark, "").collect()}
+    assert set(rows) == set(ft.FEATURE_SETS)
+    assert {name for name, r in rows.items() if r["suspiciously_perfect"]} == {"enriched"}
+    assert rows["internal"]["roc_auc"] == brute_auc(mixed) and rows["internal"]["average_precision"] == brute_ap(mixed)
+    assert rows["enriched"]["roc_auc_delta"] == 1 - brute_auc(mixed) and rows["enriched_clean"]["roc_auc_delta"] == 0
+    assert all(r["n_features"] == len(ft.FEATURE_SETS[name]) for name, r in rows.items())

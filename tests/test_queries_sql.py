@@ -31,6 +31,8 @@ def _cases():
 
 CASES = _cases()
 FOLDERS = ("sf0.001", "odd")
+#: Loads a hundred deliveries one by one, so it runs on the folder with more kinds of rows only.
+ONLY_ODD = {"weekly_mart_refresh"}
 
 
 def test_cases_cover_modules():
@@ -40,6 +42,8 @@ def test_cases_cover_modules():
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name,fn,sql", CASES, ids=[c[0] for c in CASES])
 def test_query_matches_sql(spark, name, fn, sql, folder):
+    if name in ONLY_ODD and folder != "odd":
+        pytest.skip("runs on the folder of odd rows")
     path = oracle.data_dir(folder)
     if not os.path.exists(os.path.join(path, "txn_lines.parquet")):
         pytest.skip(f"no tables in {folder}")

@@ -175,3 +175,15 @@ def test_no_labelled_rows_give_one_score(spark):
     none = labels.limit(0)
     assert len({r["score"] for r in quality.score_quality(docs, quality.fit_quality(docs, none)).collect()}) == 1
     assert len({r["score"] for r in toxicity.score_toxicity(docs, *toxicity.fit_toxicity(docs, none)).collect()}) == 1
+
+
+def test_toxicity_learns_from_every_labelled_row(spark, monkeypatch):
+    # made-up texts; mild insults stand for toxic words, and only very long texts hold one
+    docs, labels = labelled(spark, lambda bad: f"{'w1 w2 w3 ' * 7000} clod {'w4 ' * 9}" if bad else "w1 w2 w3 w4 " * 5, n=120)
+    network, _ = toxicity.fit_toxicity(docs, labels)
+    assert network.score_texts(["w1 clod w4"])[0] > 0.5 > network.score_texts(["w1 w2 w4"])[0]
+    # rows of several parts give one network
+    monkeypatch.setattr(toxicity, "PART_ROWS", 150)
+    docs, labels = labelled(spark, lambda bad: " ".join(random.choices(["w1", "w2", "w3"], k=20) + ["oaf"] * bad))
+    network, thresholds = toxicity.fit_toxicity(docs, labels.where("doc_id < 400"))
+    assert accuracy(toxicity.score_toxicity(docs, network, thresholds), labels, "toxic") > 0.95

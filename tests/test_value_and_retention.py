@@ -3,6 +3,10 @@
 import math
 from collections import Counter
 
+import numpy as np
+import pandas as pd
+from pyspark.sql import functions as F
+
 from cartwise.operators import features as ft
 from cartwise.operators import models as md
 from cartwise.plans import model_queries
@@ -79,3 +83,24 @@ def test_clusters_do_not_depend_on_the_order_of_rows(spark):
         z, params = md.standardize(rows)
         fits.append((params, md.fit_value_clusters(z, [f"z_{c}" for c in md.CLV_FEATURES])))
     assert fits[0] == fits[1] == fits[2]
+
+
+def test_clusters_settle_in_few_passes_where_plain_steps_end(spark, monkeypatch):
+    points = np.random.default_rng(5).normal(size=(20_000, 2)) * [1.0, 0.7]
+    z = spark.createDataFrame(pd.DataFrame({"household_key": range(len(points)), "x": points[:, 0], "y": points[:, 1]}))
+    passes, assign = [], md.nearest_centre
+    monkeypatch.setattr(md, "nearest_centre", lambda *a: passes.append(1) or assign(*a))
+    centres, inertia = md.fit_value_clusters(z, ["x", "y"], 4)
+    assert len(passes) <= 10
+
+    sample = z.orderBy(F.xxhash64("household_key"), "household_key").limit(md.START_SAMPLE).select("x", "y").toPandas().to_numpy()
+    plain, steps = md._starting_centres(sample, 4, 10, 42), 0
+    while True:
+        own = ((points[:, None] - plain) ** 2).sum(2).argmin(1)
+        moved = np.array([points[own == i].mean(0) for i in range(4)])
+        if np.abs(moved - plain).max() < 1e-12:
+            break
+        plain, steps = moved, steps + 1
+    assert steps > 10
+    assert np.allclose(centres, plain, atol=1e-9)
+    assert math.isclose(inertia, ((points - plain[own]) ** 2).sum(), rel_tol=1e-9)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cartwise.functions.columns import clean_text, round_half_up
+from cartwise.functions.ranking import gather
 from cartwise.functions.stats import multi_percentiles
 
 FLAGS = ("rain_flag", "extreme_heat_flag", "extreme_cold_flag", "weather_condition")
@@ -20,14 +21,15 @@ def basket_weather(tx: DataFrame, products: DataFrame, weather_by_day: DataFrame
     """One row per basket with value, units, distinct products and departments, and its day's weather."""
     wd = weather_by_day.select("day", *FLAGS)
     prod = products.select("product_id", clean_text("department").alias("department"))
-    lines = (tx.select("basket_id", "household_key", "day", "product_id", "sales_value", "quantity")
+    lines = (gather(tx.select("basket_id", "household_key", "day", "product_id", "sales_value", "quantity"), "basket_id", "household_key")
              .join(F.broadcast(wd.select("day")), "day", "left_semi")
              .join(prod, "product_id", "left"))
     baskets = lines.groupBy("basket_id", "household_key", "day").agg(
         F.sum("sales_value").alias("basket_value"),
         F.sum("quantity").cast("bigint").alias("total_units"),
-        F.countDistinct("product_id").alias("distinct_products"),
-        F.countDistinct("department").alias("distinct_departments"))
+        # a basket's sets are small; several distinct counts would copy and shuffle every line for each of them
+        F.size(F.collect_set("product_id")).cast("bigint").alias("distinct_products"),
+        F.size(F.collect_set("department")).cast("bigint").alias("distinct_departments"))
     return baskets.join(F.broadcast(wd), "day").select(
         "basket_id", "household_key", "day", "basket_value", "total_units", "distinct_products",
         "distinct_departments", *FLAGS)

@@ -67,3 +67,12 @@ def test_cumulative_weights(spark, monkeypatch):
         running += w
         expected[k] = running
     assert got == expected
+
+
+def test_gathered_rows_meet_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "ROWS_PER_BUCKET", 100)
+    df = spark.range(2_000).select((F.col("id") % 500).alias("k"), "id")
+    parts = ranking.gather(df, "k").select("k", F.spark_partition_id().alias("part"))
+    assert parts.select("k", "part").distinct().count() == 500
+    sizes = [r["count"] for r in parts.groupBy("part").count().collect()]
+    assert len(sizes) == 20 and max(sizes) < 250

@@ -8,6 +8,7 @@ import oracle
 
 QUERIES = (
     analysis_queries.basket_weather,
+    analysis_queries.basket_weather_summary,
 )
 
 

@@ -9,6 +9,7 @@ import oracle
 QUERIES = (
     analysis_queries.basket_weather,
     analysis_queries.basket_weather_summary,
+    household_queries.preferred_categories,
 )
 
 

@@ -10,6 +10,7 @@ QUERIES = (
     analysis_queries.basket_weather,
     analysis_queries.basket_weather_summary,
     household_queries.preferred_categories,
+    household_queries.top_spenders,
 )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cartwise.functions.ranking import materialize
+from cartwise.functions.ranking import gather, materialize
 from cartwise.operators.audiences import recency_bucket
 
 
@@ -46,7 +46,8 @@ def bought_together(tx: DataFrame, products: DataFrame) -> DataFrame:
 
 def restock_reminders(tx: DataFrame, products: DataFrame) -> DataFrame:
     """When each household is due to buy a commodity again, from the mean gap between its purchase days."""
-    days = goods(tx, products).select("household_key", "commodity", "day").distinct()
+    lines = gather(tx.select("household_key", "day", "product_id", "quantity"), "household_key", "day")
+    days = goods(lines, products).select("household_key", "commodity", "day").distinct()
     span, gaps = F.col("last_day") - F.col("first_day"), F.col("purchase_days") - 1
     # whole-number arithmetic rounds halves upwards exactly
     wait = F.floor((2 * span + gaps - F.pmod(2 * span + gaps, 2 * gaps)) / (2 * gaps))

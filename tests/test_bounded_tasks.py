@@ -11,6 +11,7 @@ QUERIES = (
     analysis_queries.basket_weather_summary,
     household_queries.preferred_categories,
     household_queries.top_spenders,
+    purchase_queries.restock_reminders,
 )
 
 

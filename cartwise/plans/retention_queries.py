@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cartwise.functions.ranking import with_group_position
 from cartwise.operators import profiles as pf
-from cartwise.plans.model_queries import ModelRun, churn_training, clv_segmentation
+from cartwise.plans.model_queries import ModelRun, publish_scores, publish_segments
 from cartwise.plans.profile_queries import profiles, stored_profiles
 
 #: Outreach stages: name, first and last day of absence, least lifetime spend.
@@ -19,7 +19,7 @@ STAGES = (("Reminder", 7, 13, None), ("Incentive", 14, 29, None), ("Win-back", 3
 def _published_scores(run: ModelRun) -> DataFrame:
     """The churn mart's rows of the published model; the model is trained first where there is none."""
     if not run.store.exists("mart_churn_scores"):
-        churn_training(run.spark, run.folder)
+        publish_scores(run)
     meta = json.loads(run.store.read("model_bundle").first()["metadata"])
     return run.store.read("mart_churn_scores").where(F.col("model_version") == meta["version"]).withColumn(
         "score_threshold", F.lit(float(meta["threshold"])))
@@ -28,7 +28,7 @@ def _published_scores(run: ModelRun) -> DataFrame:
 def _published_segments(run: ModelRun) -> DataFrame:
     """The value segment mart, written first where there is none."""
     if not run.store.exists("mart_household_segments"):
-        clv_segmentation(run.spark, run.folder)
+        publish_segments(run)
     return run.store.read("mart_household_segments")
 
 
@@ -44,7 +44,7 @@ def unified_profiles(spark: SparkSession, folder: str) -> DataFrame:
     How many profiles each part matched, modified and inserted is written as a report.
     """
     run = ModelRun(spark, folder)
-    stored = stored_profiles(spark, folder).drop("is_transaction_enriched")
+    stored = stored_profiles(spark, folder, run.w).drop("is_transaction_enriched")
     missing = run.w.universe.join(stored.select("household_key"), "household_key", "left_anti")
     if not missing.isEmpty():
         fresh = pf.stamp(profiles(run.w)).join(missing, "household_key", "left_semi")

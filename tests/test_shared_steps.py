@@ -3,7 +3,7 @@
 import pytest
 
 from cartwise.operators import households as hh
-from cartwise.plans import model_queries
+from cartwise.plans import model_queries, retention_queries
 from cartwise.sources.store import TABLES_DIR_CONF
 import oracle
 
@@ -23,3 +23,8 @@ def test_features_reuse_the_activity_behind_metrics_and_segments(spark, passes):
     run = model_queries.ModelRun(spark, oracle.data_dir("sf0.001"))
     assert run.features.count() == run.w.segments.count() > 0
     assert len(passes) == 1
+
+
+def test_unified_profiles_share_one_pass_with_the_models_they_publish(spark, passes):
+    assert retention_queries.unified_profiles(spark, oracle.data_dir("sf0.001")).count() > 0
+    assert len(passes) == 1

@@ -3,7 +3,7 @@
 import pytest
 
 from cartwise.operators import households as hh
-from cartwise.plans import model_queries, retention_queries
+from cartwise.plans import model_queries, profile_queries, retention_queries
 from cartwise.sources.store import TABLES_DIR_CONF
 import oracle
 
@@ -28,3 +28,10 @@ def test_features_reuse_the_activity_behind_metrics_and_segments(spark, passes):
 def test_unified_profiles_share_one_pass_with_the_models_they_publish(spark, passes):
     assert retention_queries.unified_profiles(spark, oracle.data_dir("sf0.001")).count() > 0
     assert len(passes) == 1
+
+
+def test_profiles_missing_for_the_scores_are_built_from_the_same_pass(spark, passes):
+    run = model_queries.ModelRun(spark, oracle.data_dir("sf0.001"))
+    households = run.w.segments.count()
+    assert profile_queries.stored_profiles(spark, run.folder, run.w).count() >= households
+    assert len(passes) == 1

@@ -8,6 +8,9 @@ later ones come from the states of all deliveries, so late lines correct the wee
 their purchase.  The mart carries the number of the last delivery in it.  A stopped load goes on
 after that one; states of a delivery that didn't reach the mart are written again and replace the first ones.
 Ids that were handed out in order fill few bitmaps; scattered ones stay exact but take more space.
+
+After every few deliveries the states of all are merged, with the weeks long past in one.  A load reads
+the newest merged states that keep its own weeks apart, and the deliveries since, so it does not grow with their number.
 """
 
 from __future__ import annotations
@@ -25,6 +28,9 @@ from cartwise.streaming.scoring_stream import committed_attempts
 
 STATES = "department string, week_num int, kind string, part long, ids binary, revenue decimal(20,2)"
 
+#: Deliveries after which all states are merged, and weeks before a delivery's oldest one that still stay apart then.
+MERGE_AFTER = 8
+
 
 def delivery_number(received_at: str) -> Column:
     """Weeks (Monday to Sunday, UTC) from 1970-01-05 to the one in which a line was received."""
@@ -74,29 +80,53 @@ def weekly_figures(states: DataFrame) -> DataFrame:
                     F.sum("gained").over(Window.partitionBy("department").orderBy("week_num")).alias("households_to_date")))
 
 
+def merged_states(states: DataFrame, since: int) -> DataFrame:
+    """One state per department, week, kind and part; the weeks before ``since`` become one that holds their households."""
+    return (states.where((F.col("kind") == "household") | (F.col("week_num") >= since))
+            .withColumn("week_num", F.greatest("week_num", F.lit(since - 1))).repartition("department", "part")
+            .groupBy("department", "week_num", "kind", "part")
+            .agg(F.bitmap_or_agg("ids").alias("ids"), F.sum("revenue").cast("decimal(20,2)").alias("revenue")))
+
+
 def load_deliveries(store: TableStore, lines: DataFrame, products: DataFrame, name: str = "weekly_mart") -> DataFrame:
     """Add every delivery that the mart lacks, oldest first, rewriting the mart after each; returns the mart.
 
     A delivery counts as complete once loaded, so load a week when it is over.
     """
-    spark, folder = store.spark, f"{store.root}/{name}_states"
+    spark, folder, merged_folder = store.spark, f"{store.root}/{name}_states", f"{store.root}/{name}_merged"
     if not store.exists(name):
         store.write(name, weekly_figures(spark.createDataFrame([], STATES)).withColumn("last_delivery", F.lit(None).cast("long")))
     mart = store.read(name)
     loaded = mart.agg(F.max("last_delivery")).first()[0]
     parts = {} if loaded is None else {
         d: path for path in committed_attempts(spark, folder) if (d := int(re.search(r"/delivery=(-?\d+)/", path)[1])) <= loaded}
+    merged = {} if loaded is None else {  # last delivery in it: (first week kept apart, path)
+        d: (int(m[2]), path) for path in committed_attempts(spark, merged_folder)
+        if (d := int((m := re.search(r"/delivery=(-?\d+),since=(-?\d+)/", path))[1])) <= loaded}
+
+    def states_since(week: int) -> DataFrame:
+        """States with all lines from ``week`` on, and all households before it."""
+        base = max((d for d, (since, _) in merged.items() if since <= week), default=None)
+        paths = [path for d, path in parts.items() if base is None or d > base]
+        states = spark.read.schema(STATES).parquet(*paths, *([] if base is None else [merged[base][1]]))
+        return states.where((F.col("kind") == "household") | (F.col("week_num") >= week))
+
     later = lines if loaded is None else lines.where(F.col("received_at") >= start_of(loaded + 1))
     for delivery in sorted(r[0] for r in later.select(delivery_number("received_at")).distinct().collect()):  # one per calendar week
         touched = Observation()
-        parts[delivery] = f"{folder}/delivery={delivery}/attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        attempt = f"attempt={time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+        parts[delivery] = f"{folder}/delivery={delivery}/{attempt}"
         own = later.where((F.col("received_at") >= start_of(delivery)) & (F.col("received_at") < start_of(delivery + 1)))
         (weekly_states(own, products).observe(touched, F.min("week_num").alias("oldest"))
          .sortWithinPartitions("kind", "week_num").write.parquet(parts[delivery]))
         oldest = touched.get["oldest"]
         if oldest is not None:
-            states = spark.read.schema(STATES).parquet(*parts.values()).where((F.col("kind") == "household") | (F.col("week_num") >= oldest))
             mart = mart.where(F.col("week_num") < oldest).drop("last_delivery").unionByName(
-                weekly_figures(states).where(F.col("week_num") >= oldest))
+                weekly_figures(states_since(oldest)).where(F.col("week_num") >= oldest))
             mart = store.write(name, mart.withColumn("last_delivery", F.lit(delivery)))
+            if sum(d > max(merged, default=d - 1) for d in parts) >= MERGE_AFTER:
+                since = oldest - MERGE_AFTER
+                path = f"{merged_folder}/delivery={delivery},since={since}/{attempt}"
+                merged_states(states_since(since), since).sortWithinPartitions("kind", "week_num").write.parquet(path)
+                merged[delivery] = since, path
     return mart.drop("last_delivery")

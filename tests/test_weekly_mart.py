@@ -58,3 +58,24 @@ def test_a_stopped_load_goes_on(spark, products, tmp_path, monkeypatch):
             wm.load_deliveries(store, every, products)
     assert store.read("weekly_mart").agg({"last_delivery": "max"}).first()[0] == 2765
     assert _rows(wm.load_deliveries(store, every, products)) == _rows(wm.weekly_figures(wm.weekly_states(every, products)))
+
+
+def test_a_load_reads_few_earlier_deliveries(spark, products, tmp_path, monkeypatch):
+    monkeypatch.setattr(wm, "MERGE_AFTER", 2, raising=False)
+    figures, read = wm.weekly_figures, []
+
+    def counted(states):
+        read.append(len({f.rsplit("/", 2)[1] for f in states.inputFiles()}))
+        return figures(states)
+
+    store = TableStore(spark, str(tmp_path))
+    lines = [_line(h, 100 * week + h, 7 * week, 7 * week + 1 - 6) for week in range(1, 5) for h in (week, week + 1)]
+    lines += [(h, 100 * week + h, 7 * week, 1, Decimal(2), dt.datetime(2023, 2, 7 * week - 34, 12)) for week in (5, 6, 7) for h in (1, week)]
+    late = [(9, 900, 3, 1, Decimal(2), dt.datetime(2023, 3, 1, 12)), (8, 901, 50, 1, Decimal(2), dt.datetime(2023, 3, 1, 12))]
+    with monkeypatch.context() as m:
+        m.setattr(wm, "weekly_figures", counted)
+        wm.load_deliveries(store, spark.createDataFrame(lines, LINES), products)
+        assert len(read) == 8 and max(read) <= 4  # the empty mart and seven deliveries
+        every = spark.createDataFrame(lines + late, LINES)
+        mart = wm.load_deliveries(store, every, products)
+    assert _rows(mart) == _rows(figures(wm.weekly_states(every, products)))

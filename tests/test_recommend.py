@@ -46,3 +46,12 @@ def test_a_product_bought_later_is_one_hit(spark, bought, hits):
     given = spark.createDataFrame([(1, 5), (1, 6)], "household_key long, product_id long")
     row, = recommend.hits(spark.createDataFrame([(*r, Decimal(1)) for r in bought], LINES), products, given=given).collect()
     assert tuple(row) == ("given", hits)
+
+
+def test_a_households_candidates_are_shuffled_once(spark):
+    tx = spark.createDataFrame([(1, 1, 1, 1, 1, Decimal(1)), (2, 2, 1, 2, 1, Decimal(1))], LINES)
+    products = spark.createDataFrame([(1, "SOAP"), (2, "SOAP")], "product_id long, commodity_desc string")
+    chosen = recommend.recommendations(tx, products)[0]
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    by_household = [line for line in plan.splitlines() if "Exchange hashpartitioning(household_key" in line]
+    assert len(by_household) <= 3, plan  # own products, the least score worth a look, candidates
